@@ -54,3 +54,18 @@ def parse_iso_timestamp(text: Column) -> Column:
         valid & base.isNotNull(),
         F.timestamp_micros(F.unix_micros(base) + micros - offset_seconds.cast("long") * 1_000_000),
     )
+
+
+def utc_hour(ts: Column) -> Column:
+    """The UTC hour an instant falls in, as a timestamp (session zone plays no part)."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of an instant (session zone plays no part)."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def seconds_between(later: Column, earlier: Column) -> Column:
+    """``later - earlier`` in seconds, as a double with microsecond precision."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1e6)
