@@ -157,6 +157,11 @@ def cluster_load_profiles(hourly: DataFrame, k: int = 8, seed: int = 7, max_iter
     cols = [F.col(f"`{h}`") for h in range(24)]
     total = sum(cols[1:], cols[0])
     complete = prof.where(F.greatest(*[c.isNull() for c in cols]) == F.lit(False)).where(total > 0)
-    vec = complete.select(*POINT, array_to_vector(F.array(*[c / total for c in cols])).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vec)
+    shaped = complete.select(*POINT, F.array(*[c / total for c in cols]).alias("profile"))
+    # k-means needs at least two distinct profiles and no more clusters than profiles.
+    distinct = shaped.select("profile").distinct().limit(k).count()
+    if distinct <= 1:
+        return shaped.select(*POINT, F.lit(0).alias("cluster"))
+    vec = shaped.select(*POINT, array_to_vector("profile").alias("features"))
+    model = KMeans(k=min(k, distinct), seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vec)
     return model.transform(vec).select(*POINT, F.col("prediction").cast("int").alias("cluster"))

@@ -138,3 +138,61 @@ def ack_latency(acks: DataFrame, messages: DataFrame) -> DataFrame:
     )
     pct = exact_percentiles(lat, ["worker"], "latency", {"p50": 0.5, "p95": 0.95})
     return stats.join(pct, "worker").select("worker", "attempts", "p50", "p95", "max_latency")
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views under their
+# names) stating what the queries above return; the tests compare both.
+
+REDELIVERY_REPORT_SQL = """
+SELECT message_id,
+       count(DISTINCT receipt_handle) AS deliveries,
+       max(receive_count) AS max_receive_count,
+       min(received_at) AS first_received_at,
+       max(received_at) AS last_received_at
+FROM queue_messages
+GROUP BY message_id
+HAVING count(DISTINCT receipt_handle) > 1
+"""
+
+DUPLICATE_DELIVERIES_LANDED_SQL = """
+SELECT receipt_handle, min(message_id) AS message_id, count(*) AS copies
+FROM queue_messages
+GROUP BY receipt_handle
+HAVING count(*) > 1
+"""
+
+PENDING_MESSAGES_SQL = """
+WITH d AS (
+  SELECT receipt_handle, min(message_id) AS message_id, min(received_at) AS received_at
+  FROM queue_messages GROUP BY receipt_handle
+), a AS (
+  SELECT receipt_handle,
+         bool_or(outcome = 'deleted') AS deleted,
+         count(*) FILTER (WHERE outcome <> 'deleted') AS failed
+  FROM ack_log GROUP BY receipt_handle
+)
+SELECT d.message_id,
+       count(*) AS deliveries,
+       max(d.received_at) AS last_received_at,
+       CAST(coalesce(sum(a.failed), 0) AS BIGINT) AS failed_attempts
+FROM d LEFT JOIN a USING (receipt_handle)
+GROUP BY d.message_id
+HAVING NOT coalesce(bool_or(a.deleted), false)
+"""
+
+ACK_FAILURES_SQL = """
+WITH last_deleted AS (
+  SELECT receipt_handle, max(acked_at) AS t FROM ack_log WHERE outcome = 'deleted' GROUP BY receipt_handle
+), known AS (
+  SELECT DISTINCT receipt_handle FROM queue_messages
+)
+SELECT a.outcome, a.worker,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE l.t > a.acked_at) AS repaired,
+       count(*) FILTER (WHERE k.receipt_handle IS NULL) AS unknown_handle
+FROM ack_log a
+LEFT JOIN last_deleted l USING (receipt_handle)
+LEFT JOIN known k USING (receipt_handle)
+WHERE a.outcome <> 'deleted'
+GROUP BY a.outcome, a.worker
+"""

@@ -28,7 +28,7 @@ from meterflow.session import prepare_session, run_dir
 from meterflow.sources import read_table, stage_inbox
 from meterflow.streaming import queue_stream as qs
 
-INBOX_FILES = 8
+INBOX_FILES = 4
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
