@@ -35,13 +35,16 @@ def with_previous(df: DataFrame, keys: list[str], ts: str, cols: list[str]) -> D
         "_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_day"))
     ).drop("_last")
     out = out.join(carry, [*keys, "_day"], "left")
-    first_of_day = F.col(f"prev_{ts}").isNull()
-    out = out.withColumn(f"prev_{ts}", F.when(first_of_day, F.col("_carry.t")).otherwise(F.col(f"prev_{ts}")))
+    # The first row of a day takes its previous row from the day summary.
+    out = out.withColumn("_first_of_day", F.col(f"prev_{ts}").isNull())
     for c in cols:
         out = out.withColumn(
-            f"prev_{c}", F.when(first_of_day, F.col(f"_carry.{c}")).otherwise(F.col(f"prev_{c}"))
+            f"prev_{c}", F.when(F.col("_first_of_day"), F.col(f"_carry.{c}")).otherwise(F.col(f"prev_{c}"))
         )
-    return out.drop("_carry", "_day")
+    out = out.withColumn(
+        f"prev_{ts}", F.when(F.col("_first_of_day"), F.col("_carry.t")).otherwise(F.col(f"prev_{ts}"))
+    )
+    return out.drop("_carry", "_day", "_first_of_day")
 
 
 def with_run_id(df: DataFrame, keys: list[str], ts: str, starts: str) -> DataFrame:
