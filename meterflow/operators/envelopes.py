@@ -18,7 +18,7 @@ from meterflow.functions.json import (
     json_truthy,
     parse_json_text,
 )
-from meterflow.plans.barrier import materialize_row
+from meterflow.plans.barrier import materialize_row, spread_rows
 from meterflow.schemas import KNOWN_TYPES
 
 # Working columns only needed while the envelope is being decoded.
@@ -104,7 +104,7 @@ def decode_envelopes(df: DataFrame, text_col: str = "body") -> DataFrame:
     'other'), ``data_items`` and working columns used by later operators.
     """
     text = F.col(text_col)
-    df = df.withColumn("_env", parse_json_text(text))
+    df = spread_rows(df).withColumn("_env", parse_json_text(text))
     df = df.withColumn(
         "parse_status",
         F.when(F.col("_env").isNull(), F.lit("malformed_json"))
@@ -139,7 +139,7 @@ def accept_envelope_forms(df: DataFrame) -> DataFrame:
     """
     has_text = F.col("context_text").isNotNull()
     has_obj = F.col("context").isNotNull()
-    df = df.withColumn(
+    df = spread_rows(df).withColumn(
         "form",
         F.when(has_text, F.lit("text")).when(has_obj, F.lit("object")).otherwise(F.lit("none")),
     )

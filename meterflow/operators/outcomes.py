@@ -37,6 +37,7 @@ REASONS = (
     "null_required",
     "table_unset",
     "write_failed",
+    "held_by_group",
 )
 
 
@@ -72,7 +73,8 @@ def _queue_reason(df: DataFrame) -> Column:
     )
 
 
-def _direct_reason(df: DataFrame) -> Column:
+def direct_reason(df: DataFrame) -> Column:
+    """Direct-path reason of a fitted delivery (routes not consulted)."""
     all_truthy = F.col("_st_truthy") & F.col("_bid_truthy") & F.col("_data_truthy")
     return (
         F.when(F.col("parse_status") == "not_an_envelope", F.lit("not_an_envelope"))
@@ -95,14 +97,14 @@ def assess_messages(messages: DataFrame, mode: str = "queue", text_col: str = "b
     or 'direct'; the direct mode judges ``text_col`` as the envelope text.
     """
     fitted = fit_readings(decode_envelopes(messages, text_col))
-    reason = _queue_reason(fitted) if mode == "queue" else _direct_reason(fitted)
+    reason = _queue_reason(fitted) if mode == "queue" else direct_reason(fitted)
     return fitted.withColumn("check_reason", reason)
 
 
 def assess_requests(requests: DataFrame) -> DataFrame:
     """Direct-path requests (text or struct envelope), judged as in ``assess_messages``."""
     fitted = fit_readings(accept_envelope_forms(requests))
-    return fitted.withColumn("check_reason", _direct_reason(fitted))
+    return fitted.withColumn("check_reason", direct_reason(fitted))
 
 
 # --- routes -----------------------------------------------------------------------

@@ -17,3 +17,26 @@ def materialize_row(df: DataFrame, drop: tuple[str, ...] = ()) -> DataFrame:
     """
     cols = [c for c in df.columns if c not in drop]
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in cols]))))
+
+
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch over at least ``min_partitions`` tasks before CPU-heavy parsing.
+
+    JSON decoding costs far more CPU than reading.  A scan of a few large
+    Parquet row groups yields fewer splits than there are cores, and one task
+    would parse them all; in that case rows are dealt round-robin over the
+    session's default parallelism (an explicit partition count, which adaptive
+    execution keeps).  A scan that already has enough splits, as any large
+    input has, is returned unchanged, so no shuffle is added at scale.
+    Streaming inputs are returned unchanged (each micro-batch is spread
+    inside the batch job).
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    target = int(min_partitions or spark.sparkContext.defaultParallelism)
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:  # no RDD view (e.g. a remote session): keep the plan as is
+        return df
+    return df if current >= target else df.repartition(target)

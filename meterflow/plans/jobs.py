@@ -29,6 +29,7 @@ from meterflow.operators.outcomes import (
     route_of,
 )
 from meterflow.operators.readings import fit_readings
+from meterflow.plans.barrier import spread_rows
 from meterflow.plans.store import TableStore
 from meterflow.schemas import KNOWN_TYPES
 
@@ -86,14 +87,21 @@ def process_queue_batch(
     after_appends=None,
     rejects_table: str = REJECTS_TABLE,
     ledger_table: str = LEDGER_TABLE,
+    scope: str = "message",
 ) -> dict:
     """Judge and write one batch of queue deliveries; return rows written per type.
 
     Order: reading tables, then rejects, then the ledger, so the ledger never
     covers data that is not there.  ``after_appends`` is called between the
-    reading appends and the ledger (used to test crash recovery).
+    reading appends and the ledger (used to test crash recovery).  ``scope``
+    'message' rejects only the failing delivery; 'group' holds back every
+    delivery of a type in the batch when one of them fails.
     """
     judged = apply_routes(assess_messages(messages, "queue"), route_map)
+    if scope == "group":
+        judged = hold_failed_groups(judged)
+    elif scope != "message":
+        raise ValueError(f"scope must be 'message' or 'group', not {scope!r}")
     judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         types = [t for t in KNOWN_TYPES if route_map.get(t)]
@@ -109,7 +117,8 @@ def process_queue_batch(
         _append_types(store, judged, ok, route_map, with_rows, batch_key, failures)
         final = _with_write_failures(judged, failures)
         if late_after_seconds is not None:
-            late = reading_rows(final, F.col("reason").isNull(), keep=(
+            # Every accepted reading counts, whether or not its type has a route.
+            late = reading_rows(final, F.col("check_reason").isNull(), keep=(
                 "message_id", "receipt_handle", "received_at"))
             late = late.where(
                 F.col("recorded_at").isNotNull()
@@ -133,6 +142,30 @@ def process_queue_batch(
         judged.unpersist()
 
 
+# Reasons that hold back a whole (batch, type) group under group scope.
+GROUP_FAILURES = ("bad_record", "null_required", "missing_field", "table_unset", "write_failed")
+
+
+def hold_failed_groups(judged: DataFrame) -> DataFrame:
+    """Group scope: a failing delivery of a known type holds back all of that type in the batch.
+
+    The held deliveries get reason 'held_by_group' (category UNEXPECTED).  The
+    per-type verdict is one small aggregate joined back on the type (at most
+    one row per known type, broadcast).
+    """
+    from meterflow.operators.envelopes import known_type
+
+    typed = (F.col("parse_status") == "ok") & known_type(F.col("sensor_type"))
+    bad_types = (
+        judged.where(typed & F.col("reason").isin(*GROUP_FAILURES))
+        .select("sensor_type").distinct().withColumn("_group_bad", F.lit(True))
+    )
+    out = judged.join(F.broadcast(bad_types), "sensor_type", "left")
+    held = typed & F.coalesce(F.col("_group_bad"), F.lit(False)) & F.col("reason").isNull()
+    reason = F.when(held, F.lit("held_by_group")).otherwise(F.col("reason"))
+    return out.withColumn("reason", reason).withColumn("category", category_of(reason)).drop("_group_bad")
+
+
 def ledger_of(final: DataFrame) -> DataFrame:
     """One ledger row per delivery: status, reason, category and rows written."""
     ok = F.col("reason").isNull()
@@ -217,13 +250,13 @@ def assess_lines(lines: DataFrame, route_map: dict[str, str | None]) -> DataFram
     """Judge each backfill line as one bare reading of its file's sensor type.
 
     Adds ``blank`` (empty or white space only; skipped), ``outcome``
-    ('written', 'rejected', 'error' for a type outside the known set, NULL for
-    blank lines) and ``reason``.  A leading byte order mark and surrounding
+    ('error' for every line of a type outside the known set, else NULL for
+    blank lines, 'written' or 'rejected') and ``reason``.  A leading byte order mark and surrounding
     white space are ignored.
     """
     text = F.regexp_replace(F.col("line"), "^\ufeff", "")
     text = F.regexp_replace(text, "^[ \\t\\r\\n]+|[ \\t\\r\\n]+$", "")
-    df = lines.withColumn("_text", text).withColumn("blank", F.col("_text") == "")
+    df = spread_rows(lines).withColumn("_text", text).withColumn("blank", F.col("_text") == "")
     df = df.withColumn("_el", parse_json_text(F.col("_text")))
     df = df.withColumn("_elems", F.when(F.col("_el").isNotNull(), F.array(F.col("_el")))).drop("_el")
     fitted = fit_readings(df)
@@ -238,8 +271,8 @@ def assess_lines(lines: DataFrame, route_map: dict[str, str | None]) -> DataFram
         fitted.withColumn("reason", F.when(known & ~F.col("blank"), reason))
         .withColumn(
             "outcome",
-            F.when(F.col("blank"), F.lit(None))
-            .when(~known, F.lit("error"))
+            F.when(~known, F.lit("error"))
+            .when(F.col("blank"), F.lit(None))
             .when(F.col("reason").isNull(), F.lit("written"))
             .otherwise(F.lit("rejected")),
         )

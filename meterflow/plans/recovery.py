@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators.envelopes import known_type
 from meterflow.operators.outcomes import load_routes, queue_outcomes
-from meterflow.plans.jobs import LEDGER_TABLE, REJECTS_TABLE, process_queue_batch
+from meterflow.plans.jobs import GROUP_FAILURES, LEDGER_TABLE, REJECTS_TABLE, process_queue_batch
 from meterflow.plans.store import TableStore
 from meterflow.schemas import KNOWN_TYPES
 from meterflow.streaming.queue_stream import start_ingest_stream
@@ -15,9 +15,6 @@ from meterflow.streaming.queue_stream import start_ingest_stream
 RETRY_LEDGER = "retry_ledger"
 RETRY_REJECTS = "retry_rejects"
 
-# Reasons that hold back a whole (batch, type) group under group scope.
-_GROUP_FAILURES = ("bad_record", "null_required", "missing_field", "table_unset", "write_failed")
-
 
 def group_scope_outcomes(messages: DataFrame, routes: DataFrame, batch_seconds: int = 60) -> DataFrame:
     """Group failure scope: one bad delivery holds back its type's group in the batch.
@@ -30,7 +27,7 @@ def group_scope_outcomes(messages: DataFrame, routes: DataFrame, batch_seconds:
         (F.col("parse_status") == "ok") & known_type(F.col("sensor_type"))
     )
     start = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / batch_seconds) * batch_seconds)
-    bad = F.col("reason").isin(*_GROUP_FAILURES)
+    bad = F.col("reason").isin(*GROUP_FAILURES)
     groups = judged.groupBy(start.alias("batch_start"), "sensor_type").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count(F.when(bad, F.lit(1))).alias("bad_deliveries"),
@@ -50,7 +47,7 @@ class _Stop(RuntimeError):
 
 def crash_and_resume(
     spark: SparkSession, inbox: str, routes: DataFrame, store: TableStore, checkpoint: str,
-    stop_before_batch: int = 2, crash_after_appends_of: int = 3,
+    stop_before_batch: int = 2, crash_after_appends_of: int = 3, max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Stop the ingest stream twice, then resume it from its checkpoint until done.
 
@@ -70,7 +67,7 @@ def crash_and_resume(
             raise _Stop("planned crash between append and commit")
 
     for hook in (first, second, None):
-        q = start_ingest_stream(spark, inbox, routes, store, checkpoint, hook=hook)
+        q = start_ingest_stream(spark, inbox, routes, store, checkpoint, max_files_per_trigger, hook=hook)
         try:
             q.awaitTermination()
         except Exception as exc:  # the planned stops end the query with an error

@@ -16,10 +16,12 @@ from meterflow.operators import envelopes as env
 from meterflow.operators import metrics, modeling, profiles, queue_health, readings
 from meterflow.operators.outcomes import (
     accepted_readings,
+    direct_reason,
+    load_routes,
+    route_of,
     assess_messages,
     classify_errors as _classify_errors,
     queue_outcomes,
-    reading_rows,
     typed_readings,
 )
 from meterflow.plans import jobs
@@ -28,7 +30,8 @@ from meterflow.session import prepare_session, run_dir
 from meterflow.sources import read_table, stage_inbox
 from meterflow.streaming import queue_stream as qs
 
-INBOX_FILES = 4
+# Replays stage the inbox as this many time slices (micro-batches).
+INBOX_SLICES = 4
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +52,14 @@ def _workspace(spark: SparkSession, label: str) -> tuple[str, TableStore]:
     return root, TableStore(spark, f"{root}/tables")
 
 
-def _inbox(spark: SparkSession, data_dir: str, root: str, files: int = INBOX_FILES) -> str:
+def _files_per_batch(spark: SparkSession) -> int:
+    return int(spark.sparkContext.defaultParallelism)
+
+
+def _inbox(spark: SparkSession, data_dir: str, root: str) -> str:
+    """Stage the queue table as an inbox: time slices of one file per core."""
     inbox = f"{root}/inbox"
-    stage_inbox(_messages(spark, data_dir), inbox, files)
+    stage_inbox(_messages(spark, data_dir), inbox, INBOX_SLICES, files_per_slice=_files_per_batch(spark))
     return inbox
 
 
@@ -64,7 +72,7 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = _inbox(spark, data_dir, root)
     from meterflow.sources import read_inbox_stream
 
-    stream = read_inbox_stream(spark, inbox, max_files_per_trigger=1)
+    stream = read_inbox_stream(spark, inbox, max_files_per_trigger=_files_per_batch(spark))
     q = (
         stream.writeStream.foreachBatch(lambda b, i: store.append(b, "inbox_copy", f"m{i:010d}"))
         .option("checkpointLocation", f"{root}/checkpoint")
@@ -157,16 +165,13 @@ def building_id_mismatch(spark, data_dir):
 
 
 def queue_vs_direct_outcomes(spark, data_dir):
-    from meterflow.operators.outcomes import load_routes, route_of
-
     m = _messages(spark, data_dir)
     judged = assess_messages(m, "queue")
-    from meterflow.operators.outcomes import _direct_reason
 
     route = route_of(F.col("sensor_type"), load_routes(_routes(spark, data_dir)))
     unset = F.when(route.isNull(), F.lit("table_unset"))
     both = judged.withColumn("_q", F.coalesce(F.col("check_reason"), unset)).withColumn(
-        "_d", F.coalesce(_direct_reason(judged), unset)
+        "_d", F.coalesce(direct_reason(judged), unset)
     )
     rows = F.coalesce(F.size("_recs"), F.lit(0)).cast("long")
     return both.groupBy(
@@ -315,7 +320,9 @@ def latest_reading_per_point(spark, data_dir):
     """The current-state table, maintained by a stream over the inbox."""
     root, store = _workspace(spark, "point-state")
     inbox = _inbox(spark, data_dir, root)
-    qs.start_latest_per_point(spark, inbox, store, f"{root}/checkpoint").awaitTermination()
+    qs.start_latest_per_point(
+        spark, inbox, store, f"{root}/checkpoint", _files_per_batch(spark)
+    ).awaitTermination()
     return qs.latest_per_point_result(store)
 
 
@@ -383,7 +390,7 @@ def ingest_stream_tables(spark: SparkSession, data_dir: str, label: str = "inges
     inbox = _inbox(spark, data_dir, root)
     q = qs.start_ingest_stream(
         spark, inbox, _routes(spark, data_dir), store, f"{root}/checkpoint",
-        late_after_seconds=late_after_seconds,
+        _files_per_batch(spark), late_after_seconds=late_after_seconds,
     )
     q.awaitTermination()
     return store
@@ -406,8 +413,6 @@ def acknowledge_written(spark, data_dir):
 
 
 def count_appended(spark, data_dir):
-    from meterflow.operators.outcomes import load_routes, route_of
-
     ledger = ingest_stream(spark, data_dir)
     route_map = load_routes(_routes(spark, data_dir))
     return (
@@ -463,7 +468,10 @@ def ingest_stream_restart(spark, data_dir):
 
     root, store = _workspace(spark, "restart")
     inbox = _inbox(spark, data_dir, root)
-    return crash_and_resume(spark, inbox, _routes(spark, data_dir), store, f"{root}/checkpoint")
+    return crash_and_resume(
+        spark, inbox, _routes(spark, data_dir), store, f"{root}/checkpoint",
+        max_files_per_trigger=_files_per_batch(spark), stop_before_batch=1, crash_after_appends_of=2,
+    )
 
 
 def retry_unacknowledged(spark, data_dir):
@@ -497,21 +505,27 @@ def append_readings(spark, data_dir):
 def stream_type_counts_windowed(spark, data_dir):
     root, store = _workspace(spark, "type-counts")
     inbox = _inbox(spark, data_dir, root)
-    qs.start_type_counts_windowed(spark, inbox, store, f"{root}/checkpoint").awaitTermination()
+    qs.start_type_counts_windowed(
+        spark, inbox, store, f"{root}/checkpoint", _files_per_batch(spark)
+    ).awaitTermination()
     return qs.type_counts_result(store)
 
 
 def stream_dedupe_readings(spark, data_dir):
     root, store = _workspace(spark, "dedupe")
     inbox = _inbox(spark, data_dir, root)
-    qs.start_dedupe_readings(spark, inbox, store, f"{root}/checkpoint").awaitTermination()
+    qs.start_dedupe_readings(
+        spark, inbox, store, f"{root}/checkpoint", _files_per_batch(spark)
+    ).awaitTermination()
     return qs.dedupe_result(store)
 
 
 def stream_reject_alerts(spark, data_dir):
     root, store = _workspace(spark, "alerts")
     inbox = _inbox(spark, data_dir, root)
-    qs.start_reject_alerts(spark, inbox, _routes(spark, data_dir), store, f"{root}/checkpoint").awaitTermination()
+    qs.start_reject_alerts(
+        spark, inbox, _routes(spark, data_dir), store, f"{root}/checkpoint", _files_per_batch(spark)
+    ).awaitTermination()
     return qs.reject_alerts_result(store)
 
 
@@ -519,6 +533,3 @@ def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed gems table: every reading of every accepted power-meter message."""
     return gems_readings(spark, data_dir)
 
-
-__all__ = [n for n in dir() if not n.startswith("_")]
-del reading_rows

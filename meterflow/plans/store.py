@@ -38,6 +38,10 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        # Schemas of tables seen by this store.  A long-running stream appends
+        # thousands of batch partitions; reading the schema back would list
+        # them all on every append.
+        self._known: dict[str, list[tuple[str, str]]] = {}
 
     def location(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -55,11 +59,12 @@ class TableStore:
 
     def check_schema(self, df: DataFrame, table: str) -> None:
         """Refuse rows whose columns or types differ from the existing table."""
-        if not self.exists(table):
-            return
-        have = [(f.name, f.dataType.simpleString()) for f in self.schema(table).fields]
         want = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-        if have != want:
+        have = self._known.get(table)
+        if have is None and self.exists(table):
+            have = [(f.name, f.dataType.simpleString()) for f in self.schema(table).fields]
+            self._known[table] = have
+        if have is not None and have != want:
             raise SchemaMismatch(f"schema of {table!r} is {have}, rows to append have {want}")
 
     def append(self, df: DataFrame, table: str, batch_key: str) -> None:
@@ -73,6 +78,7 @@ class TableStore:
             .partitionBy(BATCH_COLUMN)
             .save(self.location(table))
         )
+        self._known.setdefault(table, [(f.name, f.dataType.simpleString()) for f in df.schema.fields])
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.location(table)).drop(BATCH_COLUMN)

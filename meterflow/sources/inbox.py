@@ -29,17 +29,21 @@ def read_inbox_stream(
     )
 
 
-def stage_inbox(df: DataFrame, inbox_dir: str, files: int, order_by: str = "received_at") -> int:
-    """Land ``df`` in ``inbox_dir`` as up to ``files`` Parquet files in ``order_by`` order.
-
-    Cut points come from ``approxQuantile`` (``files - 1`` values reach the
-    driver), and each slice is appended as one file, oldest first, so the file
-    source sees them in time order.  Every row, identical ones included, lands
-    in exactly one slice.  Returns the number of slices written.
+def stage_inbox(
+    df: DataFrame, inbox_dir: str, slices: int, order_by: str = "received_at", files_per_slice: int = 1
+) -> int:
+    """Land ``df`` in ``inbox_dir`` as ``slices`` time slices in ``order_by`` order.
+
+    Cut points come from ``approxQuantile`` (``slices - 1`` values reach the
+    driver).  Each slice is appended oldest first as ``files_per_slice`` files,
+    so a stream reading ``files_per_slice`` files per trigger takes one slice
+    per micro-batch, in time order, with one task per file.  Every row,
+    identical ones included, lands in exactly one slice.  Returns the number
+    of slices written.
     """
-    files = max(1, int(files))
+    slices = max(1, int(slices))
     keyed = df.withColumn("_order_key", F.unix_micros(F.col(order_by)))
-    probs = [i / files for i in range(1, files)]
+    probs = [i / slices for i in range(1, slices)]
     cuts = sorted(set(keyed.approxQuantile("_order_key", probs, 0.001))) if probs else []
     edges = [None, *cuts, None]
     key = F.col("_order_key")
@@ -50,5 +54,7 @@ def stage_inbox(df: DataFrame, inbox_dir: str, files: int, order_by: str = "rece
         if lower is None:
             # The first slice also takes rows whose ordering value is NULL.
             cond = cond | key.isNull()
-        keyed.where(cond).drop("_order_key").coalesce(1).write.mode("append").parquet(inbox_dir)
+        part = keyed.where(cond).drop("_order_key")
+        part = part.repartition(files_per_slice) if files_per_slice > 1 else part.coalesce(1)
+        part.write.mode("append").parquet(inbox_dir)
     return len(edges) - 1

@@ -50,6 +50,7 @@ def start_ingest_stream(
     trigger: str | None = "availableNow",
     late_after_seconds: int | None = None,
     hook=None,
+    scope: str = "message",
 ) -> StreamingQuery:
     """Start the queue ingest stream; routes are re-read at every micro-batch.
 
@@ -64,7 +65,8 @@ def start_ingest_stream(
             hook(batch_id, "start")
         after = (lambda: hook(batch_id, "after_appends")) if hook is not None else None
         process_queue_batch(
-            batch, load_routes(routes), store, f"{run}-{batch_id:010d}", late_after_seconds, after
+            batch, load_routes(routes), store, f"{run}-{batch_id:010d}", late_after_seconds, after,
+            scope=scope,
         )
 
     stream = read_inbox_stream(spark, inbox_dir, max_files_per_trigger)
