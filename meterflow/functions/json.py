@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WS = "[ \\t\\n\\r]*"
-_NUMERIC_SCHEMA = "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
 
 def parse_json_text(text: Column) -> Column:
@@ -46,27 +45,17 @@ def json_kind(value: Column) -> Column:
         .when(schema.startswith("ARRAY"), F.lit("array"))
         .when(schema == "STRING", F.lit("string"))
         .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema.rlike(_NUMERIC_SCHEMA), F.lit("number"))
+        .when(is_numeric_schema(schema), F.lit("number"))
         .otherwise(F.lit("other"))
     )
 
 
-def kind_from_schema(value: Column, schema: Column) -> Column:
-    """As ``json_kind`` when ``schema_of_variant(value)`` is already at hand."""
-    return (
-        F.when(value.isNull(), F.lit("absent"))
-        .when(schema == "VOID", F.lit("null"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema.rlike(_NUMERIC_SCHEMA), F.lit("number"))
-        .otherwise(F.lit("other"))
-    )
+_INTEGRAL_OR_FLOAT = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def is_numeric_schema(schema: Column) -> Column:
-    return schema.rlike(_NUMERIC_SCHEMA)
+    """True when a ``schema_of_variant`` result names a number type (set lookup, no regex)."""
+    return schema.isin(*_INTEGRAL_OR_FLOAT) | schema.startswith("DECIMAL")
 
 
 def json_text(value: Column, kind: Column) -> Column:

@@ -45,30 +45,31 @@ def forecast_building_load(
 ) -> DataFrame:
     """Hourly electricity forecast per building for [start, end) from the hours before ``start``.
 
-    The model is the mean load of the same weekday and hour over the training
-    weeks (a seasonal average, which smooths the single-week noise of a
-    seasonal naive forecast), falling back to the building's mean for that hour
-    of day and then to its overall mean.  Buildings need load on at least
-    ``min_training_days`` training days.
+    Load is the sum of the building's meters' hourly energy.  The model is the
+    median load at the same UTC hour of day over the training days: a daily
+    profile that is robust to single odd days (a meter reset, a holiday), where
+    a seasonal naive forecast repeats last week's noise.  It falls back to the
+    building's median hourly load.  Each median is taken over one building's
+    history at one hour of day, so its group is bounded by the number of days.
+    Buildings need load on at least ``min_training_days`` training days.
     """
     t0s = _epoch(start)
     t1s = _epoch(end)
     load = hourly.groupBy("building_id", "hour").agg(F.sum("energy_kwh").alias("kwh"))
     train = load.where(F.unix_seconds("hour") < t0s)
     eligible = train.groupBy("building_id").agg(
-        F.count_distinct(utc_day(F.col("hour"))).alias("days"), F.avg("kwh").alias("mean_all")
+        F.count_distinct(utc_day(F.col("hour"))).alias("days"), F.median("kwh").alias("median_all")
     ).where(F.col("days") >= min_training_days)
-    slot = train.groupBy("building_id", _dow(F.col("hour")).alias("dow"), _hod(F.col("hour")).alias("hod")).agg(
-        F.avg("kwh").alias("mean_slot")
+    by_hod = train.groupBy("building_id", _hod(F.col("hour")).alias("hod")).agg(
+        F.median("kwh").alias("median_hod")
     )
-    by_hod = train.groupBy("building_id", _hod(F.col("hour")).alias("hod")).agg(F.avg("kwh").alias("mean_hod"))
     grid = eligible.select(
-        "building_id", "mean_all",
+        "building_id", "median_all",
         F.explode(F.sequence(F.lit(t0s), F.lit(t1s - _HOUR), F.lit(_HOUR))).alias("_s"),
     ).withColumn("hour", F.timestamp_seconds("_s"))
-    grid = grid.withColumn("dow", _dow(F.col("hour"))).withColumn("hod", _hod(F.col("hour")))
-    out = grid.join(slot, ["building_id", "dow", "hod"], "left").join(by_hod, ["building_id", "hod"], "left")
-    forecast = F.greatest(F.lit(0.0), F.coalesce("mean_slot", "mean_hod", "mean_all", F.lit(0.0)))
+    grid = grid.withColumn("hod", _hod(F.col("hour")))
+    out = grid.join(by_hod, ["building_id", "hod"], "left")
+    forecast = F.greatest(F.lit(0.0), F.coalesce("median_hod", "median_all", F.lit(0.0)))
     return out.select("building_id", "hour", forecast.alias("forecast_kwh"))
 
 

@@ -88,7 +88,7 @@ def _checked_fields(r: Column, st: Column) -> Column:
 
     def text_of(x: Column) -> tuple[Column, Column]:
         s = F.schema_of_variant(x)
-        bad = F.coalesce(s.rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.lit(False))
+        bad = F.coalesce((s == "BOOLEAN") | s.startswith("OBJECT") | s.startswith("ARRAY"), F.lit(False))
         text = F.when((s == "STRING") | is_numeric_schema(s), F.variant_get(x, "$", "string"))
         return bad, text
 
