@@ -21,6 +21,9 @@ from meterflow.functions.json import (
 from meterflow.plans.barrier import materialize_row, spread_rows
 from meterflow.schemas import KNOWN_TYPES
 
+# Delivery identity carried by most operators.
+IDS = ("message_id", "receipt_handle")
+
 # Working columns only needed while the envelope is being decoded.
 _DECODE_ONLY = ("_env", "_st", "_bid", "_bid_kind", "_data", "_data_arr", "_obj_data")
 
@@ -95,16 +98,24 @@ def _with_fields(df: DataFrame, ok: Column, st: Column, bid: Column, data: Colum
     )
 
 
-def decode_envelopes(df: DataFrame, text_col: str = "body") -> DataFrame:
+def project(df: DataFrame, keep, text_col: str) -> DataFrame:
+    """Only ``keep`` and the text column, so the scan reads nothing else (``None`` keeps all)."""
+    if keep is None:
+        return df
+    return df.select(*dict.fromkeys([*keep, text_col]))
+
+
+def decode_envelopes(df: DataFrame, text_col: str = "body", keep=None) -> DataFrame:
     """Decode the JSON envelope held as text in ``text_col``.
 
     Adds ``parse_status`` ('malformed_json', 'not_an_object' or 'ok'),
     ``sensor_type`` (the value when a JSON string), ``building_id`` (a string,
     or a number's text), ``data_kind`` ('absent', 'null', 'array', 'object',
     'other'), ``data_items`` and working columns used by later operators.
+    ``keep`` names the input columns to carry along (default: all).
     """
     text = F.col(text_col)
-    df = spread_rows(df).withColumn("_env", parse_json_text(text))
+    df = spread_rows(project(df, keep, text_col)).withColumn("_env", parse_json_text(text))
     df = df.withColumn(
         "parse_status",
         F.when(F.col("_env").isNull(), F.lit("malformed_json"))
@@ -192,7 +203,7 @@ def data_usable(df_col_kind: Column, empty_obj: Column) -> Column:
 
 def parse_envelope(messages: DataFrame) -> DataFrame:
     """One row per delivery: parse status and the three envelope fields."""
-    d = decode_envelopes(messages)
+    d = decode_envelopes(messages, keep=IDS)
     return d.select(
         "message_id", "receipt_handle", "parse_status", "sensor_type", "building_id",
         "data_kind", "data_items",
@@ -209,7 +220,7 @@ def accept_envelopes(requests: DataFrame) -> DataFrame:
 
 def filter_known_types(messages: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """Deliveries whose envelope is an object with a known ``sensor_type`` string."""
-    d = decoded if decoded is not None else decode_envelopes(messages)
+    d = decoded if decoded is not None else decode_envelopes(messages, keep=IDS)
     return d.where((F.col("parse_status") == "ok") & known_type(F.col("sensor_type"))).select(
         "message_id", "receipt_handle", "sensor_type"
     )
@@ -223,7 +234,7 @@ def unknown_type_complement(decoded: DataFrame) -> DataFrame:
 
 def require_envelope_fields(messages: DataFrame) -> DataFrame:
     """Direct-path truthiness check of ``sensor_type``, ``building_id`` and ``data``."""
-    d = decode_envelopes(messages).where(F.col("parse_status") == "ok")
+    d = decode_envelopes(messages, keep=IDS).where(F.col("parse_status") == "ok")
     missing = F.filter(
         F.array(
             F.when(~F.col("_st_truthy"), F.lit("sensor_type")),
@@ -239,7 +250,7 @@ def require_envelope_fields(messages: DataFrame) -> DataFrame:
 
 def split_by_sensor_type(messages: DataFrame) -> DataFrame:
     """Per known type present: deliveries and the readings they carry."""
-    d = decode_envelopes(messages)
+    d = decode_envelopes(messages, keep=())
     kept = d.where((F.col("parse_status") == "ok") & known_type(F.col("sensor_type")))
     return kept.groupBy("sensor_type").agg(
         F.count(F.lit(1)).alias("deliveries"),
@@ -277,7 +288,7 @@ def flattened_elements(decoded: DataFrame, *keep: str) -> DataFrame:
 
 def flatten_payload(messages: DataFrame) -> DataFrame:
     """One row per reading element: position and element kind."""
-    flat = flattened_elements(decode_envelopes(messages), "message_id", "receipt_handle")
+    flat = flattened_elements(decode_envelopes(messages, keep=IDS), *IDS)
     return flat.select("message_id", "receipt_handle", "sensor_type", "pos", "record_kind")
 
 
@@ -288,10 +299,11 @@ def merge_payloads(messages: DataFrame) -> DataFrame:
     distinct count compares parsed JSON values (object keys are held sorted in
     a VARIANT, so key order does not matter).
     """
-    flat = flattened_elements(decode_envelopes(messages))
+    flat = flattened_elements(decode_envelopes(messages, keep=()))
     return flat.groupBy("sensor_type").agg(
         F.count(F.lit(1)).alias("readings"),
         # every contributing delivery has exactly one element at position 0
         F.count(F.when(F.col("pos") == 0, F.lit(1))).alias("messages"),
-        F.count_distinct(F.to_json("element")).alias("distinct_readings"),
+        # SHA-256 of the canonical JSON: 32 bytes per reading cross the shuffle.
+        F.count_distinct(F.sha2(F.to_json("element"), 256)).alias("distinct_readings"),
     )

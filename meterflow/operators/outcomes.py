@@ -90,13 +90,14 @@ def direct_reason(df: DataFrame) -> Column:
     )
 
 
-def assess_messages(messages: DataFrame, mode: str = "queue", text_col: str = "body") -> DataFrame:
+def assess_messages(messages: DataFrame, mode: str = "queue", text_col: str = "body", keep=None) -> DataFrame:
     """Decode, fit and judge each delivery; adds ``check_reason`` (NULL = passes).
 
     Routes are not consulted here (see ``apply_routes``).  ``mode`` is 'queue'
     or 'direct'; the direct mode judges ``text_col`` as the envelope text.
+    ``keep`` names the input columns to carry along (default: all).
     """
-    fitted = fit_readings(decode_envelopes(messages, text_col))
+    fitted = fit_readings(decode_envelopes(messages, text_col, keep))
     reason = _queue_reason(fitted) if mode == "queue" else direct_reason(fitted)
     return fitted.withColumn("check_reason", reason)
 
@@ -154,14 +155,14 @@ def apply_routes(assessed: DataFrame, route_map: dict[str, str | None]) -> DataF
     return df.withColumn("reason", reason).withColumn("category", category_of(F.col("reason")))
 
 
-def queue_outcomes(messages: DataFrame, routes: DataFrame) -> DataFrame:
+def queue_outcomes(messages: DataFrame, routes: DataFrame, keep=None) -> DataFrame:
     """Every delivery with its queue-mode outcome, before any write."""
-    return apply_routes(assess_messages(messages, "queue"), load_routes(routes))
+    return apply_routes(assess_messages(messages, "queue", keep=keep), load_routes(routes))
 
 
 def classify_errors(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """The rejects: each rejected delivery with reason, category and body."""
-    out = queue_outcomes(messages, routes)
+    out = queue_outcomes(messages, routes, keep=("message_id", "receipt_handle"))
     return out.where(F.col("reason").isNotNull()).select(
         "message_id", "receipt_handle", "sensor_type",
         F.col("envelope_building_id").alias("building_id"),
@@ -189,9 +190,9 @@ def reading_rows(assessed: DataFrame, accepted: Column | None = None, keep=READI
     )
 
 
-def accepted_readings(messages: DataFrame) -> DataFrame:
+def accepted_readings(messages: DataFrame, keep=READING_KEYS) -> DataFrame:
     """Readings of all deliveries that pass the checks (every delivery counts)."""
-    return reading_rows(assess_messages(messages, "queue"))
+    return reading_rows(assess_messages(messages, "queue", keep=keep), keep=keep)
 
 
 def as_table(rows: DataFrame, sensor_type: str, *extra: str) -> DataFrame:
@@ -208,7 +209,7 @@ def as_table(rows: DataFrame, sensor_type: str, *extra: str) -> DataFrame:
 
 def typed_readings(messages: DataFrame, sensor_type: str) -> DataFrame:
     """Typed rows of ``sensor_type``'s table: every reading of every accepted delivery."""
-    return as_table(accepted_readings(messages), sensor_type)
+    return as_table(accepted_readings(messages, keep=()), sensor_type)
 
 
 def long_measures(rows: DataFrame, *extra: str) -> DataFrame:

@@ -164,7 +164,7 @@ def audit_records(decoded: DataFrame) -> DataFrame:
 
     A boolean measure is accepted, as a lax float conversion would.
     """
-    flat = flattened_elements(decoded, "message_id", "receipt_handle").where(
+    flat = flattened_elements(decoded, *[c for c in ("message_id", "receipt_handle") if c in decoded.columns]).where(
         F.col("sensor_type").isin(*AUDITED_TYPES)
     )
     not_obj = F.array(F.struct(F.lit("*").alias("field"), F.lit("not_object").alias("violation")))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.json import is_numeric_schema
 from meterflow.functions.times import parse_iso_timestamp
-from meterflow.operators.envelopes import decode_envelopes, known_type
+from meterflow.operators.envelopes import IDS, decode_envelopes, known_type
 from meterflow.plans.barrier import materialize_row
 from meterflow.schemas import (
     KNOWN_TYPES,
@@ -168,9 +168,9 @@ def fit_readings(decoded: DataFrame) -> DataFrame:
 # --- public operators -------------------------------------------------------------
 
 
-def fitted_elements(messages: DataFrame) -> DataFrame:
-    """Decode and fit, then one row per element with the delivery's columns kept."""
-    fitted = fit_readings(decode_envelopes(messages))
+def fitted_elements(messages: DataFrame, keep=IDS) -> DataFrame:
+    """Decode and fit the deliveries that have reading elements; ``keep`` columns carried."""
+    fitted = fit_readings(decode_envelopes(messages, keep=keep))
     return fitted.where(
         (F.col("parse_status") == "ok")
         & known_type(F.col("sensor_type"))
@@ -203,7 +203,7 @@ def enforce_required(messages: DataFrame) -> DataFrame:
 
 def normalize_recorded_at(messages: DataFrame) -> DataFrame:
     """Each distinct ``recorded_at`` text of ok readings and the instant it denotes."""
-    fitted = fitted_elements(messages)
+    fitted = fitted_elements(messages, keep=())
     texts = (
         fitted.select(F.inline("_recs"))
         .where((F.col("status") == "ok") & F.col("recorded_at_text").isNotNull())

@@ -23,7 +23,7 @@ def group_scope_outcomes(messages: DataFrame, routes: DataFrame, batch_seconds:
     default); a group is one known sensor type within one batch.  Groups of
     other types in the same batch are unaffected.
     """
-    judged = queue_outcomes(messages, routes).where(
+    judged = queue_outcomes(messages, routes, keep=("received_at",)).where(
         (F.col("parse_status") == "ok") & known_type(F.col("sensor_type"))
     )
     start = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / batch_seconds) * batch_seconds)

@@ -149,11 +149,11 @@ def classify_errors(spark, data_dir):
 
 
 def audit_records(spark, data_dir):
-    return profiles.audit_records(env.decode_envelopes(_messages(spark, data_dir)))
+    return profiles.audit_records(env.decode_envelopes(_messages(spark, data_dir), keep=env.IDS))
 
 
 def route_to_table(spark, data_dir):
-    return profiles.route_to_table(env.decode_envelopes(_messages(spark, data_dir)), _routes(spark, data_dir))
+    return profiles.route_to_table(env.decode_envelopes(_messages(spark, data_dir), keep=()), _routes(spark, data_dir))
 
 
 def route_config_check(spark, data_dir):
@@ -161,12 +161,12 @@ def route_config_check(spark, data_dir):
 
 
 def building_id_mismatch(spark, data_dir):
-    return profiles.building_id_mismatch(assess_messages(_messages(spark, data_dir)))
+    return profiles.building_id_mismatch(assess_messages(_messages(spark, data_dir), keep=env.IDS))
 
 
 def queue_vs_direct_outcomes(spark, data_dir):
     m = _messages(spark, data_dir)
-    judged = assess_messages(m, "queue")
+    judged = assess_messages(m, "queue", keep=())
 
     route = route_of(F.col("sensor_type"), load_routes(_routes(spark, data_dir)))
     unset = F.when(route.isNull(), F.lit("table_unset"))
@@ -216,15 +216,17 @@ def ack_latency(spark, data_dir):
 
 
 def message_size_profile(spark, data_dir):
-    return profiles.message_size_profile(env.decode_envelopes(_messages(spark, data_dir)))
+    return profiles.message_size_profile(env.decode_envelopes(_messages(spark, data_dir), keep=()))
 
 
 def approx_message_size_quantiles(spark, data_dir):
-    return profiles.approx_message_size_quantiles(env.decode_envelopes(_messages(spark, data_dir)))
+    return profiles.approx_message_size_quantiles(env.decode_envelopes(_messages(spark, data_dir), keep=()))
 
 
 def sender_volume(spark, data_dir):
-    return profiles.sender_volume(queue_outcomes(_messages(spark, data_dir), _routes(spark, data_dir)))
+    return profiles.sender_volume(queue_outcomes(
+        _messages(spark, data_dir), _routes(spark, data_dir), keep=("message_id", "sender_id", "received_at")
+    ))
 
 
 def heavy_senders(spark, data_dir):
@@ -232,15 +234,15 @@ def heavy_senders(spark, data_dir):
 
 
 def extra_keys_profile(spark, data_dir):
-    return profiles.extra_keys_profile(env.decode_envelopes(_messages(spark, data_dir)))
+    return profiles.extra_keys_profile(env.decode_envelopes(_messages(spark, data_dir), keep=()))
 
 
 def positional_records(spark, data_dir):
-    return profiles.positional_records(env.decode_envelopes(_messages(spark, data_dir)))
+    return profiles.positional_records(env.decode_envelopes(_messages(spark, data_dir), keep=()))
 
 
 def reject_summary(spark, data_dir):
-    out = queue_outcomes(_messages(spark, data_dir), _routes(spark, data_dir))
+    out = queue_outcomes(_messages(spark, data_dir), _routes(spark, data_dir), keep=("message_id", "received_at"))
     return out.where(F.col("reason").isNotNull()).groupBy("reason", "category", "sensor_type").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct("message_id").alias("messages"),
