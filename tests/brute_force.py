@@ -133,3 +133,63 @@ def same_float(a, b):
     if math.isnan(a) or math.isnan(b):
         return math.isnan(a) and math.isnan(b)
     return a == b
+
+
+def judge_direct(context_text, context, routes):
+    """(reason, sensor_type, building_id, rows) of one direct-path request."""
+    if context_text is not None:
+        try:
+            env = loads(context_text)
+        except ValueError:
+            return "malformed_json", None, None, 0
+        if not isinstance(env, dict):
+            return "not_an_object", None, None, 0
+        st, bid, data = env.get("sensor_type"), env.get("building_id"), env.get("data")
+    elif context is not None:
+        st, bid, raw = context["sensor_type"], context["building_id"], context["data"]
+        data = None
+        if raw is not None:
+            try:
+                data = loads(raw)
+            except ValueError:
+                return "malformed_json", st, bid, 0
+    else:
+        return "not_an_envelope", None, None, 0
+    st_out = st if isinstance(st, str) else None
+    bid_out = bid if isinstance(bid, str) else None
+    if not (st and bid and data):
+        return "missing_field", st_out, bid_out, 0
+    if st not in MEASURES:
+        return "unknown_sensor_type", st_out, bid_out, 0
+    elements = data if isinstance(data, list) else [data]
+    fitted = [fit(e, st) for e in elements]
+    if any(f[0] == "bad_record" for f in fitted):
+        return "bad_record", st_out, bid_out, 0
+    if any(f[1] is None or f[2] is None or f[3] is None for f in fitted):
+        return "null_required", st_out, bid_out, 0
+    if not routes.get(st):
+        return "table_unset", st_out, bid_out, 0
+    return None, st_out, bid_out, len(fitted)
+
+
+def judge_line(line, sensor_type, routes):
+    """Outcome of one backfill line: None when blank, 'error' for an unknown type,
+    else (reason or None) for the one reading it holds."""
+    text = line[1:] if line.startswith("\ufeff") else line
+    text = text.strip(" \t\r\n")
+    if sensor_type not in MEASURES:
+        return "error"
+    if text == "":
+        return None
+    try:
+        value = loads(text)
+    except ValueError:
+        return "malformed_json"
+    status, b, p, t, _ = fit(value, sensor_type)
+    if status == "bad_record":
+        return "bad_record"
+    if b is None or p is None or t is None:
+        return "null_required"
+    if not routes.get(sensor_type):
+        return "table_unset"
+    return "written"
