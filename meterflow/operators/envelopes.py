@@ -47,55 +47,39 @@ def _with_fields(df: DataFrame, ok: Column, st: Column, bid: Column, data: Colum
     """Add the typed envelope columns from the three field VARIANTs.
 
     ``ok`` marks rows whose envelope is an object; for other rows every field
-    is NULL.
+    is NULL.  Columns are added in a few ``withColumns`` stages (each stage
+    only refers to columns of the previous ones).
     """
-    df = (
-        df.withColumn("_st", F.when(ok, st))
-        .withColumn("_bid", F.when(ok, bid))
-        .withColumn("_data", F.when(ok, data))
-    )
-    df = (
-        df.withColumn("_st_kind", F.when(ok, json_kind(F.col("_st"))))
-        .withColumn("_bid_kind", F.when(ok, json_kind(F.col("_bid"))))
-        .withColumn("_data_arr", F.try_variant_get(F.col("_data"), "$", "array<variant>"))
-    )
-    df = df.withColumn(
-        "data_kind", F.when(ok, _data_kind(F.col("_data"), F.col("_data_arr")))
-    )
-    empty_obj = (F.col("data_kind") == "object") & (F.schema_of_variant(F.col("_data")) == "OBJECT<>")
+    c = F.col
+    df = df.withColumns({"_st": F.when(ok, st), "_bid": F.when(ok, bid), "_data": F.when(ok, data)})
+    df = df.withColumns({
+        "_st_kind": F.when(ok, json_kind(c("_st"))),
+        "_bid_kind": F.when(ok, json_kind(c("_bid"))),
+        "_data_arr": F.try_variant_get(c("_data"), "$", "array<variant>"),
+    })
+    df = df.withColumn("data_kind", F.when(ok, _data_kind(c("_data"), c("_data_arr"))))
+    empty_obj = (c("data_kind") == "object") & (F.schema_of_variant(c("_data")) == "OBJECT<>")
     df = df.withColumn("_data_empty_obj", F.coalesce(empty_obj, F.lit(False)))
-    return (
-        df.withColumn("sensor_type", json_string(F.col("_st"), F.col("_st_kind")))
-        .withColumn("building_id", json_text(F.col("_bid"), F.col("_bid_kind")))
-        .withColumn("envelope_building_id", json_string(F.col("_bid"), F.col("_bid_kind")))
-        .withColumn(
-            "data_items",
-            F.when(F.col("data_kind") == "array", F.size("_data_arr"))
-            .when(F.col("data_kind") == "object", F.lit(1))
-            .cast("int"),
-        )
+    return df.withColumns({
+        "sensor_type": json_string(c("_st"), c("_st_kind")),
+        "building_id": json_text(c("_bid"), c("_bid_kind")),
+        "envelope_building_id": json_string(c("_bid"), c("_bid_kind")),
+        "data_items": F.when(c("data_kind") == "array", F.size("_data_arr"))
+        .when(c("data_kind") == "object", F.lit(1))
+        .cast("int"),
         # One reading per array element; any other present value is one reading.
-        .withColumn(
-            "_elems",
-            F.when(F.col("data_kind") == "array", F.col("_data_arr"))
-            .when(
-                F.col("data_kind").isin("object", "other") & ~F.col("_data_empty_obj"),
-                F.array(F.col("_data")),
-            )
-            .otherwise(F.array().cast("array<variant>")),
-        )
-        .withColumn("_st_truthy", F.coalesce(json_truthy(F.col("_st"), F.col("_st_kind")), F.lit(False)))
-        .withColumn("_bid_truthy", F.coalesce(json_truthy(F.col("_bid"), F.col("_bid_kind")), F.lit(False)))
-        .withColumn(
-            "_data_truthy",
-            F.coalesce(
-                F.when(F.col("data_kind") == "array", F.size("_data_arr") > 0)
-                .when(F.col("data_kind") == "object", ~F.col("_data_empty_obj"))
-                .otherwise(json_truthy(F.col("_data"), F.col("data_kind"))),
-                F.lit(False),
-            ),
-        )
-    )
+        "_elems": F.when(c("data_kind") == "array", c("_data_arr"))
+        .when(c("data_kind").isin("object", "other") & ~c("_data_empty_obj"), F.array(c("_data")))
+        .otherwise(F.array().cast("array<variant>")),
+        "_st_truthy": F.coalesce(json_truthy(c("_st"), c("_st_kind")), F.lit(False)),
+        "_bid_truthy": F.coalesce(json_truthy(c("_bid"), c("_bid_kind")), F.lit(False)),
+        "_data_truthy": F.coalesce(
+            F.when(c("data_kind") == "array", F.size("_data_arr") > 0)
+            .when(c("data_kind") == "object", ~c("_data_empty_obj"))
+            .otherwise(json_truthy(c("_data"), c("data_kind"))),
+            F.lit(False),
+        ),
+    })
 
 
 def project(df: DataFrame, keep, text_col: str) -> DataFrame:

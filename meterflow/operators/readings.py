@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.json import is_numeric_schema
+from meterflow.functions.memo import per_context
 from meterflow.functions.times import parse_iso_timestamp
 from meterflow.operators.envelopes import IDS, decode_envelopes, known_type
 from meterflow.plans.barrier import materialize_row
@@ -139,6 +140,17 @@ def _final_fields(c: Column, pos: Column) -> Column:
     )
 
 
+@per_context
+def _fitted_column() -> Column:
+    """The fitted readings of a delivery, from ``_elems`` and ``sensor_type`` (built once)."""
+    st = F.col("sensor_type")
+    shaped = F.transform(F.col("_elems"), _element_shape)
+    raw = F.transform(shaped, lambda x: _raw_fields(x, st))
+    checked = F.transform(raw, lambda r: _checked_fields(r, st))
+    final = F.transform(checked, lambda c, i: _final_fields(c, i.cast("int")))
+    return F.when(known_type(st), final)
+
+
 def fit_readings(decoded: DataFrame) -> DataFrame:
     """Fit every reading element of each delivery; add per-delivery verdict columns.
 
@@ -148,12 +160,7 @@ def fit_readings(decoded: DataFrame) -> DataFrame:
     known sensor type are fitted; others get NULL.  Each stage is one
     ``transform`` over the elements, so a field is decoded once.
     """
-    st = F.col("sensor_type")
-    shaped = F.transform(F.col("_elems"), _element_shape)
-    raw = F.transform(shaped, lambda x: _raw_fields(x, st))
-    checked = F.transform(raw, lambda r: _checked_fields(r, st))
-    final = F.transform(checked, lambda c, i: _final_fields(c, i.cast("int")))
-    df = decoded.withColumn("_recs", F.when(known_type(st), final)).drop("_elems")
+    df = decoded.withColumn("_recs", _fitted_column()).drop("_elems")
     df = materialize_row(df)
     recs = F.coalesce(F.col("_recs"), F.array())
     violators = F.filter(F.col("_recs"), lambda r: r["violating"])

@@ -10,6 +10,7 @@ counts come from the ledger, so nothing is read back or counted twice.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -33,6 +34,9 @@ from meterflow.plans.barrier import spread_rows
 from meterflow.plans.store import TableStore
 from meterflow.schemas import KNOWN_TYPES
 
+# Reading tables appended at the same time within one batch.
+MAX_CONCURRENT_APPENDS = 4
+
 REJECTS_TABLE = "rejects"
 LEDGER_TABLE = "ledger"
 LATE_TABLE = "late_readings"
@@ -53,19 +57,34 @@ def _targets(route_map: dict[str, str | None], types) -> dict[str, list[str]]:
 
 
 def _append_types(store: TableStore, judged: DataFrame, accepted, route_map, types, batch_key, failures):
-    """Append the readings of ``types``, one append per target table; record failures."""
+    """Append the readings of ``types``, one append per target table; record failures.
+
+    Types routed to one table are unioned into a single append, so no two
+    writers ever share a path; different tables are written concurrently
+    (one Spark job each, submitted from a small thread pool).  A failing
+    table rejects its own types only.
+    """
     rows = reading_rows(judged, accepted)
-    for table, group in _targets(route_map, types).items():
-        try:
-            parts = [as_table(rows, t) for t in group]
-            data = parts[0]
-            for p in parts[1:]:
-                data = data.unionByName(p)
-            store.append(data, table, batch_key)
-        except AnalysisException as exc:
-            failures.update({t: ("ANALYSIS", str(exc)) for t in group})
-        except Exception as exc:  # a failed write rejects its group, others still commit
-            failures.update({t: ("UNEXPECTED", str(exc)) for t in group})
+    targets = _targets(route_map, types)
+
+    def write(table: str, group: list[str]):
+        parts = [as_table(rows, t) for t in group]
+        data = parts[0]
+        for p in parts[1:]:
+            data = data.unionByName(p)
+        store.append(data, table, batch_key)
+
+    if not targets:
+        return
+    with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_APPENDS, len(targets))) as pool:
+        futures = {pool.submit(write, table, group): group for table, group in targets.items()}
+        for future, group in futures.items():
+            try:
+                future.result()
+            except AnalysisException as exc:
+                failures.update({t: ("ANALYSIS", str(exc)) for t in group})
+            except Exception as exc:  # a failed write rejects its group, others still commit
+                failures.update({t: ("UNEXPECTED", str(exc)) for t in group})
 
 
 def _with_write_failures(judged: DataFrame, failures: dict) -> DataFrame:
