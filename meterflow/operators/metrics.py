@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.times import seconds_between, utc_day, utc_hour
 from meterflow.operators.outcomes import as_table, long_measures
 from meterflow.operators.series import counter_increments, counter_series, with_previous, with_run_id
-from meterflow.schemas import COUNTER_COLUMNS, SENTINEL_VALUE
+from meterflow.schemas import COUNTER_COLUMNS, SENSOR_MEASURES, SENTINEL_VALUE
 
 POINT = ["building_id", "measurement_point_id"]
 
@@ -325,23 +325,27 @@ def stuck_sensors(rows: DataFrame, min_run: int = 6) -> DataFrame:
     )
 
 
+def counter_long(rows: DataFrame) -> DataFrame:
+    """One row per (reading, cumulative counter column of its type), in one pass.
+
+    Columns: sensor_type, building_id, measurement_point_id, column,
+    recorded_at, _v.
+    """
+    pairs = F.array(*[
+        F.struct(F.lit(t).alias("t"), F.lit(c).alias("column"), F.col(f"m{SENSOR_MEASURES[t].index(c)}").alias("_v"))
+        for t, cols in COUNTER_COLUMNS.items() for c in cols
+    ])
+    mine = F.filter(pairs, lambda p: p["t"] == F.col("sensor_type"))
+    return rows.where(F.col("sensor_type").isin(*COUNTER_COLUMNS)).select(
+        "sensor_type", *POINT, "recorded_at",
+        F.inline(F.transform(mine, lambda p: F.struct(p["column"].alias("column"), p["_v"].alias("_v")))),
+    )
+
+
 def counter_resets(rows: DataFrame) -> DataFrame:
     """Drops in cumulative counters (meter replacement or rollover)."""
-    parts = []
-    for sensor_type, cols in COUNTER_COLUMNS.items():
-        t = as_table(rows, sensor_type)
-        for c in cols:
-            parts.append(
-                t.select(
-                    F.lit(sensor_type).alias("sensor_type"), *POINT, F.lit(c).alias("column"),
-                    "recorded_at", F.col(c).alias("_v"),
-                )
-            )
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
     keys = ["sensor_type", *POINT, "column"]
-    series = counter_series(long, "_v", keys)
+    series = counter_series(counter_long(rows), "_v", keys)
     prev = with_previous(series, keys, "recorded_at", ["value"])
     return prev.where(F.col("value") < F.col("prev_value")).select(
         *keys, "recorded_at", F.col("prev_value").alias("before"), F.col("value").alias("after")

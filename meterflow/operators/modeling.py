@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.times import seconds_between, utc_day
 from meterflow.operators.outcomes import as_table
-from meterflow.schemas import SENTINEL_VALUE
+from meterflow.schemas import SENSOR_MEASURES, SENTINEL_VALUE
 
 POINT = ["building_id", "measurement_point_id"]
 _HOUR = 3600
@@ -73,27 +73,52 @@ def forecast_building_load(
     return out.select("building_id", "hour", forecast.alias("forecast_kwh"))
 
 
-def detect_power_anomalies(rows: DataFrame, z_threshold: float = 4.0, min_samples: int = 8) -> DataFrame:
-    """Power readings far from the meter's normal for that weekday and hour.
+def detect_power_anomalies(rows: DataFrame, z_threshold: float = 3.5, min_samples: int = 8) -> DataFrame:
+    """Power readings far from the meter's learned normal for that weekday and hour.
 
-    Normal behaviour is the mean and standard deviation of total watts per
-    (meter, weekday, hour of day), learned with one aggregation; a reading is
-    flagged when it lies more than ``z_threshold`` deviations away and its
-    slot has at least ``min_samples`` readings.  Output: the flagged readings.
+    The normal is the mean and standard deviation of total watts in the
+    meter's (weekday, hour of day) slot; a slot with fewer than
+    ``min_samples`` readings falls back to the meter's hour of day over all
+    weekdays, then to the whole meter.  All three levels come from one
+    ``rollup`` aggregation (partial aggregation before the shuffle, so a meter
+    with a large share of the data costs one partial row per task), combined
+    into one row per slot and joined back to the readings once.  A reading is
+    flagged when it lies more than ``z_threshold`` deviations from its normal.
+    Output: the flagged readings and the normal used (``basis``).
     """
     g = as_table(rows, "gems").where(F.col("recorded_at").isNotNull() & _valid(F.col("total_w")))
-    g = g.withColumn("dow", _dow(F.col("recorded_at"))).withColumn("hod", _hod(F.col("recorded_at")))
-    keys = [*POINT, "dow", "hod"]
-    normal = g.groupBy(*keys).agg(
-        F.avg("total_w").alias("expected_w"), F.stddev_samp("total_w").alias("std_w"),
-        F.count(F.lit(1)).alias("samples"),
+    g = g.withColumn("hod", _hod(F.col("recorded_at"))).withColumn("dow", _dow(F.col("recorded_at")))
+    w = F.col("total_w")
+    stats = g.rollup(*POINT, "hod", "dow").agg(
+        F.avg(w).alias("m"), F.stddev_samp(w).alias("s"), F.count(F.lit(1)).alias("n"),
+        F.grouping_id().alias("gid"),
     )
-    scored = g.join(normal, keys).withColumn(
+    # grouping_id bits follow the rollup columns (building, point, hod, dow).
+    week = stats.where(F.col("gid") == 0).select(*POINT, "hod", "dow", F.col("m").alias("m1"),
+                                                 F.col("s").alias("s1"), F.col("n").alias("n1"))
+    hour = stats.where(F.col("gid") == 1).select(*POINT, "hod", F.col("m").alias("m2"),
+                                                 F.col("s").alias("s2"), F.col("n").alias("n2"))
+    meter = stats.where(F.col("gid") == 3).select(*POINT, F.col("m").alias("m3"),
+                                                  F.col("s").alias("s3"), F.col("n").alias("n3"))
+    normal = week.join(hour, [*POINT, "hod"]).join(meter, POINT)
+    level = (
+        F.when(F.col("n1") >= min_samples, F.lit(1))
+        .when(F.col("n2") >= min_samples, F.lit(2))
+        .when(F.col("n3") >= min_samples, F.lit(3))
+    )
+    normal = normal.select(
+        *POINT, "hod", "dow",
+        F.when(level == 1, F.col("m1")).when(level == 2, F.col("m2")).otherwise(F.col("m3")).alias("expected_w"),
+        F.when(level == 1, F.col("s1")).when(level == 2, F.col("s2")).otherwise(F.col("s3")).alias("std_w"),
+        F.when(level == 1, F.lit("weekday_hour")).when(level == 2, F.lit("hour"))
+        .when(level == 3, F.lit("meter")).alias("basis"),
+    ).where(F.col("basis").isNotNull())
+    scored = g.join(normal, [*POINT, "hod", "dow"]).withColumn(
         "z_score", (F.col("total_w") - F.col("expected_w")) / F.col("std_w")
     )
-    return scored.where(
-        (F.col("samples") >= min_samples) & (F.col("std_w") > 0) & (F.abs("z_score") > z_threshold)
-    ).select(*POINT, "recorded_at", "total_w", "expected_w", "z_score")
+    return scored.where((F.col("std_w") > 0) & (F.abs("z_score") > z_threshold)).select(
+        *POINT, "recorded_at", "total_w", "expected_w", "z_score", "basis"
+    )
 
 
 # Measure used to judge each sensor type's health.
@@ -109,12 +134,13 @@ def classify_sensor_faults(rows: DataFrame, min_readings: int = 6) -> DataFrame:
     than half the mean level (drifting), or a standard deviation above the mean
     level (noisy).  The first label that applies wins.
     """
-    parts = None
+    primary = None
     for t, col in _PRIMARY.items():
-        p = as_table(rows, t, "sent_at").select(
-            F.lit(t).alias("sensor_type"), *POINT, "recorded_at", "sent_at", F.col(col).alias("v")
+        slot = F.col(f"m{SENSOR_MEASURES[t].index(col)}")
+        primary = F.when(F.col("sensor_type") == t, slot) if primary is None else primary.when(
+            F.col("sensor_type") == t, slot
         )
-        parts = p if parts is None else parts.unionByName(p)
+    parts = rows.select("sensor_type", *POINT, "recorded_at", "sent_at", primary.alias("v"))
     ts = F.col("recorded_at")
     bad_clock = ts.isNull() | (ts < F.timestamp_seconds(F.lit(1577836800))) | (
         seconds_between(ts, F.col("sent_at")) > 86400

@@ -85,3 +85,33 @@ def test_kmeans_fixed_point(hourly_mid):
         for x in ms:
             d = {k: sum((a - b) ** 2 for a, b in zip(x, centre)) for k, centre in centres.items()}
             assert d[c] <= min(d.values()) + 1e-9
+
+
+def test_power_anomalies_match_rule(rows_mid):
+    import statistics
+
+    g = as_table(rows_mid, "gems").select("building_id", "measurement_point_id", "recorded_at", "total_w").collect()
+    pts = [r for r in g if r["recorded_at"] is not None and r["total_w"] is not None
+           and not math.isnan(r["total_w"]) and r["total_w"] != -9999]
+    groups = {1: {}, 2: {}, 3: {}}
+    for r in pts:
+        ts = int(r["recorded_at"].timestamp())
+        hod, dow = (ts // 3600) % 24, (ts // 86400 + 3) % 7
+        m = (r["building_id"], r["measurement_point_id"])
+        for lvl, key in ((1, (m, hod, dow)), (2, (m, hod)), (3, m)):
+            groups[lvl].setdefault(key, []).append(r["total_w"])
+    want = set()
+    for r in pts:
+        ts = int(r["recorded_at"].timestamp())
+        hod, dow = (ts // 3600) % 24, (ts // 86400 + 3) % 7
+        m = (r["building_id"], r["measurement_point_id"])
+        for lvl, key in ((1, (m, hod, dow)), (2, (m, hod)), (3, m)):
+            vals = groups[lvl][key]
+            if len(vals) >= 8:
+                sd = statistics.stdev(vals)
+                if sd > 0 and abs(r["total_w"] - statistics.fmean(vals)) / sd > 3.5:
+                    want.add((m, ts))
+                break
+    got = {((r["building_id"], r["measurement_point_id"]), int(r["recorded_at"].timestamp()))
+           for r in modeling.detect_power_anomalies(rows_mid).collect()}
+    assert got == want
