@@ -1,11 +1,14 @@
 """Neighbour and run computations over per-point time series, skew-safe.
 
 A window partitioned by measurement point alone would put a point's whole
-history in one task.  Here the window is partitioned by (point, UTC day), so a
-task holds at most one point-day, bounded by the device's reporting rate.
-Values that cross a day boundary come from a summary table with one row per
-point-day (its last reading, its count of run starts), on which a window per
-point covers only the number of days in the history.
+history in one task, and a single point may hold a large share of all rows.
+Here rows are first range-partitioned on (series key, time): a long series is
+cut into consecutive pieces spread over many partitions, each bounded by the
+partition size.  The window runs per (series, piece); values that cross a
+piece boundary come from a summary with one row per (series, piece), on
+which a window per series covers only as many rows as the series has pieces.
+The range partitioning has an explicit partition count, which adaptive
+execution keeps.
 """
 
 from __future__ import annotations
@@ -13,58 +16,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.times import utc_day
+
+def _pieces(df: DataFrame, keys: list[str], ts: str, partitions: int | None) -> DataFrame:
+    spark = df.sparkSession
+    n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(ts)).withColumn(
+        "_piece", F.spark_partition_id()
+    )
 
 
-def with_previous(df: DataFrame, keys: list[str], ts: str, cols: list[str]) -> DataFrame:
+def with_previous(
+    df: DataFrame, keys: list[str], ts: str, cols: list[str], partitions: int | None = None
+) -> DataFrame:
     """Add ``prev_<ts>`` and ``prev_<col>``: the previous row of the same series by ``ts``.
 
     ``df`` must hold at most one row per (keys, ts).  The first row of a series
     gets NULLs.
     """
-    day = utc_day(F.col(ts))
-    df = df.withColumn("_day", day)
-    w = Window.partitionBy(*keys, "_day").orderBy(ts)
+    df = _pieces(df, keys, ts, partitions)
+    w = Window.partitionBy(*keys, "_piece").orderBy(ts)
     out = df.withColumn(f"prev_{ts}", F.lag(ts).over(w))
     for c in cols:
         out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-    last = df.groupBy(*keys, "_day").agg(
+    last = df.groupBy(*keys, "_piece").agg(
         F.max_by(F.struct(F.col(ts).alias("t"), *[F.col(c).alias(c) for c in cols]), F.col(ts)).alias("_last")
     )
     carry = last.withColumn(
-        "_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_day"))
+        "_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_piece"))
     ).drop("_last")
-    out = out.join(carry, [*keys, "_day"], "left")
-    # The first row of a day takes its previous row from the day summary.
-    out = out.withColumn("_first_of_day", F.col(f"prev_{ts}").isNull())
+    out = out.join(carry, [*keys, "_piece"], "left")
+    # The first row of a piece takes its previous row from the piece summary.
+    out = out.withColumn("_first_in_piece", F.col(f"prev_{ts}").isNull())
     for c in cols:
         out = out.withColumn(
-            f"prev_{c}", F.when(F.col("_first_of_day"), F.col(f"_carry.{c}")).otherwise(F.col(f"prev_{c}"))
+            f"prev_{c}", F.when(F.col("_first_in_piece"), F.col(f"_carry.{c}")).otherwise(F.col(f"prev_{c}"))
         )
     out = out.withColumn(
-        f"prev_{ts}", F.when(F.col("_first_of_day"), F.col("_carry.t")).otherwise(F.col(f"prev_{ts}"))
+        f"prev_{ts}", F.when(F.col("_first_in_piece"), F.col("_carry.t")).otherwise(F.col(f"prev_{ts}"))
     )
-    return out.drop("_carry", "_day", "_first_of_day")
+    return out.drop("_carry", "_piece", "_first_in_piece")
 
 
-def with_run_id(df: DataFrame, keys: list[str], ts: str, starts: str) -> DataFrame:
+def with_run_id(
+    df: DataFrame, keys: list[str], ts: str, starts: str, partitions: int | None = None
+) -> DataFrame:
     """Add ``run_id``: the running count of rows flagged ``starts`` in the series up to ``ts``.
 
     Rows with the same ``run_id`` form one run.  The running count is taken per
-    point-day and offset by the starts of earlier days (a window over the
-    point-day summary).
+    piece and offset by the starts of earlier pieces (a window over the piece
+    summary).
     """
-    df = df.withColumn("_day", utc_day(F.col(ts)))
-    w = Window.partitionBy(*keys, "_day").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    df = _pieces(df, keys, ts, partitions)
+    w = Window.partitionBy(*keys, "_piece").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
     flag = F.col(starts).cast("long")
-    out = df.withColumn("_in_day", F.sum(flag).over(w))
-    per_day = df.groupBy(*keys, "_day").agg(F.sum(flag).alias("_n"))
-    wd = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.withColumn("_offset", F.coalesce(F.sum("_n").over(wd), F.lit(0))).drop("_n")
+    out = df.withColumn("_in_piece", F.sum(flag).over(w))
+    per_piece = df.groupBy(*keys, "_piece").agg(F.sum(flag).alias("_n"))
+    wp = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_piece.withColumn("_offset", F.coalesce(F.sum("_n").over(wp), F.lit(0))).drop("_n")
     return (
-        out.join(offsets, [*keys, "_day"], "left")
-        .withColumn("run_id", F.col("_offset") + F.col("_in_day"))
-        .drop("_day", "_in_day", "_offset")
+        out.join(offsets, [*keys, "_piece"], "left")
+        .withColumn("run_id", F.col("_offset") + F.col("_in_piece"))
+        .drop("_piece", "_in_piece", "_offset")
     )
 
 
