@@ -36,7 +36,11 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     spark = df.sparkSession
     target = int(min_partitions or spark.sparkContext.defaultParallelism)
     try:
+        if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+            # Already shuffled: it has the session's shuffle parallelism, and
+            # asking an adaptive plan for its partitions would run its stages.
+            return df
         current = df.rdd.getNumPartitions()
-    except Exception:  # no RDD view (e.g. a remote session): keep the plan as is
+    except Exception:  # no JVM plan or RDD view (e.g. a remote session): keep the plan as is
         return df
     return df if current >= target else df.repartition(target)
