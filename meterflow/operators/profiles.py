@@ -178,3 +178,21 @@ def audit_records(decoded: DataFrame) -> DataFrame:
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
     return decode_envelopes(messages)
+
+
+# Reference SQL (DuckDB dialect, sensor_routes registered as a view) stating
+# what route_config_check returns; the tests compare both.
+ROUTE_CONFIG_CHECK_SQL = """
+WITH known(sensor_type) AS (VALUES ('gems'), ('iaq'), ('heat'), ('gas'), ('test')),
+types AS (SELECT sensor_type FROM known UNION SELECT sensor_type FROM sensor_routes),
+named AS (SELECT sensor_type, table_name FROM sensor_routes WHERE table_name IS NOT NULL AND table_name <> '')
+SELECT t.sensor_type,
+       r.table_name,
+       CASE WHEN t.sensor_type NOT IN ('gems', 'iaq', 'heat', 'gas', 'test') THEN 'unknown_type'
+            WHEN r.table_name IS NULL OR r.table_name = '' THEN 'unset'
+            ELSE 'ok' END AS status,
+       coalesce((SELECT list(b.sensor_type ORDER BY b.sensor_type)
+                 FROM named a JOIN named b ON a.table_name = b.table_name AND a.sensor_type <> b.sensor_type
+                 WHERE a.sensor_type = t.sensor_type), []) AS shared_with
+FROM types t LEFT JOIN sensor_routes r USING (sensor_type)
+"""

@@ -196,3 +196,31 @@ LEFT JOIN known k USING (receipt_handle)
 WHERE a.outcome <> 'deleted'
 GROUP BY a.outcome, a.worker
 """
+
+ACKED_THEN_REDELIVERED_SQL = """
+WITH d AS (
+  SELECT receipt_handle, min(message_id) AS message_id, min(received_at) AS received_at
+  FROM queue_messages GROUP BY receipt_handle
+), deleted AS (
+  SELECT d.message_id, min(a.acked_at) AS deleted_at
+  FROM d JOIN ack_log a USING (receipt_handle)
+  WHERE a.outcome = 'deleted'
+  GROUP BY d.message_id
+)
+SELECT deleted.message_id, deleted.deleted_at,
+       min(d.received_at) AS redelivered_at,
+       count(*) AS later_deliveries
+FROM deleted JOIN d USING (message_id)
+WHERE d.received_at > deleted.deleted_at
+GROUP BY deleted.message_id, deleted.deleted_at
+"""
+
+RESENT_BODIES_SQL = """
+SELECT min(message_id) AS first_message_id,
+       list(DISTINCT message_id ORDER BY message_id) AS message_ids,
+       min(sent_at) AS first_sent_at,
+       max(sent_at) AS last_sent_at
+FROM queue_messages
+GROUP BY body
+HAVING count(DISTINCT message_id) > 1
+"""
