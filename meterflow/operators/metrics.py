@@ -403,3 +403,157 @@ def approx_iaq_percentiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     return i.groupBy("building_id").agg(p.alias("_p")).select(
         "building_id", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"), F.col("_p")[2].alias("p99")
     )
+
+
+# Reference SQL (DuckDB dialect, session time zone UTC) over the typed reading
+# tables registered as views: one view per sensor type (gems, iaq, heat, gas,
+# test: the table columns plus sensor_type) and ``readings`` (all accepted
+# readings with their delivery columns).  Each states what the query of the
+# same name returns; the tests compare both.
+VALID = "({c} IS NOT NULL AND NOT isnan({c}) AND {c} <> -9999)"
+
+GEMS_PHASE_BALANCE_SQL = f"""
+SELECT building_id, measurement_point_id, CAST(recorded_at AS DATE) AS day,
+       count(*) AS readings,
+       avg((greatest(r_a, s_a, t_a) - least(r_a, s_a, t_a)) / ((r_a + s_a + t_a) / 3)) AS avg_imbalance,
+       max((greatest(r_a, s_a, t_a) - least(r_a, s_a, t_a)) / ((r_a + s_a + t_a) / 3)) AS max_imbalance
+FROM gems
+WHERE wire IN (3, 4) AND recorded_at IS NOT NULL
+  AND {VALID.format(c="r_a")} AND {VALID.format(c="s_a")} AND {VALID.format(c="t_a")}
+  AND (r_a + s_a + t_a) / 3 > 0
+GROUP BY ALL
+"""
+
+GEMS_POWER_CONSISTENCY_SQL = f"""
+WITH c AS (
+  SELECT building_id, measurement_point_id, total_w,
+         CASE WHEN wire = 2 THEN r_w ELSE r_w + s_w + t_w END AS phase_sum,
+         {VALID.format(c="total_w")} AND CASE WHEN wire = 2 THEN {VALID.format(c="r_w")}
+             ELSE {VALID.format(c="r_w")} AND {VALID.format(c="s_w")} AND {VALID.format(c="t_w")} END AS checked
+  FROM gems
+)
+SELECT building_id, measurement_point_id, count(*) AS checked,
+       count(*) FILTER (WHERE abs(total_w - phase_sum) > greatest(1, abs(total_w) * 0.01)) AS inconsistent
+FROM c WHERE checked
+GROUP BY ALL
+"""
+
+HEAT_DELTA_T_SQL = f"""
+SELECT building_id, measurement_point_id, CAST(recorded_at AS DATE) AS day,
+       count(*) AS readings,
+       avg(supply_temperature - return_temperature) AS avg_delta,
+       count(*) FILTER (WHERE return_temperature > supply_temperature) AS inverted
+FROM heat
+WHERE recorded_at IS NOT NULL AND {VALID.format(c="supply_temperature")} AND {VALID.format(c="return_temperature")}
+GROUP BY ALL
+"""
+
+IAQ_HOURLY_STATS_SQL = f"""
+SELECT building_id, measurement_point_id, date_trunc('hour', recorded_at) AS hour,
+       count(*) AS readings, min(value) AS min_value, max(value) AS max_value, avg(value) AS avg_value
+FROM iaq
+WHERE recorded_at IS NOT NULL AND {VALID.format(c="value")}
+GROUP BY ALL
+"""
+
+IAQ_EXCEEDANCES_SQL = f"""
+SELECT building_id, CAST(recorded_at AS DATE) AS day, count(*) AS readings,
+       count(DISTINCT measurement_point_id) AS points, min(recorded_at) AS first_above, max(value) AS peak
+FROM iaq
+WHERE recorded_at IS NOT NULL AND {VALID.format(c="value")} AND value > 1000
+GROUP BY ALL
+"""
+
+LATE_READINGS_SQL = """
+WITH r AS (
+  SELECT sensor_type, recorded_at, (epoch_us(sent_at) - epoch_us(recorded_at)) / 1e6 AS lateness FROM readings
+)
+SELECT sensor_type,
+       CASE WHEN recorded_at IS NULL THEN 'unknown' WHEN lateness < 0 THEN 'ahead'
+            WHEN lateness < 60 THEN 'under_1m' WHEN lateness < 3600 THEN '1m_to_1h'
+            WHEN lateness < 86400 THEN '1h_to_1d' ELSE 'over_1d' END AS band,
+       count(*) AS readings, max(lateness) AS max_lateness_seconds
+FROM r GROUP BY ALL
+"""
+
+CLOCK_SKEW_READINGS_SQL = """
+WITH r AS (
+  SELECT sender_id, sent_at, measurement_point_id,
+         CASE WHEN recorded_at < TIMESTAMPTZ '2020-01-01 00:00:00+00' THEN 'before_2020'
+              WHEN (epoch_us(recorded_at) - epoch_us(sent_at)) / 1e6 > 300 THEN 'ahead' END AS kind
+  FROM readings WHERE recorded_at IS NOT NULL
+)
+SELECT sender_id, kind, count(*) AS readings, min(sent_at) AS first_sent_at,
+       min(measurement_point_id) AS example_point
+FROM r WHERE kind IS NOT NULL GROUP BY ALL
+"""
+
+UNPARSEABLE_TIMES_SQL = """
+SELECT sensor_type, recorded_at_text, count(*) AS readings, count(DISTINCT sender_id) AS senders
+FROM readings WHERE recorded_at IS NULL AND recorded_at_text IS NOT NULL
+GROUP BY ALL
+"""
+
+POINT_ACTIVITY_DAILY_SQL = """
+SELECT sensor_type, building_id, measurement_point_id, CAST(recorded_at AS DATE) AS day,
+       count(*) AS readings, count(DISTINCT recorded_at) AS distinct_times,
+       min(recorded_at) AS first_at, max(recorded_at) AS last_at
+FROM readings WHERE recorded_at IS NOT NULL
+GROUP BY ALL
+"""
+
+BUILDING_DAILY_SUMMARY_SQL = """
+SELECT building_id, CAST(recorded_at AS DATE) AS day,
+       count(*) FILTER (WHERE sensor_type = 'gems') AS gems,
+       count(*) FILTER (WHERE sensor_type = 'iaq') AS iaq,
+       count(*) FILTER (WHERE sensor_type = 'heat') AS heat,
+       count(*) FILTER (WHERE sensor_type = 'gas') AS gas,
+       count(*) FILTER (WHERE sensor_type = 'test') AS test,
+       count(DISTINCT (sensor_type, measurement_point_id)) AS points
+FROM readings WHERE recorded_at IS NOT NULL
+GROUP BY ALL
+"""
+
+READING_GAPS_SQL = """
+WITH t AS (
+  SELECT DISTINCT sensor_type, building_id, measurement_point_id, recorded_at FROM readings
+  WHERE recorded_at IS NOT NULL
+), p AS (
+  SELECT *, lag(recorded_at) OVER (PARTITION BY sensor_type, building_id, measurement_point_id
+                                   ORDER BY recorded_at) AS prev FROM t
+)
+SELECT sensor_type, building_id, measurement_point_id, prev AS gap_start, recorded_at AS gap_end,
+       CAST(floor((epoch_us(recorded_at) - epoch_us(prev)) / 1e6) AS BIGINT) AS gap_seconds
+FROM p WHERE (epoch_us(recorded_at) - epoch_us(prev)) / 1e6 > 21600
+"""
+
+GEMS_HOURLY_ENERGY_SQL = f"""
+WITH s AS (
+  SELECT building_id, measurement_point_id, recorded_at, max(kwh_sum) AS v FROM gems
+  WHERE recorded_at IS NOT NULL AND {VALID.format(c="kwh_sum")} GROUP BY ALL
+), p AS (
+  SELECT *, lag(v) OVER (PARTITION BY building_id, measurement_point_id ORDER BY recorded_at) AS pv FROM s
+)
+SELECT building_id, measurement_point_id, date_trunc('hour', recorded_at) AS hour,
+       sum(greatest(v - pv, 0)) AS energy_kwh, count(*) AS intervals
+FROM p WHERE pv IS NOT NULL GROUP BY ALL
+"""
+
+HEAT_DAILY_ENERGY_SQL = f"""
+WITH s AS (
+  SELECT building_id, measurement_point_id, recorded_at, max(cumulative_heat) AS v FROM heat
+  WHERE recorded_at IS NOT NULL AND {VALID.format(c="cumulative_heat")} GROUP BY ALL
+), p AS (
+  SELECT *, lag(v) OVER (PARTITION BY building_id, measurement_point_id ORDER BY recorded_at) AS pv FROM s
+)
+SELECT building_id, CAST(recorded_at AS DATE) AS day, sum(greatest(v - pv, 0)) AS heat,
+       count(DISTINCT measurement_point_id) AS points
+FROM p WHERE pv IS NOT NULL GROUP BY ALL
+"""
+
+DUPLICATE_READINGS_SQL = """
+SELECT sensor_type, building_id, measurement_point_id, recorded_at, count(*) AS copies,
+       count(DISTINCT [m0, m1, m2, m3, m4, m5, m6, m7, m8, m9, m10, m11, m12, m13, m14, m15, m16, m17]) AS versions
+FROM readings WHERE recorded_at IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+"""

@@ -2,13 +2,13 @@
 
 A window partitioned by measurement point alone would put a point's whole
 history in one task, and a single point may hold a large share of all rows.
-Here rows are first range-partitioned on (series key, time): a long series is
-cut into consecutive pieces spread over many partitions, each bounded by the
-partition size.  The window runs per (series, piece); values that cross a
-piece boundary come from a summary with one row per (series, piece), on
-which a window per series covers only as many rows as the series has pieces.
-The range partitioning has an explicit partition count, which adaptive
-execution keeps.
+Here a series is cut into consecutive pieces of fixed length in time (one
+hour by default), so a window task holds one point-hour, which the device's
+reporting rate bounds however much data there is.  Values that cross a piece
+boundary come from a summary with one row per (series, piece), on which a
+window per series covers only the pieces that hold data.  Pieces are a
+function of the data alone, so every branch of the plan, and every retried
+task, assigns a row to the same piece.
 """
 
 from __future__ import annotations
@@ -17,23 +17,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pieces(df: DataFrame, keys: list[str], ts: str, partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(ts)).withColumn(
-        "_piece", F.spark_partition_id()
-    )
+PIECE_SECONDS = 3600
+
+
+def _pieces(df: DataFrame, ts: str, piece_seconds: int) -> DataFrame:
+    return df.withColumn("_piece", F.floor(F.unix_micros(F.col(ts)) / F.lit(piece_seconds * 1_000_000)))
 
 
 def with_previous(
-    df: DataFrame, keys: list[str], ts: str, cols: list[str], partitions: int | None = None
+    df: DataFrame, keys: list[str], ts: str, cols: list[str], piece_seconds: int = PIECE_SECONDS
 ) -> DataFrame:
     """Add ``prev_<ts>`` and ``prev_<col>``: the previous row of the same series by ``ts``.
 
     ``df`` must hold at most one row per (keys, ts).  The first row of a series
     gets NULLs.
     """
-    df = _pieces(df, keys, ts, partitions)
+    df = _pieces(df, ts, piece_seconds)
     w = Window.partitionBy(*keys, "_piece").orderBy(ts)
     out = df.withColumn(f"prev_{ts}", F.lag(ts).over(w))
     for c in cols:
@@ -58,7 +57,7 @@ def with_previous(
 
 
 def with_run_id(
-    df: DataFrame, keys: list[str], ts: str, starts: str, partitions: int | None = None
+    df: DataFrame, keys: list[str], ts: str, starts: str, piece_seconds: int = PIECE_SECONDS
 ) -> DataFrame:
     """Add ``run_id``: the running count of rows flagged ``starts`` in the series up to ``ts``.
 
@@ -66,7 +65,7 @@ def with_run_id(
     piece and offset by the starts of earlier pieces (a window over the piece
     summary).
     """
-    df = _pieces(df, keys, ts, partitions)
+    df = _pieces(df, ts, piece_seconds)
     w = Window.partitionBy(*keys, "_piece").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
     flag = F.col(starts).cast("long")
     out = df.withColumn("_in_piece", F.sum(flag).over(w))

@@ -71,14 +71,14 @@ def test_stuck_runs(spark, request, which):
 
 
 def test_one_long_series_split_over_many_pieces(spark):
-    """A single hot series spread over many range partitions keeps exact neighbours and runs."""
+    """A single hot series cut into many pieces keeps exact neighbours and runs."""
     from meterflow.operators.series import with_previous, with_run_id
 
     n = 3000
     # Made-up series: one point with n readings, values repeating in runs of 7.
     data = [("hot", i * 60, float(i // 7)) for i in range(n)] + [("cold", i * 60, 1.0) for i in range(5)]
     df = spark.createDataFrame(data, "k string, s long, v double").withColumn("t", F.timestamp_seconds("s"))
-    prev = with_previous(df, ["k"], "t", ["v"], partitions=16).collect()
+    prev = with_previous(df, ["k"], "t", ["v"], piece_seconds=600).collect()
     by = {(r["k"], r["s"]): r for r in prev}
     for k, count in (("hot", n), ("cold", 5)):
         assert by[(k, 0)]["prev_t"] is None
@@ -86,7 +86,7 @@ def test_one_long_series_split_over_many_pieces(spark):
             r = by[(k, i * 60)]
             assert int(r["prev_t"].timestamp()) == (i - 1) * 60
     starts = df.withColumn("_start", (F.col("s") / 60 % 7) == 0)
-    runs = with_run_id(starts, ["k"], "t", "_start", partitions=16)
+    runs = with_run_id(starts, ["k"], "t", "_start", piece_seconds=600)
     sizes = runs.where(F.col("k") == "hot").groupBy("run_id").count().collect()
     assert len(sizes) == math.ceil(n / 7)
     assert sorted(r["count"] for r in sizes)[1:] == [7] * (len(sizes) - 1)
