@@ -557,3 +557,58 @@ SELECT sensor_type, building_id, measurement_point_id, recorded_at, count(*) AS
 FROM readings WHERE recorded_at IS NOT NULL
 GROUP BY ALL HAVING count(*) > 1
 """
+
+GAS_DAILY_CONSUMPTION_SQL = f"""
+WITH s AS (
+  SELECT building_id, measurement_point_id, recorded_at, max(cumulative_flow) AS v FROM gas
+  WHERE recorded_at IS NOT NULL AND {VALID.format(c="cumulative_flow")} GROUP BY ALL
+), p AS (
+  SELECT *, lag(v) OVER (PARTITION BY building_id, measurement_point_id ORDER BY recorded_at) AS pv FROM s
+)
+SELECT building_id, CAST(recorded_at AS DATE) AS day, sum(greatest(v - pv, 0)) AS volume,
+       count(DISTINCT measurement_point_id) AS points
+FROM p WHERE pv IS NOT NULL GROUP BY ALL
+"""
+
+TIME_FORMAT_PROFILE_SQL = r"""
+SELECT sender_id,
+       CASE WHEN recorded_at IS NULL THEN 'unreadable'
+            WHEN regexp_full_match(recorded_at_text, '\d{4}-\d{1,2}-\d{1,2}(Z|[+-]\d{2}:\d{2})?') THEN 'date_only'
+            WHEN regexp_matches(recorded_at_text, '[+-]\d{2}:\d{2}$') THEN 'offset'
+            WHEN ends_with(recorded_at_text, 'Z') THEN 'zulu'
+            WHEN regexp_matches(recorded_at_text, '^\d{4}-\d{1,2}-\d{1,2} ') THEN 'space'
+            ELSE 'plain' END AS format,
+       CAST(length(regexp_extract(recorded_at_text, ':\d{1,2}\.(\d+)', 1)) AS INTEGER) AS fraction,
+       count(*) AS readings
+FROM readings WHERE recorded_at_text IS NOT NULL
+GROUP BY ALL
+"""
+
+HOURLY_COUNTER_INTERPOLATION_SQL = f"""
+WITH s AS (
+  SELECT building_id, measurement_point_id, recorded_at AS t, max(kwh_sum) AS v FROM gems
+  WHERE recorded_at IS NOT NULL AND {VALID.format(c="kwh_sum")} GROUP BY ALL
+), p AS (
+  SELECT *, lag(t) OVER w AS pt, lag(v) OVER w AS pv
+  FROM s WINDOW w AS (PARTITION BY building_id, measurement_point_id ORDER BY t)
+), pairs AS (
+  SELECT * FROM p WHERE pt IS NOT NULL AND epoch_us(t) - epoch_us(pt) <= CAST(86400000000 AS BIGINT)
+), h AS (
+  SELECT building_id, measurement_point_id, pt, t, pv, v,
+         unnest(generate_series(
+           CASE WHEN date_trunc('hour', pt) < pt THEN date_trunc('hour', pt) + INTERVAL 1 HOUR ELSE pt END,
+           date_trunc('hour', t), INTERVAL 1 HOUR)) AS hour
+  FROM pairs
+)
+SELECT building_id, measurement_point_id, hour,
+       max(pv + (v - pv) * ((epoch_us(hour) - epoch_us(pt)) / (epoch_us(t) - epoch_us(pt)))) AS kwh_sum
+FROM h GROUP BY ALL
+"""
+
+MERGE_GEMS_READINGS_SQL = """
+SELECT * EXCLUDE (sent_at, receipt_handle, pos, rk) FROM (
+  SELECT g.*, row_number() OVER (PARTITION BY building_id, measurement_point_id, recorded_at
+                                 ORDER BY sent_at DESC, receipt_handle DESC, pos DESC) AS rk
+  FROM gems_keyed g WHERE recorded_at IS NOT NULL
+) WHERE rk = 1
+"""

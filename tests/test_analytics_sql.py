@@ -26,6 +26,12 @@ CASES = [
     ("gems_hourly_energy", metrics.gems_hourly_energy, metrics.GEMS_HOURLY_ENERGY_SQL),
     ("heat_daily_energy", metrics.heat_daily_energy, metrics.HEAT_DAILY_ENERGY_SQL),
     ("duplicate_readings", metrics.duplicate_readings, metrics.DUPLICATE_READINGS_SQL),
+    ("gas_daily_consumption", metrics.gas_daily_consumption, metrics.GAS_DAILY_CONSUMPTION_SQL),
+    ("time_format_profile", metrics.time_format_profile, metrics.TIME_FORMAT_PROFILE_SQL),
+    ("hourly_counter_interpolation", metrics.hourly_counter_interpolation,
+     metrics.HOURLY_COUNTER_INTERPOLATION_SQL),
+    ("merge_gems_readings", lambda r: metrics.merge_gems_readings(r).drop("sent_at", "receipt_handle", "pos"),
+     metrics.MERGE_GEMS_READINGS_SQL),
 ]
 
 
@@ -36,9 +42,10 @@ def typed(spark, data_root, tmp_path_factory, request):
     rows.drop("pos").write.parquet(str(out / "readings"))
     for t in KNOWN_TYPES:
         as_table(rows, t, "sensor_type").write.parquet(str(out / t))
+    as_table(rows, "gems", "sent_at", "receipt_handle", "pos").write.parquet(str(out / "gems_keyed"))
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("readings", *KNOWN_TYPES):
+    for name in ("readings", "gems_keyed", *KNOWN_TYPES):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{out / name}/*.parquet')")
     yield rows, con
     rows.unpersist()
