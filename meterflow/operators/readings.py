@@ -41,46 +41,46 @@ def _per_type(st: Column, values: dict[str, Column]) -> Column | None:
     return expr
 
 
+# Every field name any sensor type uses; an object reading is cast once to a
+# struct of these (as VARIANTs), matching names exactly and leaving absent
+# keys NULL, so each field is then a plain struct access.
+_ALL_FIELDS = list(dict.fromkeys(f for t in KNOWN_TYPES for f in field_names(t)))
+_OBJECT_AS_STRUCT = "struct<" + ", ".join(f"`{f}`: variant" for f in _ALL_FIELDS) + ">"
+
+
 def _element_shape(e: Column) -> Column:
-    """Stage 0: the element and its kind (object, array, null, scalar), computed once."""
-    schema = F.schema_of_variant(e)
-    kind = (
-        F.when(e.isNull() | (schema == "VOID"), F.lit("null"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("scalar"))
-    )
-    return F.struct(e.alias("e"), kind.alias("kind"))
+    """Stage 0: the element as an object (struct of named fields) or as an array, computed once."""
+    obj = F.try_variant_get(e, "$", _OBJECT_AS_STRUCT)
+    arr = F.try_variant_get(e, "$", "array<variant>")
+    return F.struct(obj.alias("obj"), arr.alias("arr"), e.isNull().alias("missing"), F.is_variant_null(e).alias("jnull"))
 
 
 def _raw_fields(x: Column, st: Column) -> Column:
-    """Stage 1: array length and each schema field as a VARIANT (by name or position)."""
-    e, kind = x["e"], x["kind"]
-    is_obj = kind == "object"
-    is_arr = kind == "array"
-
-    def get(path: str) -> Column:
-        return F.variant_get(e, path, "variant")
+    """Stage 1: the element's kind, array length and each schema field as a VARIANT."""
+    obj, arr = x["obj"], x["arr"]
+    is_obj = obj.isNotNull()
+    is_arr = arr.isNotNull()
+    kind = (
+        F.when(is_obj, F.lit("object"))
+        .when(is_arr, F.lit("array"))
+        .when(x["missing"] | x["jnull"], F.lit("null"))
+        .otherwise(F.lit("scalar"))
+    )
 
     def field(name: str, by_pos: Column) -> Column:
-        return F.when(is_obj, get(f"$.{name}")).when(is_arr, by_pos)
+        return F.when(is_obj, obj[name]).when(is_arr, by_pos)
 
     parts = [
         kind.alias("kind"),
-        F.when(is_arr, F.size(F.try_variant_get(e, "$", "array<variant>"))).alias("length"),
-        field("building_id", get("$[0]")).alias("b"),
-        field("measurement_point_id", get("$[1]")).alias("p"),
-        field(
-            "recorded_at",
-            _per_type(st, {t: get(f"$[{record_width(t) - 1}]") for t in KNOWN_TYPES}),
-        ).alias("t"),
+        F.size(arr).alias("length"),
+        field("building_id", F.get(arr, 0)).alias("b"),
+        field("measurement_point_id", F.get(arr, 1)).alias("p"),
+        field("recorded_at", _per_type(st, {t: F.get(arr, record_width(t) - 1) for t in KNOWN_TYPES})).alias("t"),
     ]
     for i, slot in enumerate(_SLOTS):
         owners = [t for t, m in SENSOR_MEASURES.items() if i < len(m)]
-        by_name = _per_type(st, {t: get(f"$.{SENSOR_MEASURES[t][i]}") for t in owners})
-        parts.append(
-            F.when(is_obj, by_name).when(is_arr & st.isin(*owners), get(f"$[{i + 2}]")).alias(slot)
-        )
+        by_name = _per_type(st, {t: obj[SENSOR_MEASURES[t][i]] for t in owners})
+        parts.append(F.when(is_obj, by_name).when(is_arr & st.isin(*owners), F.get(arr, i + 2)).alias(slot))
     return F.struct(*parts)
 
 
