@@ -210,11 +210,6 @@ def filter_known_types(messages: DataFrame, decoded: DataFrame | None = None) ->
     )
 
 
-def unknown_type_complement(decoded: DataFrame) -> DataFrame:
-    """The rows ``filter_known_types`` sets aside (null-safe complement)."""
-    keep = (F.col("parse_status") == "ok") & known_type(F.col("sensor_type"))
-    return decoded.where(~keep)
-
 
 def require_envelope_fields(messages: DataFrame) -> DataFrame:
     """Direct-path truthiness check of ``sensor_type``, ``building_id`` and ``data``."""

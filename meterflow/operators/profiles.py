@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.json import is_numeric_schema
 from meterflow.functions.times import utc_day
-from meterflow.operators.envelopes import decode_envelopes, flattened_elements
+from meterflow.operators.envelopes import flattened_elements
 from meterflow.operators.outcomes import load_routes, route_of
 from meterflow.schemas import AUDITED_TYPES, KNOWN_TYPES, SENSOR_MEASURES, field_names, record_width
 
@@ -176,9 +176,6 @@ def audit_records(decoded: DataFrame) -> DataFrame:
     return flat.select("message_id", "receipt_handle", "pos", F.inline(found))
 
 
-def decoded_messages(messages: DataFrame) -> DataFrame:
-    return decode_envelopes(messages)
-
 
 # Reference SQL (DuckDB dialect, sensor_routes registered as a view) stating
 # what route_config_check returns; the tests compare both.

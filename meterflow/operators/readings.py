@@ -219,18 +219,3 @@ def normalize_recorded_at(messages: DataFrame) -> DataFrame:
     )
     return texts.withColumn("recorded_at", parse_iso_timestamp(F.col("recorded_at_text")))
 
-
-def typed_columns(sensor_type: str, source: str = "") -> list[Column]:
-    """Columns of ``sensor_type``'s table from fitted reading fields, in schema order."""
-    prefix = f"{source}." if source else ""
-    measures = SENSOR_MEASURES[sensor_type]
-    return [
-        F.col(f"{prefix}building_id").alias("building_id"),
-        F.col(f"{prefix}measurement_point_id").alias("measurement_point_id"),
-        *[F.col(f"{prefix}m{i}").alias(m) for i, m in enumerate(measures)],
-        parse_iso_timestamp(F.col(f"{prefix}recorded_at_text")).alias("recorded_at"),
-    ]
-
-
-def table_columns(sensor_type: str) -> list[str]:
-    return [c if c != "recorded_at" else "recorded_at" for c in field_names(sensor_type)]

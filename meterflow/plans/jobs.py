@@ -41,10 +41,6 @@ REJECTS_TABLE = "rejects"
 LEDGER_TABLE = "ledger"
 LATE_TABLE = "late_readings"
 
-LEDGER_COLUMNS = (
-    "message_id", "receipt_handle", "sensor_type", "status", "reason", "category", "rows_written",
-)
-
 
 def _targets(route_map: dict[str, str | None], types) -> dict[str, list[str]]:
     """Target table -> sensor types routed to it (types may share a table)."""

@@ -9,7 +9,6 @@ from meterflow.operators.envelopes import known_type
 from meterflow.operators.outcomes import load_routes, queue_outcomes
 from meterflow.plans.jobs import GROUP_FAILURES, LEDGER_TABLE, REJECTS_TABLE, process_queue_batch
 from meterflow.plans.store import TableStore
-from meterflow.schemas import KNOWN_TYPES
 from meterflow.streaming.queue_stream import start_ingest_stream
 
 RETRY_LEDGER = "retry_ledger"
@@ -140,5 +139,3 @@ def drain(messages: DataFrame, routes: DataFrame, store: TableStore, max_rounds:
         summary, "round int, resubmitted long, drained long, rows_written long, remaining long"
     )
 
-
-__all__ = ["KNOWN_TYPES", "crash_and_resume", "drain", "group_scope_outcomes", "retry_rejected", "unacknowledged"]

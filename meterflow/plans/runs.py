@@ -16,18 +16,25 @@ from meterflow.operators import envelopes as env
 from meterflow.operators import metrics, modeling, profiles, queue_health, readings
 from meterflow.operators.outcomes import (
     accepted_readings,
+    assess_messages,
     direct_reason,
     load_routes,
-    route_of,
-    assess_messages,
-    classify_errors as _classify_errors,
     queue_outcomes,
+    route_of,
     typed_readings,
 )
+from meterflow.operators.outcomes import classify_errors as _classify_errors
 from meterflow.plans import jobs
+from meterflow.plans.recovery import (
+    crash_and_resume,
+    drain,
+    group_scope_outcomes,
+    retry_rejected,
+    unacknowledged,
+)
 from meterflow.plans.store import TableStore
 from meterflow.session import prepare_session, run_dir
-from meterflow.sources import read_table, stage_inbox
+from meterflow.sources import read_inbox_stream, read_table, stage_inbox
 from meterflow.streaming import queue_stream as qs
 
 # Replays stage the inbox as this many time slices (micro-batches).
@@ -67,11 +74,9 @@ def _inbox(spark: SparkSession, data_dir: str, root: str) -> str:
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inbox read back as a stream in micro-batches of one file each."""
+    """The inbox read back as a stream, one time slice per micro-batch, and landed as a table."""
     root, store = _workspace(spark, "read-messages")
     inbox = _inbox(spark, data_dir, root)
-    from meterflow.sources import read_inbox_stream
-
     stream = read_inbox_stream(spark, inbox, max_files_per_trigger=_files_per_batch(spark))
     q = (
         stream.writeStream.foreachBatch(lambda b, i: store.append(b, "inbox_copy", f"m{i:010d}"))
@@ -460,14 +465,10 @@ def backfill_file_summary(spark, data_dir):
 
 
 def isolate_failures(spark, data_dir):
-    from meterflow.plans.recovery import group_scope_outcomes
-
     return group_scope_outcomes(_messages(spark, data_dir), _routes(spark, data_dir))
 
 
 def ingest_stream_restart(spark, data_dir):
-    from meterflow.plans.recovery import crash_and_resume
-
     root, store = _workspace(spark, "restart")
     inbox = _inbox(spark, data_dir, root)
     return crash_and_resume(
@@ -477,8 +478,6 @@ def ingest_stream_restart(spark, data_dir):
 
 
 def retry_unacknowledged(spark, data_dir):
-    from meterflow.plans.recovery import retry_rejected, unacknowledged
-
     store = ingest_stream_tables(spark, data_dir, "retry")
     messages = _messages(spark, data_dir)
     retry_rejected(messages, _routes(spark, data_dir), store, "retry-0001")
@@ -486,8 +485,6 @@ def retry_unacknowledged(spark, data_dir):
 
 
 def retry_until_drained(spark, data_dir):
-    from meterflow.plans.recovery import drain
-
     store = ingest_stream_tables(spark, data_dir, "drain")
     return drain(_messages(spark, data_dir), _routes(spark, data_dir), store)
 

@@ -82,8 +82,3 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.location(table)).drop(BATCH_COLUMN)
-
-    def read_or_empty(self, table: str, schema) -> DataFrame:
-        if self.exists(table):
-            return self.read(table)
-        return self.spark.createDataFrame([], schema)
