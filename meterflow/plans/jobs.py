@@ -106,11 +106,13 @@ def process_queue_batch(
 ) -> dict:
     """Judge and write one batch of queue deliveries; return rows written per type.
 
-    Order: reading tables, then rejects, then the ledger, so the ledger never
-    covers data that is not there.  ``after_appends`` is called between the
-    reading appends and the ledger (used to test crash recovery).  ``scope``
-    'message' rejects only the failing delivery; 'group' holds back every
-    delivery of a type in the batch when one of them fails.
+    Order: reading tables first, then the rejects, the ledger (and the late
+    readings) together, so the ledger never covers data that is not there;
+    any failure of those fails the batch, which is then replayed.
+    ``after_appends`` is called between the reading appends and the ledger
+    (used to test crash recovery).  ``scope`` 'message' rejects only the
+    failing delivery; 'group' holds back every delivery of a type in the
+    batch when one of them fails.
     """
     judged = apply_routes(assess_messages(messages, "queue"), route_map)
     if scope == "group":
@@ -131,27 +133,31 @@ def process_queue_batch(
         failures: dict = {}
         _append_types(store, judged, ok, route_map, with_rows, batch_key, failures)
         final = _with_write_failures(judged, failures)
+        if after_appends is not None:
+            after_appends()
+        # With the data in place, the side tables are independent of each other.
+        side = {
+            rejects_table: final.where(F.col("reason").isNotNull()).select(
+                "message_id", "receipt_handle", "sensor_type",
+                F.col("envelope_building_id").alias("building_id"), "reason", "category", "body",
+                "sender_id", "received_at",
+            ),
+            ledger_table: ledger_of(final),
+        }
         if late_after_seconds is not None:
             # Every accepted reading counts, whether or not its type has a route.
             late = reading_rows(final, F.col("check_reason").isNull(), keep=(
                 "message_id", "receipt_handle", "received_at"))
-            late = late.where(
+            side[LATE_TABLE] = late.where(
                 F.col("recorded_at").isNotNull()
                 & (seconds_between(F.col("received_at"), F.col("recorded_at")) > late_after_seconds)
             ).select(
                 "message_id", "receipt_handle", "pos", "sensor_type", "building_id",
                 "measurement_point_id", "recorded_at", "received_at",
             )
-            store.append(late, LATE_TABLE, batch_key)
-        if after_appends is not None:
-            after_appends()
-        rejects = final.where(F.col("reason").isNotNull()).select(
-            "message_id", "receipt_handle", "sensor_type",
-            F.col("envelope_building_id").alias("building_id"), "reason", "category", "body",
-            "sender_id", "received_at",
-        )
-        store.append(rejects, rejects_table, batch_key)
-        store.append(ledger_of(final), ledger_table, batch_key)
+        with ThreadPoolExecutor(max_workers=len(side)) as pool:
+            for future in [pool.submit(store.append, df, table, batch_key) for table, df in side.items()]:
+                future.result()
         return {t: (0 if t in failures else per_type.get(t, 0)) for t in types}
     finally:
         judged.unpersist()
