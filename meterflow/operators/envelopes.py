@@ -20,6 +20,7 @@ from meterflow.functions.json import (
 )
 from meterflow.plans.barrier import materialize_row, spread_rows
 from meterflow.schemas import KNOWN_TYPES
+from meterflow.session import prepare_session
 
 # Delivery identity carried by most operators.
 IDS = ("message_id", "receipt_handle")
@@ -98,6 +99,7 @@ def decode_envelopes(df: DataFrame, text_col: str = "body", keep=None) -> DataFr
     'other'), ``data_items`` and working columns used by later operators.
     ``keep`` names the input columns to carry along (default: all).
     """
+    prepare_session(df.sparkSession)
     text = F.col(text_col)
     df = spread_rows(project(df, keep, text_col)).withColumn("_env", parse_json_text(text))
     df = df.withColumn(
@@ -132,6 +134,7 @@ def accept_envelope_forms(df: DataFrame) -> DataFrame:
     ``parse_status`` is 'not_an_envelope' when there is none, and a struct
     whose data text is not JSON gets ``data_kind`` 'malformed'.
     """
+    prepare_session(df.sparkSession)
     has_text = F.col("context_text").isNotNull()
     has_obj = F.col("context").isNotNull()
     df = spread_rows(df).withColumn(

@@ -32,6 +32,7 @@ from meterflow.operators.outcomes import (
 from meterflow.operators.readings import fit_readings
 from meterflow.plans.barrier import spread_rows
 from meterflow.plans.store import TableStore
+from meterflow.session import prepare_session
 from meterflow.schemas import KNOWN_TYPES
 
 # Reading tables appended at the same time within one batch.
@@ -275,6 +276,7 @@ def assess_lines(lines: DataFrame, route_map: dict[str, str | None]) -> DataFram
     blank lines, 'written' or 'rejected') and ``reason``.  A leading byte order mark and surrounding
     white space are ignored.
     """
+    prepare_session(lines.sparkSession)
     text = F.regexp_replace(F.col("line"), "^\ufeff", "")
     text = F.regexp_replace(text, "^[ \\t\\r\\n]+|[ \\t\\r\\n]+$", "")
     df = spread_rows(lines).withColumn("_text", text).withColumn("blank", F.col("_text") == "")
