@@ -31,7 +31,7 @@ from meterflow.operators.outcomes import (
 )
 from meterflow.operators.readings import fit_readings
 from meterflow.plans.barrier import spread_rows
-from meterflow.plans.store import TableStore
+from meterflow.plans.store import SchemaMismatch, TableStore
 from meterflow.session import prepare_session
 from meterflow.schemas import KNOWN_TYPES
 
@@ -78,7 +78,8 @@ def _append_types(store: TableStore, judged: DataFrame, accepted, route_map, typ
         for future, group in futures.items():
             try:
                 future.result()
-            except AnalysisException as exc:
+            except (AnalysisException, SchemaMismatch) as exc:
+                # The table refused the rows: missing, or another schema.
                 failures.update({t: ("ANALYSIS", str(exc)) for t in group})
             except Exception as exc:  # a failed write rejects its group, others still commit
                 failures.update({t: ("UNEXPECTED", str(exc)) for t in group})

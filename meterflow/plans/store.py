@@ -10,26 +10,15 @@ batches only ever add rows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "ingest_batch"
 
 
-class SchemaMismatch(AnalysisException):
+class SchemaMismatch(ValueError):
     """The rows to append do not have the target table's columns and types."""
 
-    def __init__(self, message: str):
-        Exception.__init__(self, message)
-        self._msg = message
-
-    def __str__(self) -> str:
-        return self._msg
-
-    def getMessage(self) -> str:
-        return self._msg
-
 
 class TableStore:
     """Tables kept under one root folder, one sub-folder per table name."""
