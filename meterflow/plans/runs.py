@@ -89,87 +89,108 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_envelope(spark, data_dir):
+    """Parse status and the three envelope fields of every delivery."""
     return env.parse_envelope(_messages(spark, data_dir))
 
 
 def accept_envelopes(spark, data_dir):
+    """Direct-path requests given as JSON text or as a struct, in one envelope shape."""
     prepare_session(spark)
     return env.accept_envelopes(read_table(spark, data_dir, "api_requests"))
 
 
 def filter_known_types(spark, data_dir):
+    """Deliveries whose sensor_type is exactly one of the five known types."""
     return env.filter_known_types(_messages(spark, data_dir))
 
 
 def require_envelope_fields(spark, data_dir):
+    """Which of sensor_type, building_id and data are falsy in each object envelope."""
     return env.require_envelope_fields(_messages(spark, data_dir))
 
 
 def split_by_sensor_type(spark, data_dir):
+    """Deliveries and readings per known sensor type present."""
     return env.split_by_sensor_type(_messages(spark, data_dir))
 
 
 def flatten_payload(spark, data_dir):
+    """One row per reading element of deliveries with a known type and usable data."""
     return env.flatten_payload(_messages(spark, data_dir))
 
 
 def merge_payloads(spark, data_dir):
+    """Per type: readings, contributing deliveries and distinct reading values."""
     return env.merge_payloads(_messages(spark, data_dir))
 
 
 def apply_schema(spark, data_dir):
+    """Each reading element fitted to its type's schema, with its status."""
     return readings.apply_schema(_messages(spark, data_dir))
 
 
 def enforce_required(spark, data_dir):
+    """Per delivery: readings missing a building, measurement point or time."""
     return readings.enforce_required(_messages(spark, data_dir))
 
 
 def normalize_recorded_at(spark, data_dir):
+    """Each distinct recorded_at text and the UTC instant it denotes."""
     return readings.normalize_recorded_at(_messages(spark, data_dir))
 
 
 def gems_readings(spark, data_dir):
+    """Typed rows of the power-meter table from every accepted delivery."""
     return typed_readings(_messages(spark, data_dir), "gems")
 
 
 def iaq_readings(spark, data_dir):
+    """Typed rows of the air-quality table from every accepted delivery."""
     return typed_readings(_messages(spark, data_dir), "iaq")
 
 
 def heat_readings(spark, data_dir):
+    """Typed rows of the heat-meter table from every accepted delivery."""
     return typed_readings(_messages(spark, data_dir), "heat")
 
 
 def gas_readings(spark, data_dir):
+    """Typed rows of the gas-meter table from every accepted delivery."""
     return typed_readings(_messages(spark, data_dir), "gas")
 
 
 def test_readings(spark, data_dir):
+    """Typed rows of the test table from every accepted delivery."""
     return typed_readings(_messages(spark, data_dir), "test")
 
 
 def classify_errors(spark, data_dir):
+    """The rejects: every rejected delivery with reason, category and body."""
     return _classify_errors(_messages(spark, data_dir), _routes(spark, data_dir))
 
 
 def audit_records(spark, data_dir):
+    """Violations of the stricter declared reading models."""
     return profiles.audit_records(env.decode_envelopes(_messages(spark, data_dir), keep=env.IDS))
 
 
 def route_to_table(spark, data_dir):
+    """Route status and table of every sensor type seen in object envelopes."""
     return profiles.route_to_table(env.decode_envelopes(_messages(spark, data_dir), keep=()), _routes(spark, data_dir))
 
 
 def route_config_check(spark, data_dir):
+    """Unset routes, routes of unknown types and tables shared by two types."""
     return profiles.route_config_check(spark, _routes(spark, data_dir))
 
 
 def building_id_mismatch(spark, data_dir):
+    """Accepted deliveries whose envelope names another building than their readings."""
     return profiles.building_id_mismatch(assess_messages(_messages(spark, data_dir), keep=env.IDS))
 
 
 def queue_vs_direct_outcomes(spark, data_dir):
+    """How the queue rules and the direct rules judge the same deliveries."""
     m = _messages(spark, data_dir)
     judged = assess_messages(m, "queue", keep=())
 
@@ -193,60 +214,74 @@ def queue_vs_direct_outcomes(spark, data_dir):
 
 
 def redelivery_report(spark, data_dir):
+    """Messages delivered under more than one receipt handle."""
     return queue_health.redelivery_report(_messages(spark, data_dir))
 
 
 def duplicate_deliveries_landed(spark, data_dir):
+    """Deliveries stored more than once in the inbox."""
     return queue_health.duplicate_deliveries_landed(_messages(spark, data_dir))
 
 
 def resent_bodies(spark, data_dir):
+    """Byte-identical bodies sent as different messages."""
     return queue_health.resent_bodies(_messages(spark, data_dir))
 
 
 def pending_messages(spark, data_dir):
+    """Messages none of whose deliveries was ever deleted from the queue."""
     return queue_health.pending_messages(_messages(spark, data_dir), read_table(spark, data_dir, "ack_log"))
 
 
 def ack_failures(spark, data_dir):
+    """Failed delete attempts per outcome and worker, repaired ones and unknown handles."""
     return queue_health.ack_failures(read_table(spark, data_dir, "ack_log"), _messages(spark, data_dir))
 
 
 def acked_then_redelivered(spark, data_dir):
+    """Messages delivered again after a successful delete."""
     return queue_health.acked_then_redelivered(_messages(spark, data_dir), read_table(spark, data_dir, "ack_log"))
 
 
 def ack_latency(spark, data_dir):
+    """Seconds from receipt to delete attempt per worker: median, 95th percentile, maximum."""
     return queue_health.ack_latency(read_table(spark, data_dir, "ack_log"), _messages(spark, data_dir))
 
 
 def message_size_profile(spark, data_dir):
+    """Body sizes and payload counts per envelope sensor type."""
     return profiles.message_size_profile(env.decode_envelopes(_messages(spark, data_dir), keep=()))
 
 
 def approx_message_size_quantiles(spark, data_dir):
+    """Approximate body-size quantiles per envelope sensor type."""
     return profiles.approx_message_size_quantiles(env.decode_envelopes(_messages(spark, data_dir), keep=()))
 
 
 def sender_volume(spark, data_dir):
+    """Daily deliveries, messages, bytes and rejects per gateway."""
     return profiles.sender_volume(queue_outcomes(
         _messages(spark, data_dir), _routes(spark, data_dir), keep=("message_id", "sender_id", "received_at")
     ))
 
 
 def heavy_senders(spark, data_dir):
+    """Gateways sending at least one percent of all deliveries."""
     return profiles.heavy_senders(_messages(spark, data_dir))
 
 
 def extra_keys_profile(spark, data_dir):
+    """Reading keys outside each type's schema, per type and key."""
     return profiles.extra_keys_profile(env.decode_envelopes(_messages(spark, data_dir), keep=()))
 
 
 def positional_records(spark, data_dir):
+    """Readings sent as positional arrays, by length."""
     return profiles.positional_records(env.decode_envelopes(_messages(spark, data_dir), keep=()))
 
 
 def reject_summary(spark, data_dir):
+    """Rejected deliveries per reason, category and sensor type."""
     out = queue_outcomes(_messages(spark, data_dir), _routes(spark, data_dir), keep=("message_id", "received_at"))
     return out.where(F.col("reason").isNotNull()).groupBy("reason", "category", "sensor_type").agg(
         F.count(F.lit(1)).alias("deliveries"),
@@ -260,66 +295,82 @@ def reject_summary(spark, data_dir):
 
 
 def gems_hourly_energy(spark, data_dir):
+    """Hourly energy per power meter from its kWh counter."""
     return metrics.gems_hourly_energy(_rows(spark, data_dir))
 
 
 def gems_phase_balance(spark, data_dir):
+    """Daily current imbalance between the three phases of each meter."""
     return metrics.gems_phase_balance(_rows(spark, data_dir))
 
 
 def gems_power_consistency(spark, data_dir):
+    """Per meter: readings whose total watts differ from the sum of the phases."""
     return metrics.gems_power_consistency(_rows(spark, data_dir))
 
 
 def heat_daily_energy(spark, data_dir):
+    """Daily heat energy per building from the cumulative heat counters."""
     return metrics.heat_daily_energy(_rows(spark, data_dir))
 
 
 def heat_delta_t(spark, data_dir):
+    """Daily supply-minus-return temperature per heat meter."""
     return metrics.heat_delta_t(_rows(spark, data_dir))
 
 
 def gas_daily_consumption(spark, data_dir):
+    """Daily gas volume per building from the cumulative flow counters."""
     return metrics.gas_daily_consumption(_rows(spark, data_dir))
 
 
 def iaq_hourly_stats(spark, data_dir):
+    """Hourly minimum, maximum and mean per air-quality sensor."""
     return metrics.iaq_hourly_stats(_rows(spark, data_dir))
 
 
 def iaq_exceedances(spark, data_dir):
+    """Per building and day: air-quality readings above 1000 and their sensors."""
     return metrics.iaq_exceedances(_rows(spark, data_dir))
 
 
 def hourly_counter_interpolation(spark, data_dir):
+    """Each power meter's kWh counter at every whole UTC hour."""
     return metrics.hourly_counter_interpolation(_rows(spark, data_dir))
 
 
 def unparseable_times(spark, data_dir):
+    """recorded_at texts that could not be read as times."""
     return metrics.unparseable_times(_rows(spark, data_dir))
 
 
 def time_format_profile(spark, data_dir):
+    """Time text formats and fraction digits used per gateway."""
     return metrics.time_format_profile(_rows(spark, data_dir))
 
 
 def late_readings(spark, data_dir):
+    """How late readings reach the queue, per type and lateness band."""
     return metrics.late_readings(_rows(spark, data_dir))
 
 
 def clock_skew_readings(spark, data_dir):
+    """Gateways whose devices report times before 2020 or ahead of sending."""
     return metrics.clock_skew_readings(_rows(spark, data_dir))
 
 
 def measure_null_rates(spark, data_dir):
+    """Null and NaN rates of every measure column."""
     return metrics.measure_null_rates(_rows(spark, data_dir))
 
 
 def out_of_range_sentinels(spark, data_dir):
+    """Device error codes (-9999) and NaN values per measure column."""
     return metrics.out_of_range_sentinels(_rows(spark, data_dir))
 
 
 def duplicate_readings(spark, data_dir):
+    """Readings stored more than once for one point and time."""
     return metrics.duplicate_readings(_rows(spark, data_dir))
 
 
@@ -334,22 +385,27 @@ def latest_reading_per_point(spark, data_dir):
 
 
 def point_activity_daily(spark, data_dir):
+    """Daily reading counts per measurement point."""
     return metrics.point_activity_daily(_rows(spark, data_dir))
 
 
 def reading_gaps(spark, data_dir):
+    """Silent periods longer than six hours per measurement point."""
     return metrics.reading_gaps(_rows(spark, data_dir))
 
 
 def stuck_sensors(spark, data_dir):
+    """Air-quality sensors repeating one value over six or more consecutive times."""
     return metrics.stuck_sensors(_rows(spark, data_dir))
 
 
 def counter_resets(spark, data_dir):
+    """Drops in cumulative counters."""
     return metrics.counter_resets(_rows(spark, data_dir))
 
 
 def building_daily_summary(spark, data_dir):
+    """Per building and day: readings per sensor type and active points."""
     return metrics.building_daily_summary(_rows(spark, data_dir))
 
 
@@ -365,26 +421,32 @@ def merge_gems_readings(spark, data_dir):
 
 
 def approx_distinct_points(spark, data_dir):
+    """Approximate distinct active points per building and day."""
     return metrics.approx_distinct_points(_rows(spark, data_dir))
 
 
 def approx_iaq_percentiles(spark, data_dir):
+    """Approximate air-quality median, 90th and 99th percentile per building."""
     return metrics.approx_iaq_percentiles(_rows(spark, data_dir))
 
 
 def forecast_building_load(spark, data_dir):
+    """Hourly electricity forecast per building for the week from 2026-03-22."""
     return modeling.forecast_building_load(metrics.gems_hourly_energy(_rows(spark, data_dir)))
 
 
 def detect_power_anomalies(spark, data_dir):
+    """Power readings far from the meter's normal for that weekday and hour."""
     return modeling.detect_power_anomalies(_rows(spark, data_dir))
 
 
 def classify_sensor_faults(spark, data_dir):
+    """A health label per measurement point."""
     return modeling.classify_sensor_faults(_rows(spark, data_dir))
 
 
 def cluster_load_profiles(spark, data_dir):
+    """k-means clusters of power meters by daily load shape."""
     return modeling.cluster_load_profiles(metrics.gems_hourly_energy(_rows(spark, data_dir)))
 
 
@@ -404,15 +466,18 @@ def ingest_stream_tables(spark: SparkSession, data_dir: str, label: str = "inges
 
 
 def ingest_stream(spark, data_dir):
+    """The queue stream over the whole inbox; returns its delivery ledger."""
     return ingest_stream_tables(spark, data_dir).read(jobs.LEDGER_TABLE)
 
 
 def backfill_queue(spark, data_dir):
+    """The queue path as one bounded batch; returns its delivery ledger."""
     _, store = _workspace(spark, "backfill")
     return jobs.backfill_queue(_messages(spark, data_dir), _routes(spark, data_dir), store)
 
 
 def acknowledge_written(spark, data_dir):
+    """Deliveries to acknowledge: those whose readings were all written."""
     ledger = ingest_stream(spark, data_dir)
     return ledger.where(F.col("status") == "acknowledged").groupBy("receipt_handle").agg(
         F.min("message_id").alias("message_id")
@@ -420,6 +485,7 @@ def acknowledge_written(spark, data_dir):
 
 
 def count_appended(spark, data_dir):
+    """Deliveries and rows appended per sensor type by the queue stream."""
     ledger = ingest_stream(spark, data_dir)
     route_map = load_routes(_routes(spark, data_dir))
     return (
@@ -431,11 +497,13 @@ def count_appended(spark, data_dir):
 
 
 def late_rows_side_output(spark, data_dir):
+    """Readings received over an hour after recording, side table of the stream."""
     store = ingest_stream_tables(spark, data_dir, "late", late_after_seconds=3600)
     return store.read(jobs.LATE_TABLE)
 
 
 def ingest_envelopes(spark, data_dir):
+    """The direct path over all requests; one outcome per request."""
     prepare_session(spark)
     _, store = _workspace(spark, "direct")
     out = jobs.ingest_envelopes(read_table(spark, data_dir, "api_requests"), _routes(spark, data_dir), store)
@@ -443,6 +511,7 @@ def ingest_envelopes(spark, data_dir):
 
 
 def api_caller_outcomes(spark, data_dir):
+    """Direct-path outcomes per calling service."""
     prepare_session(spark)
     out = jobs.judge_requests(read_table(spark, data_dir, "api_requests"), _routes(spark, data_dir))
     return out.groupBy("caller", "status", "reason").agg(
@@ -454,21 +523,25 @@ def api_caller_outcomes(spark, data_dir):
 
 
 def ingest_records(spark, data_dir):
+    """JSON-lines backfill of gems readings; one outcome per non-blank line."""
     prepare_session(spark)
     _, store = _workspace(spark, "records")
     return jobs.ingest_records(read_table(spark, data_dir, "record_lines"), _routes(spark, data_dir), store, "gems")
 
 
 def backfill_file_summary(spark, data_dir):
+    """Per backfill file: lines, blank, written, rejected, error and loads."""
     prepare_session(spark)
     return jobs.backfill_file_summary(read_table(spark, data_dir, "record_lines"), _routes(spark, data_dir))
 
 
 def isolate_failures(spark, data_dir):
+    """Group failure scope per (minute of receipt, sensor type)."""
     return group_scope_outcomes(_messages(spark, data_dir), _routes(spark, data_dir))
 
 
 def ingest_stream_restart(spark, data_dir):
+    """Final table sizes after stopping and resuming the queue stream twice."""
     root, store = _workspace(spark, "restart")
     inbox = _inbox(spark, data_dir, root)
     return crash_and_resume(
@@ -478,6 +551,7 @@ def ingest_stream_restart(spark, data_dir):
 
 
 def retry_unacknowledged(spark, data_dir):
+    """Messages rejected and never acknowledged, after one retry round."""
     store = ingest_stream_tables(spark, data_dir, "retry")
     messages = _messages(spark, data_dir)
     retry_rejected(messages, _routes(spark, data_dir), store, "retry-0001")
@@ -485,6 +559,7 @@ def retry_unacknowledged(spark, data_dir):
 
 
 def retry_until_drained(spark, data_dir):
+    """Retry rounds until a round drains nothing."""
     store = ingest_stream_tables(spark, data_dir, "drain")
     return drain(_messages(spark, data_dir), _routes(spark, data_dir), store)
 
@@ -502,6 +577,7 @@ def append_readings(spark, data_dir):
 
 
 def stream_type_counts_windowed(spark, data_dir):
+    """Readings per type per ten-minute event-time window, from a stream."""
     root, store = _workspace(spark, "type-counts")
     inbox = _inbox(spark, data_dir, root)
     qs.start_type_counts_windowed(
@@ -511,6 +587,7 @@ def stream_type_counts_windowed(spark, data_dir):
 
 
 def stream_dedupe_readings(spark, data_dir):
+    """Distinct readings with their first receipt, from a stream."""
     root, store = _workspace(spark, "dedupe")
     inbox = _inbox(spark, data_dir, root)
     qs.start_dedupe_readings(
@@ -520,6 +597,7 @@ def stream_dedupe_readings(spark, data_dir):
 
 
 def stream_reject_alerts(spark, data_dir):
+    """Gateway-hours with at least three rejected deliveries, from a stream."""
     root, store = _workspace(spark, "alerts")
     inbox = _inbox(spark, data_dir, root)
     qs.start_reject_alerts(
