@@ -50,3 +50,29 @@ def test_schema_check_refuses_mismatch(spark, tmp_path):
     else:
         raise AssertionError("mismatched append was accepted")
     assert store.read("a").count() == 1
+
+
+def test_group_scope_holds_back_whole_type(spark, small_dir, tmp_path):
+    from meterflow.operators.outcomes import queue_outcomes
+
+    messages = read_table(spark, small_dir, "queue_messages")
+    routes = read_table(spark, small_dir, "sensor_routes")
+    route_map = load_routes(routes)
+    failing = {
+        r["sensor_type"] for r in queue_outcomes(messages, routes).where(
+            F.col("reason").isin("bad_record", "null_required", "missing_field", "table_unset")
+            & F.col("sensor_type").isin("gems", "iaq", "heat", "gas", "test")
+        ).select("sensor_type").distinct().collect()
+    }
+    store = TableStore(spark, str(tmp_path / "tables"))
+    written = process_queue_batch(messages, route_map, store, "b0001", scope="group")
+    ledger = store.read(LEDGER_TABLE)
+    for t, n in written.items():
+        acked = ledger.where((F.col("sensor_type") == t) & (F.col("status") == "acknowledged")).count()
+        if t in failing:
+            assert n == 0 and acked == 0, t
+            held = ledger.where((F.col("sensor_type") == t) & (F.col("reason") == "held_by_group")).count()
+            assert held > 0, t
+        else:
+            assert acked > 0, t
+    assert failing, "the small tables hold failing deliveries of some type"
