@@ -36,3 +36,24 @@ def test_crash_and_resume_matches_one_run(spark, small_dir, tmp_path):
     acked = ledger.where(F.col("status") == "acknowledged").agg(F.sum("rows_written")).first()[0]
     routed = sum(n for t, n in counts.items() if t not in (LEDGER_TABLE, REJECTS_TABLE))
     assert acked == routed
+
+
+def test_inbox_stream_returns_every_row_once_for_any_limit(spark, odd_dir, tmp_path):
+    from meterflow.sources import read_inbox_stream
+
+    messages = read_table(spark, odd_dir, "queue_messages")
+    inbox = str(tmp_path / "inbox")
+    stage_inbox(messages, inbox, 3, files_per_slice=2)
+    want = Counter(tuple(r) for r in messages.collect())
+    for limit in (1, 5):
+        out = TableStore(spark, str(tmp_path / f"copy{limit}"))
+        q = (
+            read_inbox_stream(spark, inbox, limit).writeStream
+            .foreachBatch(lambda b, i, out=out: out.append(b, "copy", f"m{i:06d}"))
+            .option("checkpointLocation", str(tmp_path / f"ckpt{limit}"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+        got = Counter(tuple(r) for r in out.read("copy").select(*messages.columns).collect())
+        assert got == want, limit
