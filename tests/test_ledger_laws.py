@@ -34,3 +34,28 @@ def test_each_handle_acknowledged_or_rejected(spark, odd_dir, tmp_path):
     assert acked.isdisjoint(rejected)
     assert acked | rejected == handles
     assert store.read(LEDGER_TABLE).count() == messages.count()
+
+
+def test_unacknowledged_matches_model(spark, odd_dir, tmp_path):
+    from brute_force import judge
+    from meterflow.operators.outcomes import load_routes
+    from meterflow.plans.recovery import unacknowledged
+
+    messages = read_table(spark, odd_dir, "queue_messages")
+    routes = read_table(spark, odd_dir, "sensor_routes")
+    route_map = load_routes(routes)
+    store = TableStore(spark, str(tmp_path / "t"))
+    backfill_queue(messages, routes, store)
+    per = {}
+    for r in messages.select("message_id", "receipt_handle", "received_at", "body").collect():
+        reason = judge(r["body"], route_map)[0]
+        per.setdefault(r["message_id"], []).append((r["received_at"], r["receipt_handle"], reason))
+    want = {}
+    for mid, rows in per.items():
+        if any(x[2] is None for x in rows) or not any(x[2] is not None for x in rows):
+            continue
+        latest = max(rows, key=lambda x: (x[0], x[1]))
+        want[mid] = (len(rows), latest[1], latest[2])
+    got = {r["message_id"]: (r["deliveries"], r["receipt_handle"], r["reason"])
+           for r in unacknowledged(messages, store).collect()}
+    assert got == want
