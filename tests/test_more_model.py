@@ -108,3 +108,52 @@ def test_accept_envelopes_columns(spark, data_root):
     got = {r["request_id"]: (r["form"], r["parse_status"], r["sensor_type"], r["building_id"], r["data_kind"],
                              r["data_items"]) for r in runs.accept_envelopes(spark, data_dir).collect()}
     assert got == want
+
+
+def test_reject_alert_top_reason_and_count_appended(spark, small_dir):
+    rows = read_table(spark, small_dir, "queue_messages").collect()
+    route_map = load_routes(read_table(spark, small_dir, "sensor_routes"))
+    per = defaultdict(lambda: [0, Counter()])
+    acked = defaultdict(lambda: [0, 0])
+    for r in rows:
+        reason, st, fitted = judge(r["body"], route_map)
+        hour = int(r["received_at"].timestamp()) // 3600 * 3600
+        p = per[(r["sender_id"], hour)]
+        p[0] += 1
+        if reason is not None:
+            p[1][reason] += 1
+        else:
+            acked[st][0] += 1
+            acked[st][1] += len(fitted)
+    want = {}
+    for k, (n, reasons) in per.items():
+        rejected = sum(reasons.values())
+        if rejected >= 3:
+            top = sorted(reasons.items(), key=lambda x: (-x[1], x[0]))[0][0]
+            want[k] = (rejected, n, top)
+    got = {(r["sender_id"], int(r["hour"].timestamp())): (r["rejected"], r["deliveries"], r["top_reason"])
+           for r in runs.stream_reject_alerts(spark, small_dir).collect()}
+    assert got == want
+    got_c = {r["sensor_type"]: (r["table_name"], r["deliveries"], r["rows"])
+             for r in runs.count_appended(spark, small_dir).collect()}
+    assert got_c == {t: (route_map[t], d, n) for t, (d, n) in acked.items()}
+
+
+def test_size_quantiles_within_rank_band(spark, base):
+    data_dir, rows, _ = base
+    sizes = defaultdict(list)
+    for r in rows:
+        try:
+            env = loads(r["body"])
+        except ValueError:
+            env = None
+        st = env.get("sensor_type") if isinstance(env, dict) else None
+        sizes[st if isinstance(st, str) else None].append(len(r["body"].encode("utf-8")))
+    got = {r["sensor_type"]: r for r in runs.approx_message_size_quantiles(spark, data_dir).collect()}
+    assert set(got) == set(sizes)
+    for st, vals in sizes.items():
+        vals.sort()
+        n = len(vals)
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got[st][col]]
+            assert any(abs(rk - q * n) <= 0.01 * n + 1 for rk in ranks), (st, col)
