@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,12 @@ SPACE = "▁"
 #: Cuts of a word that the lattice holds, likeliest first.
 CUTS = 4
 SAMPLES = 2
+#: Longer words are cut one by one.
+LONG_WORD = 48
+#: A line feed starts a new word too; this mark before it tells that no space stood there.
+_LINE = "\0\n"
+
+_STEP, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
 class Lattice:
@@ -48,14 +54,21 @@ class Lattice:
         order = sorted(usable, key=lambda i: -model.get_score(i))
         self.pieces = {model.id_to_piece(i): (i, w) for i, w in zip(order, weight.tolist())}
         self.pieces[SPACE] = self.pieces.get(SPACE, (model.piece_to_id(SPACE), float(weight[0])))
-        self.longest = max(map(len, self.pieces))
         self.rare = float(weight[-1])
+        for b in range(128):
+            self.pieces.setdefault(chr(b), (self.bytes[b], self.rare))
+        self.longest = max(map(len, self.pieces))
+        hashes = np.array([reduce(lambda h, c: (h * int(_STEP) + ord(c) + 1) % (1 << 64), piece, 0) for piece in self.pieces], np.uint64)
+        order = np.argsort(hashes)
+        self.hashes, self.hashed = hashes[order], np.array(list(self.pieces.values()))[order]
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[(self.hashes * _SPREAD) >> np.uint64(44)] = True
         of = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         parts = [of.get(i, b"") for i in range(size)]
         self.letters, self.letter_offsets = np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
         self.memory = WordMemory(most=500_000)
 
-    def best_cuts(self, word: str) -> list[tuple[float, list[int]]]:
+    def _cuts_of_one(self, word: str) -> list[tuple[float, list[int]]]:
         """The likeliest ways to cut a word: (log probability, ids), best first."""
         pieces, longest = self.pieces, self.longest
         best: list[list[tuple]] = [[(0.0, 0, 0, ())]]
@@ -79,29 +92,79 @@ class Lattice:
             ways.append((score, [i for part in reversed(parts) for i in part]))
         return ways
 
+    def _cuts_of_many(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The likeliest cuts of words of one length, given by their characters: scores, ids in a row, and sizes."""
+        many, length = codes.shape
+        every = np.arange(many)
+        score = np.full((length + 1, many, CUTS), -np.inf)
+        score[0, :, 0] = 0
+        back, piece = np.zeros(score.shape, np.int32), np.zeros(score.shape, np.int32)
+        hashes = np.zeros((length, many), np.uint64)
+        for end in range(1, length + 1):
+            low = max(0, end - self.longest)
+            hashes[low:end] = hashes[low:end] * _STEP + codes[:, end - 1].astype(np.uint64) + np.uint64(1)
+            weight, ids = np.full((end - low, many), -np.inf), np.zeros((end - low, many), np.int32)
+            near = np.nonzero(self.maybe[(hashes[low:end] * _SPREAD) >> np.uint64(44)])
+            wanted = hashes[low:end][near]
+            at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+            hit = self.hashes[at] == wanted
+            near, at = (near[0][hit], near[1][hit]), at[hit]
+            ids[near], weight[near] = self.hashed[at, 0], self.hashed[at, 1]
+            ways = (score[low:end] + weight[:, :, None]).transpose(1, 0, 2).reshape(many, -1)
+            best = np.argpartition(-ways, CUTS - 1, axis=1)[:, :CUTS]
+            best = np.take_along_axis(best, np.argsort(-np.take_along_axis(ways, best, 1), axis=1, kind="stable"), 1)
+            score[end] = np.take_along_axis(ways, best, 1)
+            back[end], piece[end] = best + low * CUTS, ids[best // CUTS, every[:, None]]
+        steps, place, rank = [], np.full((many, CUTS), length), np.tile(np.arange(CUTS), (many, 1))
+        place[np.isinf(score[length])] = 0
+        while place.any():
+            before = back[place, every[:, None], rank]
+            steps.append(np.where(place > 0, piece[place, every[:, None], rank], -1))
+            place, rank = np.where(place > 0, before // CUTS, 0), before % CUTS
+        ids = np.stack(steps[::-1], axis=2)
+        return score[length], ids[ids >= 0], (ids >= 0).sum(axis=2).ravel()
+
+    def best_cuts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each word the scores of its likeliest cuts, best first, their ids in a row, and the offsets of these."""
+        known = set(self.pieces)
+        groups: dict[int, list[int]] = {}
+        for n, word in enumerate(words):
+            groups.setdefault(len(word) if len(word) <= LONG_WORD and known.issuperset(word) else 0, []).append(n)
+        scores, ids, sizes, order = [np.zeros((0, CUTS))], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], []
+        for length, group in groups.items():
+            for k in range(0, len(group), 4096):
+                own = group[k : k + 4096]
+                order += own
+                if length:
+                    codes = np.frombuffer("".join(words[n] for n in own).encode("utf-32-le"), np.uint32).reshape(-1, length)
+                    found = self._cuts_of_many(codes)
+                else:
+                    ways = [self._cuts_of_one(words[n]) for n in own]
+                    filled = [(w + [(-np.inf, [])] * CUTS)[:CUTS] for w in ways]
+                    found = (np.array([[score for score, _ in w] for w in filled]), np.array([i for w in filled for _, part in w for i in part], np.int32), np.array([len(part) for w in filled for _, part in w]))
+                for kept, new in zip((scores, ids, sizes), found):
+                    kept.append(new)
+        place = np.argsort(np.array(order, np.int64))
+        flat, ends = gathered(np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(sizes))]), (place[:, None] * CUTS + np.arange(CUTS)).ravel())
+        return np.concatenate(scores)[place], flat, ends
+
     def words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of each word of all texts in a row, and the offset at which each text's start.
 
         ``ids`` and ``offsets`` then hold the cuts of word n at n * CUTS and the next places, ``log`` their
         log probabilities among the word's cuts and ``upto`` the running sums of the probabilities.
         """
-        words = pc.split_pattern(pc.fill_null(column.cast(pa.large_string()), ""), " ")
+        texts = pc.fill_null(column.cast(pa.large_string()), "")
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " " + _LINE), " ")
         coded = words.flatten().dictionary_encode()
         places, new, anew = self.memory.place(coded.dictionary)
         if anew:
             self.ids, self.offsets, self.log, self.upto = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros((0, CUTS)), np.zeros((0, CUTS))
-        flat, sizes, log = [], [], np.full((len(new), CUTS), -np.inf)
-        for n, word in enumerate(new):
-            ways = self.best_cuts(SPACE + word)
-            log[n, : len(ways)] = [score for score, _ in ways]
-            for k in range(CUTS):
-                ids = ways[k][1] if k < len(ways) else []
-                flat += ids
-                sizes.append(len(ids))
         if new:
-            log -= log[:, :1]
+            log, ids, ends = self.best_cuts([word[1:] if word.startswith(_LINE) else SPACE + word for word in new])
+            log = log - log[:, :1]
             log -= np.log(np.exp(log).sum(axis=1, keepdims=True))
-            self.ids, self.offsets = np.concatenate([self.ids, np.array(flat, np.int32)]), np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(sizes)])
+            self.ids, self.offsets = np.concatenate([self.ids, ids]), np.concatenate([self.offsets, self.offsets[-1] + ends[1:]])
             self.log, self.upto = np.concatenate([self.log, log]), np.concatenate([self.upto, np.cumsum(np.exp(log), axis=1)])
         ends = np.asarray(words.offsets, np.int64)
         return places[coded.indices.to_numpy()], ends - ends[0]
