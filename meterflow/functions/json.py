@@ -12,27 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WS = "[ \\t\\n\\r]*"
+
+# A JSON string, to be taken out before looking for bare words.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def parse_json_text(text: Column) -> Column:
     """Decode JSON text into a VARIANT; NULL when the text is not JSON.
 
-    The reader stops after the first complete value, so the first and last
-    non-blank characters must also agree (an object ends in ``}``, an array in
-    ``]``, a string in ``"``, a number or literal in a letter or digit); this
-    refuses text trailing after the value.
+    The reader stops after the first complete value and ignores what follows.  The text is therefore
+    read as the first element of an array whose second and last one is the text's hash: anything after
+    the value breaks the array.  The reader also takes a bare ``Infinity`` or ``INF`` for a number; texts
+    that have one outside their strings are refused.
     """
-    parsed = F.from_json(text, "variant", {"allowSingleQuotes": "false"})
-    first = F.regexp_extract(text, f"^{_WS}(\\S)", 1)
-    last = F.regexp_extract(text, f"(\\S){_WS}$", 1)
-    closes = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .otherwise(last.rlike("^[0-9A-Za-z]$"))
-    )
-    return F.when(closes, parsed)
+    mark = F.xxhash64(text)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")), "variant", {"allowSingleQuotes": "false"})
+    whole = (F.try_variant_get(pair, "$[1]", "long") == mark) & F.variant_get(pair, "$[2]", "variant").isNull()
+    endless = text.rlike("INF|Infinity") & F.regexp_replace(text, _STRING, "").rlike("INF|Infinity")
+    return F.when(whole & ~endless, F.variant_get(pair, "$[0]", "variant"))
 
 
 def json_kind(value: Column) -> Column:

@@ -77,7 +77,7 @@ def _with_fields(df: DataFrame, ok: Column, st: Column, bid: Column, data: Colum
         "_data_truthy": F.coalesce(
             F.when(c("data_kind") == "array", F.size("_data_arr") > 0)
             .when(c("data_kind") == "object", ~c("_data_empty_obj"))
-            .otherwise(json_truthy(c("_data"), c("data_kind"))),
+            .otherwise(json_truthy(c("_data"), json_kind(c("_data")))),
             F.lit(False),
         ),
     })

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import seconds_between, utc_day
@@ -80,27 +80,27 @@ def detect_power_anomalies(rows: DataFrame, z_threshold: float = 3.5, min_sample
     meter's (weekday, hour of day) slot; a slot with fewer than
     ``min_samples`` readings falls back to the meter's hour of day over all
     weekdays, then to the whole meter.  All three levels come from one
-    ``rollup`` aggregation (partial aggregation before the shuffle, so a meter
-    with a large share of the data costs one partial row per task), combined
-    into one row per slot and joined back to the readings once.  A reading is
+    aggregation per slot (partial aggregation before the shuffle, so a meter
+    with a large share of the data costs few partial rows per task), whose
+    small result is joined back to the readings once.  A reading is
     flagged when it lies more than ``z_threshold`` deviations from its normal.
     Output: the flagged readings and the normal used (``basis``).
     """
     g = as_table(rows, "gems").where(F.col("recorded_at").isNotNull() & _valid(F.col("total_w")))
     g = g.withColumn("hod", _hod(F.col("recorded_at"))).withColumn("dow", _dow(F.col("recorded_at")))
     w = F.col("total_w")
-    stats = g.rollup(*POINT, "hod", "dow").agg(
-        F.avg(w).alias("m"), F.stddev_samp(w).alias("s"), F.count(F.lit(1)).alias("n"),
-        F.grouping_id().alias("gid"),
+    slots = g.groupBy(*POINT, "hod", "dow").agg(
+        F.avg(w).alias("m1"), F.stddev_samp(w).alias("s1"), F.count(F.lit(1)).alias("n1"),
     )
-    # grouping_id bits follow the rollup columns (building, point, hod, dow).
-    week = stats.where(F.col("gid") == 0).select(*POINT, "hod", "dow", F.col("m").alias("m1"),
-                                                 F.col("s").alias("s1"), F.col("n").alias("n1"))
-    hour = stats.where(F.col("gid") == 1).select(*POINT, "hod", F.col("m").alias("m2"),
-                                                 F.col("s").alias("s2"), F.col("n").alias("n2"))
-    meter = stats.where(F.col("gid") == 3).select(*POINT, F.col("m").alias("m3"),
-                                                  F.col("s").alias("s3"), F.col("n").alias("n3"))
-    normal = week.join(hour, [*POINT, "hod"]).join(meter, POINT)
+    # Coarser levels are put together from the slots, of which a meter has at most 168.
+    squares = F.coalesce((F.col("n1") - 1) * F.col("s1") ** 2, F.lit(0.0)) + F.col("n1") * F.col("m1") ** 2
+    normal = slots
+    for k, keys in ((2, [*POINT, "hod"]), (3, POINT)):
+        over = Window.partitionBy(*keys)
+        n = F.sum("n1").over(over)
+        mean = F.sum(F.col("n1") * F.col("m1")).over(over) / n
+        spread = F.sqrt(F.greatest(F.sum(squares).over(over) - n * mean**2, F.lit(0.0)) / F.nullif(n - 1, F.lit(0)))
+        normal = normal.withColumns({f"n{k}": n, f"m{k}": mean, f"s{k}": spread})
     level = (
         F.when(F.col("n1") >= min_samples, F.lit(1))
         .when(F.col("n2") >= min_samples, F.lit(2))
@@ -173,7 +173,7 @@ def cluster_load_profiles(hourly: DataFrame, k: int = 8, seed: int = 7, max_iter
 
     profile[h] is the mean hourly energy at UTC hour-of-day h, divided by the
     profile's total; meters lacking an hour or with zero total are left out.
-    Spark ML's k-means is run to convergence and each meter is assigned to its
+    Spark ML's k-means is run until it converges (``max_iter`` is only the first limit) and each meter is assigned to its
     nearest centre (ties to the lower cluster).
     """
     from pyspark.ml.clustering import KMeans
@@ -190,5 +190,9 @@ def cluster_load_profiles(hourly: DataFrame, k: int = 8, seed: int = 7, max_iter
     if distinct <= 1:
         return shaped.select(*POINT, F.lit(0).alias("cluster"))
     vec = shaped.select(*POINT, array_to_vector("profile").alias("features"))
-    model = KMeans(k=min(k, distinct), seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vec)
+    while True:
+        model = KMeans(k=min(k, distinct), seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vec)
+        if model.summary.numIter < max_iter:
+            break
+        max_iter *= 4
     return model.transform(vec).select(*POINT, F.col("prediction").cast("int").alias("cluster"))

@@ -140,6 +140,10 @@ def building_id_mismatch(assessed: DataFrame) -> DataFrame:
     )
 
 
+# SQL casts also read numbers with a type's letter, such as 1.5d.
+_TYPED_NUMBER = r"[0-9.][dDfF]\s*$"
+
+
 def _audit_checks(e: Column, sensor_type: str) -> Column:
     """Violations of one object element against ``sensor_type``'s declared model."""
     checks = []
@@ -150,7 +154,7 @@ def _audit_checks(e: Column, sensor_type: str) -> Column:
             as_text = F.when(s == "STRING", F.variant_get(f, "$", "string"))
             floatish = (
                 (s == "VOID") | is_numeric_schema(s) | (s == "BOOLEAN")
-                | ((s == "STRING") & as_text.try_cast("double").isNotNull())
+                | ((s == "STRING") & as_text.try_cast("double").isNotNull() & ~as_text.rlike(_TYPED_NUMBER))
             )
             violation = F.when(f.isNull(), F.lit("missing_key")).when(~floatish, F.lit("not_float"))
         else:

@@ -24,6 +24,18 @@ def _pieces(df: DataFrame, ts: str, piece_seconds: int) -> DataFrame:
     return df.withColumn("_piece", F.floor(F.unix_micros(F.col(ts)) / F.lit(piece_seconds * 1_000_000)))
 
 
+def _with_summary(df: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the piece summary to its rows.
+
+    The null-safe comparison adds no filter to either side, so both keep the same input plan and
+    Spark computes it once.
+    """
+    names = {k: f"_of_{k}" for k in [*keys, "_piece"]}
+    summary = summary.withColumnsRenamed(names)
+    same = [F.col(k).eqNullSafe(F.col(renamed)) for k, renamed in names.items()]
+    return df.join(summary, same, "left").drop(*names.values())
+
+
 def with_previous(
     df: DataFrame, keys: list[str], ts: str, cols: list[str], piece_seconds: int = PIECE_SECONDS
 ) -> DataFrame:
@@ -43,7 +55,7 @@ def with_previous(
     carry = last.withColumn(
         "_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_piece"))
     ).drop("_last")
-    out = out.join(carry, [*keys, "_piece"], "left")
+    out = _with_summary(out, carry, keys)
     # The first row of a piece takes its previous row from the piece summary.
     out = out.withColumn("_first_in_piece", F.col(f"prev_{ts}").isNull())
     for c in cols:
@@ -73,7 +85,7 @@ def with_run_id(
     wp = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_piece.withColumn("_offset", F.coalesce(F.sum("_n").over(wp), F.lit(0))).drop("_n")
     return (
-        out.join(offsets, [*keys, "_piece"], "left")
+        _with_summary(out, offsets, keys)
         .withColumn("run_id", F.col("_offset") + F.col("_in_piece"))
         .drop("_piece", "_in_piece", "_offset")
     )

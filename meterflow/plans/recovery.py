@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,8 +118,13 @@ def unacknowledged(messages: DataFrame, store: TableStore) -> DataFrame:
     )
 
 
-def retry_rejected(messages: DataFrame, routes: DataFrame, store: TableStore, key: str) -> dict:
-    """Submit each unacknowledged message once more (its latest delivery) to the queue path."""
+def retry_rejected(messages: DataFrame, routes: DataFrame, store: TableStore, key: str | None = None) -> dict:
+    """Submit each unacknowledged message once more (its latest delivery) to the queue path.
+
+    ``key`` names the batch: a retry under an earlier key replaces what that one wrote, so a key is only
+    given to replay the same retry.  By default every retry has a key of its own.
+    """
+    key = key or f"retry-{uuid.uuid4().hex}"
     pending = unacknowledged(messages, store).select("receipt_handle")
     once = messages.join(pending, "receipt_handle", "left_semi").dropDuplicates(["receipt_handle"])
     return process_queue_batch(
@@ -124,17 +132,20 @@ def retry_rejected(messages: DataFrame, routes: DataFrame, store: TableStore, ke
     )
 
 
-def drain(messages: DataFrame, routes: DataFrame, store: TableStore, max_rounds: int = 10) -> DataFrame:
-    """Retry after each repair until a round writes nothing new; one summary row per round."""
-    spark = messages.sparkSession
-    summary = []
-    for n in range(1, max_rounds + 1):
-        before = unacknowledged(messages, store).count()
-        written = retry_rejected(messages, routes, store, f"retry-{n:04d}")
+def drain(messages: DataFrame, routes: DataFrame | Callable[[int], DataFrame], store: TableStore) -> DataFrame:
+    """Retry after each repair until a round writes nothing new; one summary row per round.
+
+    ``routes`` is the route table, or a function of the round's number (from 1) that returns it, so that
+    repairs between rounds take effect.
+    """
+    spark, summary, writing = messages.sparkSession, [], True
+    before = unacknowledged(messages, store).count()
+    while writing:
+        n = len(summary) + 1
+        written = sum(retry_rejected(messages, routes(n) if callable(routes) else routes, store).values())
         after = unacknowledged(messages, store).count()
-        summary.append((n, before, before - after, int(sum(written.values())), after))
-        if before == after:
-            break
+        summary.append((n, before, before - after, int(written), after))
+        before, writing = after, written > 0
     return spark.createDataFrame(
         summary, "round int, resubmitted long, drained long, rows_written long, remaining long"
     )
