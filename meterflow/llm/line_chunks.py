@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.tables import documents
 
 #: One line in so many ends a chunk.
-LINES_PER_CHUNK = 4
+LINES_PER_CHUNK = 3
 #: A line of at least so many words is a chunk of its own; others need two lines.
 LONG_LINE_WORDS = 50
 

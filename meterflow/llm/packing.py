@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterflow.llm.tables import documents
-from meterflow.llm.texts import WordMemory, gathered
+from meterflow.llm.texts import WordMemory, gathered, slices
 
 LENGTH = 4096
 END_OF_DOCUMENT = 2
@@ -166,7 +166,7 @@ def pack(docs: DataFrame, *, vocabulary: str | None = None, length: int = LENGTH
         def cut() -> np.ndarray:
             return _cuts(ids, np.cumsum(size - at), tokenizer.sentence_end, length)
 
-        for batch in batches:
+        for batch in slices(batches):
             found, offsets = tokenizer.encode(batch.column(1))
             docs_of_batch, first = batch.column(0).to_pylist(), 0
             while first < len(batch):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from meterflow.llm.tables import documents
-from meterflow.llm.texts import WordMemory, gathered, text_bytes
+from meterflow.llm.texts import WordMemory, gathered, slices, text_bytes
 
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -66,7 +66,7 @@ class Lattice:
         of = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         parts = [of.get(i, b"") for i in range(size)]
         self.letters, self.letter_offsets = np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-        self.memory = WordMemory(most=500_000)
+        self.memory = WordMemory(most=250_000)
 
     def _cuts_of_one(self, word: str) -> list[tuple[float, list[int]]]:
         """The likeliest ways to cut a word: (log probability, ids), best first."""
@@ -233,7 +233,7 @@ def sample_pieces(docs: DataFrame, *, vocabulary: str | None = None, samples: in
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = lattice(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-        for batch in batches:
+        for batch in slices(batches):
             words, first = cuts.words(batch.column(1))
             data, at = text_bytes(batch.column(1))
             rows = []

@@ -42,6 +42,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for work that needs much memory per row."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The column in runs of whole texts: (index of the first text, bytes, offsets)."""
     data, offsets = text_bytes(column)
@@ -100,7 +107,7 @@ class WordMemory:
     caller by numbering from 0 again.
     """
 
-    def __init__(self, most: int = 1_000_000):
+    def __init__(self, most: int = 400_000):
         self.most = most
         self.words = pa.array([], pa.large_string())
 
