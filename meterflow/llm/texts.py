@@ -43,10 +43,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, for work that needs much memory per row."""
+    """The same rows in smaller batches, for work that needs much memory per row.
+
+    Rows are copied: some of Arrow's text functions give wrong offsets for a view into a longer array.
+    """
     for batch in batches:
         for first in range(0, len(batch), rows):
-            yield batch.slice(first, rows)
+            yield batch.take(pa.array(np.arange(first, min(len(batch), first + rows))))
 
 
 def runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
