@@ -9,7 +9,7 @@ present, not NaN and not the -9999 device error code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import seconds_between, utc_day, utc_hour
@@ -153,7 +153,10 @@ def hourly_counter_interpolation(rows: DataFrame, max_gap_hours: int = 24) -> Da
     interpolated = hours.select(
         *POINT,
         F.timestamp_seconds(F.col("_h")).alias("hour"),
-        (F.col("prev_value") + (F.col("value") - F.col("prev_value")) * frac).alias("kwh_sum"),
+        # At a reading's own time the value is the reading, free of rounding.
+        F.when(frac == 1, F.col("value"))
+        .otherwise(F.col("prev_value") + (F.col("value") - F.col("prev_value")) * frac)
+        .alias("kwh_sum"),
     )
     # An hour equal to a reading time is produced by both adjacent pairs, with equal values.
     return interpolated.groupBy(*POINT, "hour").agg(F.first("kwh_sum").alias("kwh_sum"))
@@ -303,10 +306,19 @@ def reading_gaps(rows: DataFrame, threshold_seconds: int = 6 * 3600) -> DataFram
 
 def stuck_sensors(rows: DataFrame, min_run: int = 6) -> DataFrame:
     """Air-quality sensors repeating one value over at least ``min_run`` consecutive times."""
-    i = as_table(rows, "iaq").where(
+    return stuck_runs(as_table(rows, "iaq"), min_run)
+
+
+def stuck_runs(readings: DataFrame, min_run: int = 6) -> DataFrame:
+    """Runs of one repeated value, from readings with a point, ``value`` and ``recorded_at``.
+
+    Readings without a time or a value are left out and do not end a run.  Of several values
+    at one time the smallest counts.
+    """
+    present = readings.where(
         F.col("recorded_at").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value")
     )
-    series = i.groupBy(*POINT, "recorded_at").agg(F.min("value").alias("value"))
+    series = present.groupBy(*POINT, "recorded_at").agg(F.min("value").alias("value"))
     prev = with_previous(series, POINT, "recorded_at", ["value"])
     starts = prev.withColumn(
         "_start", F.col("prev_value").isNull() | (F.col("prev_value") != F.col("value"))
@@ -325,6 +337,70 @@ def stuck_sensors(rows: DataFrame, min_run: int = 6) -> DataFrame:
     )
 
 
+def power_vs_counter_energy(rows: DataFrame, max_gap_seconds: int = 3600) -> DataFrame:
+    """Per power meter: energy by its counter against energy implied by its power readings.
+
+    Both are summed over the same intervals between neighbouring readings: at most
+    ``max_gap_seconds`` long and without a fall of the counter.  A ratio far from 1 points to a
+    miswired or wrongly scaled meter; it is null where the counter stood still.
+    """
+    g = as_table(rows, "gems").where(
+        F.col("recorded_at").isNotNull() & valid(F.col("kwh_sum")) & valid(F.col("total_w"))
+    )
+    series = g.groupBy(*POINT, "recorded_at").agg(F.max(F.struct("kwh_sum", "total_w")).alias("_r")).select(
+        *POINT, "recorded_at", "_r.kwh_sum", "_r.total_w"
+    )
+    pairs = with_previous(series, POINT, "recorded_at", ["kwh_sum", "total_w"])
+    seconds = seconds_between(F.col("recorded_at"), F.col("prev_recorded_at"))
+    implied = (F.col("total_w") + F.col("prev_total_w")) / 2 * seconds / 3600 / 1000
+    return (
+        pairs.where((seconds <= max_gap_seconds) & (F.col("kwh_sum") >= F.col("prev_kwh_sum")))
+        .groupBy(*POINT)
+        .agg(
+            F.count(F.lit(1)).alias("intervals"),
+            F.sum(F.col("kwh_sum") - F.col("prev_kwh_sum")).alias("counter_kwh"),
+            F.sum(implied).alias("power_kwh"),
+        )
+        .withColumn("ratio", F.when(F.col("counter_kwh") != 0, F.col("power_kwh") / F.col("counter_kwh")))
+    )
+
+
+#: Column of the weekly report -> the counter (sensor type, column) it adds up.
+UTILITIES = {
+    "electricity": ("gems", "kwh_sum"),
+    "heat": ("heat", "cumulative_heat"),
+    "gas": ("gas", "cumulative_flow"),
+}
+
+
+def weekly_utility_report(rows: DataFrame) -> DataFrame:
+    """Electricity, heat and gas used per building and week (Monday, UTC), against the week before.
+
+    All three come from one pass over the counters.  A utility without increments that week is
+    null; a ratio is null unless the calendar week just before has a non-zero sum.
+    """
+    keys = ["sensor_type", "column", *POINT]
+    wanted = F.lit(False)
+    for sensor_type, column in UTILITIES.values():
+        wanted = wanted | ((F.col("sensor_type") == sensor_type) & (F.col("column") == column))
+    used = counter_increments(counter_long(rows).where(wanted), "_v", keys)
+    day = utc_day(F.col("recorded_at"))
+    # One row per building, type and day first, so the weekly step is small.
+    daily = used.groupBy("building_id", "sensor_type", day.alias("day")).agg(F.sum("increment").alias("used"))
+    weekly = daily.groupBy("building_id", F.trunc("day", "week").alias("week")).agg(
+        *[F.sum(F.when(F.col("sensor_type") == t, F.col("used"))).alias(u) for u, (t, _) in UTILITIES.items()],
+        F.count_distinct("day").alias("days_metered"),
+    )
+    # A building has one row per week, so its window stays small whatever the data volume.
+    w = Window.partitionBy("building_id").orderBy("week")
+    follows = F.lag("week").over(w) == F.date_sub("week", 7)
+    ratios = []
+    for u in UTILITIES:
+        before = F.when(follows, F.lag(u).over(w))
+        ratios.append(F.when(before != 0, F.col(u) / before).alias(f"{u}_ratio"))
+    return weekly.select("building_id", "week", *UTILITIES, *ratios, "days_metered")
+
+
 def counter_long(rows: DataFrame) -> DataFrame:
     """One row per (reading, cumulative counter column of its type), in one pass.
 

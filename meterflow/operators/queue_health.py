@@ -126,6 +126,38 @@ def acked_then_redelivered(messages: DataFrame, acks: DataFrame) -> DataFrame:
     )
 
 
+def consumer_cutover_check(outcomes: DataFrame, acks: DataFrame) -> DataFrame:
+    """Messages that the present consumer treats differently from the ingest rules.
+
+    ``outcomes`` are the judged deliveries (``reason`` null where the readings can be stored, which
+    ``_recs`` then holds).  'lost' is a message that was deleted though no delivery of it can be
+    stored, 'left_over' one that can be stored but was never deleted.
+    """
+    deleted = acks.where(F.col("outcome") == "deleted").groupBy("receipt_handle").agg(F.min("acked_at").alias("acked_at"))
+    ok = F.col("reason").isNull()
+    latest = F.struct("received_at", "receipt_handle")
+    judged = outcomes.select(
+        "message_id", "receipt_handle", "received_at", "reason",
+        F.coalesce(F.size("_recs"), F.lit(0)).cast("long").alias("_rows"),
+    )
+    per_message = judged.join(deleted, "receipt_handle", "left").groupBy("message_id").agg(
+        F.max(ok).alias("_storable"),
+        F.min("acked_at").alias("deleted_at"),
+        F.max_by("reason", latest).alias("reason"),
+        F.max_by("_rows", F.when(ok, latest)).alias("rows_at_stake"),
+    )
+    was_deleted = F.col("deleted_at").isNotNull()
+    lost = was_deleted & ~F.col("_storable")
+    left_over = F.col("_storable") & ~was_deleted
+    return per_message.where(lost | left_over).select(
+        "message_id",
+        F.when(lost, F.lit("lost")).otherwise(F.lit("left_over")).alias("verdict"),
+        F.when(lost, F.col("reason")).alias("reason"),
+        "deleted_at",
+        F.when(left_over, F.col("rows_at_stake")).alias("rows_at_stake"),
+    )
+
+
 def ack_latency(acks: DataFrame, messages: DataFrame) -> DataFrame:
     """Seconds from receiving a delivery to its delete attempt, per worker (exact nearest rank)."""
     joined = acks.join(_deliveries(messages).drop("message_id"), "receipt_handle")

@@ -248,6 +248,14 @@ def ack_latency(spark, data_dir):
     return queue_health.ack_latency(read_table(spark, data_dir, "ack_log"), _messages(spark, data_dir))
 
 
+def consumer_cutover_check(spark, data_dir):
+    """Messages deleted though unusable, and usable ones never deleted, before a change of consumer."""
+    out = queue_outcomes(
+        _messages(spark, data_dir), _routes(spark, data_dir), keep=("message_id", "receipt_handle", "received_at")
+    )
+    return queue_health.consumer_cutover_check(out, read_table(spark, data_dir, "ack_log"))
+
+
 def message_size_profile(spark, data_dir):
     """Body sizes and payload counts per envelope sensor type."""
     return profiles.message_size_profile(env.decode_envelopes(_messages(spark, data_dir), keep=()))
@@ -399,6 +407,21 @@ def stuck_sensors(spark, data_dir):
     return metrics.stuck_sensors(_rows(spark, data_dir))
 
 
+def stuck_sensors_check(spark, data_dir):
+    """Frozen air-quality sensors among the readings stored by earlier loads."""
+    return metrics.stuck_runs(read_table(spark, data_dir, "iaq_history"))
+
+
+def power_vs_counter_energy(spark, data_dir):
+    """Counted against implied energy per power meter, to find miswired ones."""
+    return metrics.power_vs_counter_energy(_rows(spark, data_dir))
+
+
+def weekly_utility_report(spark, data_dir):
+    """Electricity, heat and gas per building and week, against the week before."""
+    return metrics.weekly_utility_report(_rows(spark, data_dir))
+
+
 def counter_resets(spark, data_dir):
     """Drops in cumulative counters."""
     return metrics.counter_resets(_rows(spark, data_dir))

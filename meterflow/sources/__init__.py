@@ -8,7 +8,7 @@ from meterflow.sources.tables import (
     SENSOR_ROUTES_SCHEMA,
     read_table,
 )
-from meterflow.sources.inbox import read_inbox_stream, stage_inbox
+from meterflow.sources.inbox import read_inbox_stream, stage_inbox, stream_table
 
 __all__ = [
     "ACK_LOG_SCHEMA",
@@ -19,4 +19,5 @@ __all__ = [
     "read_inbox_stream",
     "read_table",
     "stage_inbox",
+    "stream_table",
 ]

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.sources.tables import QUEUE_MESSAGES_SCHEMA
+from meterflow.sources.tables import QUEUE_MESSAGES_SCHEMA, SCHEMAS, table_path
+
+#: Input bytes of one micro-batch when a whole table is streamed (a file is never split).
+BATCH_BYTES = "64g"
 
 
 def read_inbox_stream(
@@ -29,6 +32,20 @@ def read_inbox_stream(
     )
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: str = BATCH_BYTES) -> DataFrame:
+    """Stream table ``name`` of ``data_dir`` where it lies, in micro-batches of about ``batch_bytes``.
+
+    Nothing is copied and the batches follow no order.  The table may be one file or a folder of files.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    if fs.getFileStatus(path).isDirectory():
+        return stream.parquet(path.toString())
+    # A stream reads folders; the filter leaves the one file.
+    return stream.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
+
+
 def stage_inbox(
     df: DataFrame, inbox_dir: str, slices: int, order_by: str = "received_at", files_per_slice: int = 1
 ) -> int:

@@ -47,6 +47,24 @@ ACK_LOG_SCHEMA = T.StructType([
     T.StructField("worker", T.StringType()),
 ])
 
+# Air-quality readings stored by earlier loads.
+IAQ_HISTORY_SCHEMA = T.StructType([
+    T.StructField("reading_id", T.LongType()),
+    T.StructField("building_id", T.StringType()),
+    T.StructField("measurement_point_id", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("recorded_at", T.TimestampType()),
+])
+
+# Columns of each target table that exists before a load.
+TARGET_TABLES_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("fields", T.ArrayType(T.StructType([
+        T.StructField("name", T.StringType()),
+        T.StructField("data_type", T.StringType()),
+    ]))),
+])
+
 # Configured target table per sensor type.
 SENSOR_ROUTES_SCHEMA = T.StructType([
     T.StructField("sensor_type", T.StringType()),
@@ -60,6 +78,8 @@ SCHEMAS = {
     "record_lines": RECORD_LINES_SCHEMA,
     "ack_log": ACK_LOG_SCHEMA,
     "sensor_routes": SENSOR_ROUTES_SCHEMA,
+    "iaq_history": IAQ_HISTORY_SCHEMA,
+    "target_tables": TARGET_TABLES_SCHEMA,
 }
 
 
