@@ -84,7 +84,11 @@ def _raw_fields(x: Column, st: Column) -> Column:
     return F.struct(*parts)
 
 
-def _checked_fields(r: Column, st: Column) -> Column:
+#: Text that is exactly a JSON number.
+_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+
+
+def _checked_fields(r: Column, st: Column, text_numbers: bool) -> Column:
     """Stage 2: check each field's JSON type and convert it."""
 
     def text_of(x: Column) -> tuple[Column, Column]:
@@ -96,6 +100,8 @@ def _checked_fields(r: Column, st: Column) -> Column:
     def number_of(x: Column) -> tuple[Column, Column]:
         s = F.schema_of_variant(x)
         num = F.coalesce(is_numeric_schema(s), F.lit(False))
+        if text_numbers:
+            num = num | F.coalesce((s == "STRING") & F.try_variant_get(x, "$", "string").rlike(_NUMBER), F.lit(False))
         bad = x.isNotNull() & ~num & (s != "VOID")
         return F.coalesce(bad, F.lit(False)), F.when(num, F.try_variant_get(x, "$", "double"))
 
@@ -141,26 +147,27 @@ def _final_fields(c: Column, pos: Column) -> Column:
 
 
 @per_context
-def _fitted_column() -> Column:
+def _fitted_column(text_numbers: bool) -> Column:
     """The fitted readings of a delivery, from ``_elems`` and ``sensor_type`` (built once)."""
     st = F.col("sensor_type")
     shaped = F.transform(F.col("_elems"), _element_shape)
     raw = F.transform(shaped, lambda x: _raw_fields(x, st))
-    checked = F.transform(raw, lambda r: _checked_fields(r, st))
+    checked = F.transform(raw, lambda r: _checked_fields(r, st, text_numbers))
     final = F.transform(checked, lambda c, i: _final_fields(c, i.cast("int")))
     return F.when(known_type(st), final)
 
 
-def fit_readings(decoded: DataFrame) -> DataFrame:
+def fit_readings(decoded: DataFrame, text_numbers: bool = False) -> DataFrame:
     """Fit every reading element of each delivery; add per-delivery verdict columns.
 
     Adds ``_recs`` (array of fitted readings: pos, record_kind, status,
     building_id, measurement_point_id, recorded_at_text, m0.., violating),
     ``_has_bad``, ``_n_violating`` and ``_first_violating``.  Only rows with a
     known sensor type are fitted; others get NULL.  Each stage is one
-    ``transform`` over the elements, so a field is decoded once.
+    ``transform`` over the elements, so a field is decoded once.  With
+    ``text_numbers`` a measure given as text that is a JSON number is that number.
     """
-    df = decoded.withColumn("_recs", _fitted_column()).drop("_elems")
+    df = decoded.withColumn("_recs", _fitted_column(text_numbers)).drop("_elems")
     df = materialize_row(df)
     recs = F.coalesce(F.col("_recs"), F.array())
     violators = F.filter(F.col("_recs"), lambda r: r["violating"])

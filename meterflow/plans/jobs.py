@@ -86,10 +86,10 @@ def _append_types(store: TableStore, judged: DataFrame, accepted, route_map, typ
 
 
 def _with_write_failures(judged: DataFrame, failures: dict) -> DataFrame:
-    """Final reason and category once the writes are known."""
+    """Final reason and category once the writes are known; a delivery without readings had nothing to write."""
     if not failures:
         return judged
-    failed = F.col("sensor_type").isin(*failures)
+    failed = F.col("sensor_type").isin(*failures) & (F.size("_recs") > 0)
     analysis = F.col("sensor_type").isin(*[t for t, (cat, _) in failures.items() if cat == "ANALYSIS"])
     reason = F.coalesce(F.col("reason"), F.when(failed, F.lit("write_failed")))
     return judged.withColumn("reason", reason).withColumn("category", category_of(reason, analysis))
@@ -105,6 +105,7 @@ def process_queue_batch(
     rejects_table: str = REJECTS_TABLE,
     ledger_table: str = LEDGER_TABLE,
     scope: str = "message",
+    targets: TableStore | None = None,
 ) -> dict:
     """Judge and write one batch of queue deliveries; return rows written per type.
 
@@ -114,7 +115,8 @@ def process_queue_batch(
     ``after_appends`` is called between the reading appends and the ledger
     (used to test crash recovery).  ``scope`` 'message' rejects only the
     failing delivery; 'group' holds back every delivery of a type in the
-    batch when one of them fails.
+    batch when one of them fails.  ``targets`` holds the reading tables where
+    they are kept apart from the rejects and the ledger.
     """
     judged = apply_routes(assess_messages(messages, "queue"), route_map)
     if scope == "group":
@@ -133,7 +135,7 @@ def process_queue_batch(
         }
         with_rows = [t for t in types if per_type.get(t)]
         failures: dict = {}
-        _append_types(store, judged, ok, route_map, with_rows, batch_key, failures)
+        _append_types(targets or store, judged, ok, route_map, with_rows, batch_key, failures)
         final = _with_write_failures(judged, failures)
         if after_appends is not None:
             after_appends()
@@ -214,7 +216,8 @@ def backfill_queue(messages: DataFrame, routes: DataFrame, store: TableStore, la
 
 
 def ingest_envelopes(
-    requests: DataFrame, routes: DataFrame, store: TableStore, on_error: str = "reject"
+    requests: DataFrame, routes: DataFrame, store: TableStore, on_error: str = "reject",
+    targets: TableStore | None = None,
 ) -> DataFrame:
     """Direct path over a table of requests; returns one outcome row per request.
 
@@ -232,7 +235,7 @@ def ingest_envelopes(
         key = f"d{uuid.uuid4().hex[:12]}"
         present = [r["sensor_type"] for r in judged.where(ok).select("sensor_type").distinct().collect()]
         failures: dict = {}
-        _append_types(store, judged, ok, route_map, [t for t in KNOWN_TYPES if t in present], key, failures)
+        _append_types(targets or store, judged, ok, route_map, [t for t in KNOWN_TYPES if t in present], key, failures)
         final = _with_write_failures(judged, failures)
         out = final.select(
             "request_id",
@@ -343,6 +346,69 @@ def ingest_records(
         judged.unpersist()
 
 
+def load_record_lines(
+    lines: DataFrame, routes: DataFrame, store: TableStore, targets: TableStore | None = None
+) -> DataFrame:
+    """Append the bare readings of all known sensor types in one pass; one row per non-blank line.
+
+    Lines of other types are left out.  Rejected lines, also those whose table refused the write, go to
+    ``record_rejects`` with their reason.
+    """
+    route_map = load_routes(routes)
+    judged = assess_lines(lines.where(F.col("sensor_type").isin(*KNOWN_TYPES)), route_map).where(~F.col("blank"))
+    judged = judged.withColumn("category", category_of(F.col("reason"))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        key = f"r{uuid.uuid4().hex[:12]}"
+        ok = F.col("reason").isNull()
+        present = {r["sensor_type"] for r in judged.where(ok).select("sensor_type").distinct().collect()}
+        failures: dict = {}
+        _append_types(targets or store, judged, ok, route_map, [t for t in KNOWN_TYPES if t in present], key, failures)
+        final = _with_write_failures(judged, failures)
+        store.append(
+            final.where(~ok).select("line_id", "file_path", "line_no", "line", "reason"), "record_rejects", key
+        )
+        store.append(
+            final.select(
+                "line_id", "file_path", "line_no", "sensor_type",
+                F.when(ok, F.lit("written")).otherwise(F.lit("rejected")).alias("status"), "reason",
+            ),
+            "line_outcomes", key,
+        )
+        return store.read("line_outcomes")
+    finally:
+        judged.unpersist()
+
+
+def load_summary(targets: TableStore, route_map: dict[str, str | None], **sources: DataFrame) -> DataFrame:
+    """Each routed table as read back by name, with the readings that every source appended to it.
+
+    A source has ``sensor_type`` and ``rows`` (readings written); its count is named after it.
+    """
+    tables = sorted({t for t in route_map.values() if t})
+    spark = targets.spark
+    out = spark.createDataFrame([(t,) for t in tables], "table_name string")
+    for name, written in sources.items():
+        per_table = written.groupBy(route_of(F.col("sensor_type"), route_map).alias("table_name")).agg(
+            F.sum("rows").cast("long").alias(name)
+        )
+        out = out.join(per_table, "table_name", "left")
+    stored = None
+    for t in tables:
+        if not targets.exists(t):
+            continue
+        seen = targets.read(t).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(F.struct("building_id", "measurement_point_id")).alias("points"),
+            F.count(F.when(F.col("recorded_at").isNull(), F.lit(1))).alias("null_times"),
+            F.min("recorded_at").alias("first_recorded_at"),
+            F.max("recorded_at").alias("last_recorded_at"),
+        ).select(F.lit(t).alias("table_name"), "*")
+        stored = seen if stored is None else stored.unionByName(seen)
+    if stored is None:
+        raise ValueError("none of the routed tables exists")
+    return out.join(stored, "table_name", "left").na.fill(0)
+
+
 def backfill_file_summary(lines: DataFrame, routes: DataFrame) -> DataFrame:
     """Per backfill file: lines, blank, written, rejected, error and load count."""
     judged = assess_lines(lines, load_routes(routes))

@@ -12,6 +12,7 @@ from meterflow.operators.envelopes import known_type
 from meterflow.operators.outcomes import load_routes, queue_outcomes
 from meterflow.plans.jobs import GROUP_FAILURES, LEDGER_TABLE, REJECTS_TABLE, process_queue_batch
 from meterflow.plans.store import TableStore
+from meterflow.session import landed
 from meterflow.streaming.queue_stream import start_ingest_stream
 
 RETRY_LEDGER = "retry_ledger"
@@ -126,7 +127,8 @@ def retry_rejected(messages: DataFrame, routes: DataFrame, store: TableStore, ke
     """
     key = key or f"retry-{uuid.uuid4().hex}"
     pending = unacknowledged(messages, store).select("receipt_handle")
-    once = messages.join(pending, "receipt_handle", "left_semi").dropDuplicates(["receipt_handle"])
+    # Written down, as the choice of messages depends on the ledger that the retry extends.
+    once = landed(messages.join(pending, "receipt_handle", "left_semi").dropDuplicates(["receipt_handle"]), "resubmitted")
     return process_queue_batch(
         once, load_routes(routes), store, key, rejects_table=RETRY_REJECTS, ledger_table=RETRY_LEDGER,
     )

@@ -9,6 +9,9 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ from meterflow.operators.outcomes import (
     typed_readings,
 )
 from meterflow.operators.outcomes import classify_errors as _classify_errors
-from meterflow.plans import jobs
+from meterflow.plans import jobs, repair
 from meterflow.plans.recovery import (
     crash_and_resume,
     drain,
@@ -32,11 +35,14 @@ from meterflow.plans.recovery import (
     retry_rejected,
     unacknowledged,
 )
-from meterflow.plans.store import TableStore
+from meterflow.plans.store import NamedTables, TableStore
+from meterflow.schemas import table_schema
 from meterflow.session import prepare_session, run_dir
-from meterflow.sources import read_inbox_stream, read_table, stage_inbox
+from meterflow.sources import read_table, stage_inbox, stream_table
 from meterflow.streaming import queue_stream as qs
 
+logger = logging.getLogger(__name__)
+
 # Replays stage the inbox as this many time slices (micro-batches).
 INBOX_SLICES = 4
 
@@ -74,10 +80,9 @@ def _inbox(spark: SparkSession, data_dir: str, root: str) -> str:
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inbox read back as a stream, one time slice per micro-batch, and landed as a table."""
+    """The queue table read as a stream and landed as a table."""
     root, store = _workspace(spark, "read-messages")
-    inbox = _inbox(spark, data_dir, root)
-    stream = read_inbox_stream(spark, inbox, max_files_per_trigger=_files_per_batch(spark))
+    stream = stream_table(spark, data_dir, "queue_messages")
     q = (
         stream.writeStream.foreachBatch(lambda b, i: store.append(b, "inbox_copy", f"m{i:010d}"))
         .option("checkpointLocation", f"{root}/checkpoint")
@@ -476,18 +481,63 @@ def cluster_load_profiles(spark, data_dir):
 # --- ingest jobs -------------------------------------------------------------------------
 
 
-def ingest_stream_tables(spark: SparkSession, data_dir: str, label: str = "ingest", late_after_seconds=None):
-    """Run the queue stream over the whole inbox; return its store and the route map."""
+def ingest_stream_tables(
+    spark: SparkSession, data_dir: str, label: str = "ingest", late_after_seconds=None, targets: TableStore | None = None
+):
+    """Run the queue stream over the whole queue table, where it lies; return the store it wrote."""
+    prepare_session(spark)
     root, store = _workspace(spark, label)
-    inbox = _inbox(spark, data_dir, root)
-    q = qs.start_ingest_stream(
-        spark, inbox, _routes(spark, data_dir), store, f"{root}/checkpoint",
-        _files_per_batch(spark), late_after_seconds=late_after_seconds,
-    )
-    q.awaitTermination()
+    qs.start_ingest(
+        stream_table(spark, data_dir, "queue_messages"), _routes(spark, data_dir), store, f"{root}/checkpoint",
+        late_after_seconds=late_after_seconds, targets=targets,
+    ).awaitTermination()
     return store
 
 
+def _named_tables(spark: SparkSession, label: str, create: bool = True) -> NamedTables:
+    """Named tables in a new database of their own, which lies in the shared folder."""
+    root = run_dir(spark, label)
+    database = root.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{root}'")
+    return NamedTables(spark, database, create)
+
+
+def load_all_sources(spark, data_dir):
+    """Queue messages, direct requests and backfill files loaded into the same named tables, read back by name."""
+    targets = _named_tables(spark, "loaded_tables")
+    routes = _routes(spark, data_dir)
+    route_map = load_routes(routes)
+    for sensor_type, table in route_map.items():
+        if table and not targets.exists(table):
+            targets.create(table, [(f.name, f.dataType.simpleString()) for f in table_schema(sensor_type).fields])
+    store = ingest_stream_tables(spark, data_dir, "load", targets=targets)
+    requests = jobs.ingest_envelopes(read_table(spark, data_dir, "api_requests"), routes, store, targets=targets)
+    lines = jobs.load_record_lines(read_table(spark, data_dir, "record_lines"), routes, store, targets)
+    written = F.col("rows_written").alias("rows")
+    summary = jobs.load_summary(
+        targets, route_map,
+        queue_rows=store.read(jobs.LEDGER_TABLE).select("sensor_type", written),
+        api_rows=requests.select("sensor_type", written),
+        file_rows=lines.where(F.col("status") == "written").select("sensor_type", F.lit(1).alias("rows")),
+    )
+    return summary.select(
+        "table_name", "queue_rows", "api_rows", "file_rows", "rows", "points", "null_times",
+        "first_recorded_at", "last_recorded_at",
+    )
+
+
+def write_failed_isolation(spark, data_dir):
+    """The queue job against target tables of which some are missing or have another layout."""
+    targets = _named_tables(spark, "given_tables", create=False)
+    # The list of target tables is configuration: one row per table.
+    for table in read_table(spark, data_dir, "target_tables").collect():
+        try:
+            targets.create(table["table_name"], [(f["name"], f["data_type"]) for f in table["fields"]])
+        except (AnalysisException, ParseException) as exc:  # no table can have this layout, so it stays missing
+            logger.warning("cannot create %s: %s", table["table_name"], exc)
+    return ingest_stream_tables(spark, data_dir, "isolation", targets=targets).read(jobs.LEDGER_TABLE)
+
+
 def ingest_stream(spark, data_dir):
     """The queue stream over the whole inbox; returns its delivery ledger."""
     return ingest_stream_tables(spark, data_dir).read(jobs.LEDGER_TABLE)
@@ -587,6 +637,19 @@ def retry_until_drained(spark, data_dir):
     return drain(_messages(spark, data_dir), _routes(spark, data_dir), store)
 
 
+def repair_rejects(spark, data_dir):
+    """Rejected messages after harmless faults were corrected: what was stored and what was set aside."""
+    store = ingest_stream_tables(spark, data_dir, "repair")
+    return repair.repair_rejects(_messages(spark, data_dir), _routes(spark, data_dir), store)
+
+
+def backfill_missing_readings(spark, data_dir):
+    """Readings of the backfill files that the live tables lack, added once."""
+    _, store = _workspace(spark, "missing")
+    repair.store_live_readings(_messages(spark, data_dir), store)
+    return repair.backfill_missing_readings(read_table(spark, data_dir, "record_lines"), store)
+
+
 def append_readings(spark, data_dir):
     """The gems readings appended twice to an empty table, read back."""
     _, store = _workspace(spark, "append")

@@ -1,7 +1,7 @@
 """Table store: the routed reading tables, the rejects table and the delivery ledger.
 
-Each table is a folder of Parquet files (the format is a parameter; a
-catalog format such as Iceberg fits the same calls).  An append is a
+Each table is a folder of Parquet files (the format is a parameter), or, with
+``NamedTables``, a table of the session catalog.  An append is a
 dynamic-partition overwrite of one ``ingest_batch`` partition: re-running a
 micro-batch under the same key replaces its own earlier output and touches
 nothing else, so a replay after a crash adds no duplicate, while distinct
@@ -20,6 +20,14 @@ class SchemaMismatch(ValueError):
     """The rows to append do not have the target table's columns and types."""
 
 
+def _columns_of(schema) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
+def _in_any_order(columns: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    return sorted((name.lower(), data_type) for name, data_type in columns)
+
+
 class TableStore:
     """Tables kept under one root folder, one sub-folder per table name."""
 
@@ -46,28 +54,78 @@ class TableStore:
     def schema(self, table: str):
         return self.spark.read.format(self.fmt).load(self.location(table)).drop(BATCH_COLUMN).schema
 
+    def columns(self, table: str) -> list[tuple[str, str]] | None:
+        """Names and types of an existing table's columns, in its order; None if there is no such table."""
+        if table not in self._known and self.exists(table):
+            self._known[table] = _columns_of(self.schema(table))
+        return self._known.get(table)
+
     def check_schema(self, df: DataFrame, table: str) -> None:
-        """Refuse rows whose columns or types differ from the existing table."""
-        want = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-        have = self._known.get(table)
-        if have is None and self.exists(table):
-            have = [(f.name, f.dataType.simpleString()) for f in self.schema(table).fields]
-            self._known[table] = have
-        if have is not None and have != want:
+        """Refuse rows whose columns or types differ from the existing table; order and letter case do not matter."""
+        want, have = _columns_of(df.schema), self.columns(table)
+        if have is not None and _in_any_order(have) != _in_any_order(want):
             raise SchemaMismatch(f"schema of {table!r} is {have}, rows to append have {want}")
 
+    def _as_stored(self, df: DataFrame, table: str, batch_key: str) -> DataFrame:
+        """``df`` with the table's column order and the batch column."""
+        self.check_schema(df, table)
+        order = self._known.setdefault(table, _columns_of(df.schema))
+        return df.select(*[F.col(f"`{name}`") for name, _ in order], F.lit(batch_key).alias(BATCH_COLUMN))
+
     def append(self, df: DataFrame, table: str, batch_key: str) -> None:
         """Append ``df`` to ``table`` as batch ``batch_key`` (idempotent per key)."""
-        self.check_schema(df, table)
         (
-            df.withColumn(BATCH_COLUMN, F.lit(batch_key))
+            self._as_stored(df, table, batch_key)
             .write.format(self.fmt)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)
             .save(self.location(table))
         )
-        self._known.setdefault(table, [(f.name, f.dataType.simpleString()) for f in df.schema.fields])
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.location(table)).drop(BATCH_COLUMN)
+
+
+class NamedTables(TableStore):
+    """Tables of the session catalog, addressed by name, with the same calls as a folder store.
+
+    With ``database`` all tables live there, and dots in their names become underscores; without it
+    names are used as they are.  ``create`` False refuses appends to tables that do not exist.
+    """
+
+    def __init__(self, spark: SparkSession, database: str | None = None, create: bool = True):
+        super().__init__(spark, "")
+        self.database = database
+        self.create_missing = create
+
+    def name_of(self, table: str) -> str:
+        return f"{self.database}.{table.replace('.', '_')}" if self.database else table
+
+    def exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.name_of(table))
+
+    def schema(self, table: str):
+        return self.read(table).schema
+
+    def create(self, table: str, columns: list[tuple[str, str]]) -> None:
+        """Create an empty table with the given column names and types."""
+        fields = ", ".join(f"`{name}` {data_type}" for name, data_type in columns)
+        self.spark.sql(
+            f"CREATE TABLE {self.name_of(table)} ({fields}, {BATCH_COLUMN} STRING) "
+            f"USING {self.fmt} PARTITIONED BY ({BATCH_COLUMN})"
+        )
+
+    def append(self, df: DataFrame, table: str, batch_key: str) -> None:
+        if not self.exists(table):
+            if not self.create_missing:
+                raise SchemaMismatch(f"there is no table {self.name_of(table)!r}")
+            self.create(table, _columns_of(df.schema))
+        # Naming the partition leaves all others as they are.  A micro-batch has a session of its own.
+        df.sparkSession.sql(
+            f"INSERT OVERWRITE {self.name_of(table)} PARTITION ({BATCH_COLUMN} = '{batch_key}') SELECT * FROM {{rows}}",
+            rows=self._as_stored(df, table, batch_key).drop(BATCH_COLUMN),
+        )
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.table(self.name_of(table)).drop(BATCH_COLUMN)

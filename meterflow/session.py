@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Within a JSON object a repeated key takes its last value, as in Python's
 # json module; Spark's variant parser refuses such objects unless told so.
@@ -42,3 +42,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def landed(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that later steps and lost executors do not compute it again."""
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

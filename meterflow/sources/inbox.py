@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meterflow.sources.tables import QUEUE_MESSAGES_SCHEMA, SCHEMAS, table_path
 
 #: Input bytes of one micro-batch when a whole table is streamed (a file is never split).
-BATCH_BYTES = "64g"
+BATCH_BYTES = 64 << 30
 
 
 def read_inbox_stream(
@@ -32,7 +32,7 @@ def read_inbox_stream(
     )
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: str = BATCH_BYTES) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream table ``name`` of ``data_dir`` where it lies, in micro-batches of about ``batch_bytes``.
 
     Nothing is copied and the batches follow no order.  The table may be one file or a folder of files.

@@ -47,16 +47,30 @@ def start_ingest_stream(
     store: TableStore,
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
+    **options,
+) -> StreamingQuery:
+    """Start the queue ingest stream over an inbox folder; ``options`` as in ``start_ingest``."""
+    return start_ingest(read_inbox_stream(spark, inbox_dir, max_files_per_trigger), routes, store, checkpoint_dir, **options)
+
+
+def start_ingest(
+    messages: DataFrame,
+    routes: DataFrame,
+    store: TableStore,
+    checkpoint_dir: str,
     trigger: str | None = "availableNow",
     late_after_seconds: int | None = None,
     hook=None,
     scope: str = "message",
+    targets: TableStore | None = None,
 ) -> StreamingQuery:
-    """Start the queue ingest stream; routes are re-read at every micro-batch.
+    """Start the queue ingest over a stream of deliveries; routes are re-read at every micro-batch.
 
     ``hook(batch_id, stage)`` is called with stage 'start' and
     'after_appends' (between the reading appends and the ledger); raising
     from it stops the query there, which is how crash recovery is tested.
+    ``targets`` holds the reading tables where they are kept apart from the
+    rejects and the ledger.
     """
     run = _run_key(checkpoint_dir)
 
@@ -66,11 +80,10 @@ def start_ingest_stream(
         after = (lambda: hook(batch_id, "after_appends")) if hook is not None else None
         process_queue_batch(
             batch, load_routes(routes), store, f"{run}-{batch_id:010d}", late_after_seconds, after,
-            scope=scope,
+            scope=scope, targets=targets,
         )
 
-    stream = read_inbox_stream(spark, inbox_dir, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
+    writer = messages.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, trigger).start()
 
 
