@@ -20,7 +20,7 @@ from meterflow.functions.json import (
 )
 from meterflow.plans.barrier import materialize_row, spread_rows
 from meterflow.schemas import KNOWN_TYPES
-from meterflow.session import prepare_session
+from meterflow.session import landed, prepare_session
 
 # Delivery identity carried by most operators.
 IDS = ("message_id", "receipt_handle")
@@ -205,13 +205,18 @@ def accept_envelopes(requests: DataFrame) -> DataFrame:
     )
 
 
-def filter_known_types(messages: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
-    """Deliveries whose envelope is an object with a known ``sensor_type`` string."""
-    d = decoded if decoded is not None else decode_envelopes(messages, keep=IDS)
-    return d.where((F.col("parse_status") == "ok") & known_type(F.col("sensor_type"))).select(
-        "message_id", "receipt_handle", "sensor_type"
+def split_known_types(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deliveries whose envelope is an object with a known ``sensor_type`` string, and all others with their body."""
+    d = decode_envelopes(messages, keep=IDS)
+    known = (F.col("parse_status") == "ok") & known_type(F.col("sensor_type"))
+    judged = landed(
+        d.select(*IDS, "sensor_type", "parse_status", known.alias("_known"), F.when(~known, F.col("body")).alias("body")),
+        "known-types",
+    )
+    return (
+        judged.where("_known").select(*IDS, "sensor_type"),
+        judged.where("NOT _known").select(*IDS, "sensor_type", "parse_status", "body"),
     )
-
 
 
 def require_envelope_fields(messages: DataFrame) -> DataFrame:

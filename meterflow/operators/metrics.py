@@ -688,3 +688,18 @@ SELECT * EXCLUDE (sent_at, receipt_handle, pos, rk) FROM (
   FROM gems_keyed g WHERE recorded_at IS NOT NULL
 ) WHERE rk = 1
 """
+
+# Over a view ``iaq_history`` with the columns that ``stuck_runs`` takes.
+STUCK_RUNS_SQL = """
+WITH series AS (
+    SELECT building_id, measurement_point_id, recorded_at, min(value) AS value
+    FROM iaq_history WHERE recorded_at IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) GROUP BY ALL
+), numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY building_id, measurement_point_id ORDER BY recorded_at)
+            - row_number() OVER (PARTITION BY building_id, measurement_point_id, value ORDER BY recorded_at) AS run
+    FROM series
+)
+SELECT building_id, measurement_point_id, min(recorded_at) AS run_start, max(recorded_at) AS run_end, value,
+       count(*) AS run_length
+FROM numbered GROUP BY building_id, measurement_point_id, value, run HAVING count(*) >= 6
+"""

@@ -160,16 +160,6 @@ def queue_outcomes(messages: DataFrame, routes: DataFrame, keep=None) -> DataFra
     return apply_routes(assess_messages(messages, "queue", keep=keep), load_routes(routes))
 
 
-def classify_errors(messages: DataFrame, routes: DataFrame) -> DataFrame:
-    """The rejects: each rejected delivery with reason, category and body."""
-    out = queue_outcomes(messages, routes, keep=("message_id", "receipt_handle"))
-    return out.where(F.col("reason").isNotNull()).select(
-        "message_id", "receipt_handle", "sensor_type",
-        F.col("envelope_building_id").alias("building_id"),
-        "reason", "category", "body",
-    )
-
-
 # --- accepted readings ------------------------------------------------------------
 
 READING_KEYS = ("message_id", "receipt_handle", "sent_at", "received_at", "sender_id")

@@ -53,7 +53,7 @@ def _targets(route_map: dict[str, str | None], types) -> dict[str, list[str]]:
     return out
 
 
-def _append_types(store: TableStore, judged: DataFrame, accepted, route_map, types, batch_key, failures):
+def append_types(store: TableStore, judged: DataFrame, accepted, route_map, types, batch_key, failures):
     """Append the readings of ``types``, one append per target table; record failures.
 
     Types routed to one table are unioned into a single append, so no two
@@ -135,7 +135,7 @@ def process_queue_batch(
         }
         with_rows = [t for t in types if per_type.get(t)]
         failures: dict = {}
-        _append_types(targets or store, judged, ok, route_map, with_rows, batch_key, failures)
+        append_types(targets or store, judged, ok, route_map, with_rows, batch_key, failures)
         final = _with_write_failures(judged, failures)
         if after_appends is not None:
             after_appends()
@@ -235,7 +235,7 @@ def ingest_envelopes(
         key = f"d{uuid.uuid4().hex[:12]}"
         present = [r["sensor_type"] for r in judged.where(ok).select("sensor_type").distinct().collect()]
         failures: dict = {}
-        _append_types(targets or store, judged, ok, route_map, [t for t in KNOWN_TYPES if t in present], key, failures)
+        append_types(targets or store, judged, ok, route_map, [t for t in KNOWN_TYPES if t in present], key, failures)
         final = _with_write_failures(judged, failures)
         out = final.select(
             "request_id",
@@ -362,7 +362,7 @@ def load_record_lines(
         ok = F.col("reason").isNull()
         present = {r["sensor_type"] for r in judged.where(ok).select("sensor_type").distinct().collect()}
         failures: dict = {}
-        _append_types(targets or store, judged, ok, route_map, [t for t in KNOWN_TYPES if t in present], key, failures)
+        append_types(targets or store, judged, ok, route_map, [t for t in KNOWN_TYPES if t in present], key, failures)
         final = _with_write_failures(judged, failures)
         store.append(
             final.where(~ok).select("line_id", "file_path", "line_no", "line", "reason"), "record_rejects", key

@@ -10,35 +10,61 @@ from pyspark.sql import functions as F
 
 from meterflow.operators.envelopes import known_type
 from meterflow.operators.outcomes import load_routes, queue_outcomes
-from meterflow.plans.jobs import GROUP_FAILURES, LEDGER_TABLE, REJECTS_TABLE, process_queue_batch
+from meterflow.plans.jobs import GROUP_FAILURES, LEDGER_TABLE, REJECTS_TABLE, append_types, process_queue_batch
 from meterflow.plans.store import TableStore
 from meterflow.session import landed
 from meterflow.streaming.queue_stream import start_ingest_stream
 
 RETRY_LEDGER = "retry_ledger"
 RETRY_REJECTS = "retry_rejects"
+GROUP_REJECTS = "held_groups"
 
 
-def group_scope_outcomes(messages: DataFrame, routes: DataFrame, batch_seconds: int = 60) -> DataFrame:
-    """Group failure scope: one bad delivery holds back its type's group in the batch.
+def write_by_group(messages: DataFrame, routes: DataFrame, store: TableStore, batch_seconds: int = 60) -> DataFrame:
+    """Group failure scope: write a group only if all of it passes; one row per group.
 
-    A batch is the ``batch_seconds`` slice of ``received_at`` (UTC minute by
-    default); a group is one known sensor type within one batch.  Groups of
-    other types in the same batch are unaffected.
+    A batch is the ``batch_seconds`` slice of ``received_at`` (UTC minute by default); a group is one
+    known sensor type within one batch.  One bad delivery holds back its group, which goes to the rejects
+    table as a whole, unacknowledged; groups of other types in the same batch are written.
     """
-    judged = queue_outcomes(messages, routes, keep=("received_at",)).where(
+    route_map = load_routes(routes)
+    judged = queue_outcomes(messages, routes, keep=("message_id", "receipt_handle", "received_at")).where(
         (F.col("parse_status") == "ok") & known_type(F.col("sensor_type"))
     )
     start = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / batch_seconds) * batch_seconds)
-    bad = F.col("reason").isin(*GROUP_FAILURES)
-    groups = judged.groupBy(start.alias("batch_start"), "sensor_type").agg(
+    judged = landed(
+        judged.select(
+            start.alias("batch_start"), "message_id", "receipt_handle", "sensor_type", "body", "_recs", "reason",
+            F.col("reason").isin(*GROUP_FAILURES).alias("_bad"),
+        ),
+        "groups",
+    )
+    group = ["batch_start", "sensor_type"]
+    bad_groups = judged.where("_bad").select(*[F.col(c).alias(f"_of_{c}") for c in group]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group]
+
+    key, failures = f"groups-{uuid.uuid4().hex}", {}
+    passed = judged.join(bad_groups, same, "left_anti")
+    append_types(store, passed, F.lit(True), route_map, [t for t in route_map if route_map[t]], key, failures)
+    # A type whose table refused the rows failed in all its groups that had any.
+    refused = F.col("sensor_type").isin(*failures) & (F.size("_recs") > 0) if failures else F.lit(False)
+    bad = F.coalesce(F.col("_bad"), F.lit(False)) | refused
+    groups = judged.groupBy(*group).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count(F.when(bad, F.lit(1))).alias("bad_deliveries"),
         F.sum(F.coalesce(F.size("_recs"), F.lit(0))).cast("long").alias("_rows"),
     )
     held = F.col("bad_deliveries") > 0
+    held_groups = groups.where(held).select(*[F.col(c).alias(f"_of_{c}") for c in group])
+    store.append(
+        judged.join(held_groups, same, "left_semi").select(
+            "batch_start", "message_id", "receipt_handle", "sensor_type",
+            F.coalesce("reason", F.when(refused, F.lit("write_failed")), F.lit("held_by_group")).alias("reason"), "body",
+        ),
+        GROUP_REJECTS, key,
+    )
     return groups.select(
-        "batch_start", "sensor_type", "deliveries", "bad_deliveries",
+        *group, "deliveries", "bad_deliveries",
         F.when(held, F.lit("held")).otherwise(F.lit("written")).alias("status"),
         F.when(held, F.lit(0)).otherwise(F.col("_rows")).cast("long").alias("rows_written"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterflow.operators.envelopes import data_usable, decode_envelopes, known_type
 from meterflow.operators.outcomes import accepted_readings, as_table, load_routes, reading_rows, route_of
 from meterflow.operators.readings import fit_readings
-from meterflow.plans.jobs import _append_types, assess_lines
+from meterflow.plans.jobs import append_types, assess_lines
 from meterflow.plans.recovery import RETRY_LEDGER, unacknowledged
 from meterflow.plans.store import TableStore
 from meterflow.schemas import KNOWN_TYPES
@@ -64,7 +64,7 @@ def repair_rejects(messages: DataFrame, routes: DataFrame, store: TableStore) ->
     key, failures = f"repair-{uuid.uuid4().hex}", {}
     good = F.coalesce(F.col("_usable") & (F.size("_recs") > 0), F.lit(False))
     present = {r["sensor_type"] for r in judged.where(good).select("sensor_type").distinct().collect()}
-    _append_types(store, judged, good, route_map, [t for t in KNOWN_TYPES if t in present], key, failures)
+    append_types(store, judged, good, route_map, [t for t in KNOWN_TYPES if t in present], key, failures)
     repaired = good & ~F.col("sensor_type").isin(*failures) if failures else good
 
     faulty = judged.where(repaired).select("message_id", "receipt_handle", "sensor_type", "_texts", F.inline("_faulty"))

@@ -10,6 +10,7 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,19 +27,18 @@ from meterflow.operators.outcomes import (
     route_of,
     typed_readings,
 )
-from meterflow.operators.outcomes import classify_errors as _classify_errors
 from meterflow.plans import jobs, repair
 from meterflow.plans.recovery import (
     crash_and_resume,
     drain,
-    group_scope_outcomes,
     retry_rejected,
     unacknowledged,
+    write_by_group,
 )
 from meterflow.plans.store import NamedTables, TableStore
 from meterflow.schemas import table_schema
 from meterflow.session import prepare_session, run_dir
-from meterflow.sources import read_table, stage_inbox, stream_table
+from meterflow.sources import land_heartbeat, read_inbox_stream, read_table, stage_inbox, stream_table
 from meterflow.streaming import queue_stream as qs
 
 logger = logging.getLogger(__name__)
@@ -105,8 +105,11 @@ def accept_envelopes(spark, data_dir):
 
 
 def filter_known_types(spark, data_dir):
-    """Deliveries whose sensor_type is exactly one of the five known types."""
-    return env.filter_known_types(_messages(spark, data_dir))
+    """Deliveries whose sensor_type is exactly one of the five known types; the others go to the rejects table."""
+    _, store = _workspace(spark, "known-types")
+    known, others = env.split_known_types(_messages(spark, data_dir))
+    store.append(others, jobs.REJECTS_TABLE, "t0000000001")
+    return known
 
 
 def require_envelope_fields(spark, data_dir):
@@ -170,8 +173,10 @@ def test_readings(spark, data_dir):
 
 
 def classify_errors(spark, data_dir):
-    """The rejects: every rejected delivery with reason, category and body."""
-    return _classify_errors(_messages(spark, data_dir), _routes(spark, data_dir))
+    """The rejects table as the queue stream wrote it: every rejected delivery with reason, category and body."""
+    return ingest_stream_tables(spark, data_dir, "rejects").read(jobs.REJECTS_TABLE).select(
+        "message_id", "receipt_handle", "sensor_type", "building_id", "reason", "category", "body"
+    )
 
 
 def audit_records(spark, data_dir):
@@ -609,8 +614,9 @@ def backfill_file_summary(spark, data_dir):
 
 
 def isolate_failures(spark, data_dir):
-    """Group failure scope per (minute of receipt, sensor type)."""
-    return group_scope_outcomes(_messages(spark, data_dir), _routes(spark, data_dir))
+    """Groups (minute of receipt, sensor type) written as a whole or held back as a whole."""
+    _, store = _workspace(spark, "groups")
+    return write_by_group(_messages(spark, data_dir), _routes(spark, data_dir), store)
 
 
 def ingest_stream_restart(spark, data_dir):
@@ -692,6 +698,23 @@ def stream_reject_alerts(spark, data_dir):
     return qs.reject_alerts_result(store)
 
 
+def stream_unacked_deliveries(spark, data_dir):
+    """Deliveries not deleted within ten seconds, from the streams of deliveries and of delete attempts."""
+    root, store = _workspace(spark, "unacked")
+    messages, acks = read_table(spark, data_dir, "queue_messages"), read_table(spark, data_dir, "ack_log")
+    # Only these columns are staged; the bodies stay where they are.
+    messages = messages.select("receipt_handle", "message_id", "sender_id", "received_at")
+    inputs = [(f"{root}/deliveries", messages, "received_at"), (f"{root}/acks", acks, "acked_at")]
+    last = max(t for _, df, at in inputs for t in df.agg(F.max(at)).first() if t is not None)
+    streams = []
+    for inbox, df, at in inputs:
+        stage_inbox(df, inbox, INBOX_SLICES, at)
+        land_heartbeat(spark, inbox, df.schema, **{at: last + timedelta(days=1), "outcome": "deleted"})
+        streams.append(read_inbox_stream(spark, inbox, schema=df.schema))
+    qs.start_unacked_deliveries(*streams, store, f"{root}/checkpoint").awaitTermination()
+    return store.read("unacked_deliveries")
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed gems table: every reading of every accepted power-meter message."""
     return gems_readings(spark, data_dir)

@@ -8,7 +8,7 @@ from meterflow.sources.tables import (
     SENSOR_ROUTES_SCHEMA,
     read_table,
 )
-from meterflow.sources.inbox import read_inbox_stream, stage_inbox, stream_table
+from meterflow.sources.inbox import land_heartbeat, read_inbox_stream, stage_inbox, stream_table
 
 __all__ = [
     "ACK_LOG_SCHEMA",
@@ -16,6 +16,7 @@ __all__ = [
     "QUEUE_MESSAGES_SCHEMA",
     "RECORD_LINES_SCHEMA",
     "SENSOR_ROUTES_SCHEMA",
+    "land_heartbeat",
     "read_inbox_stream",
     "read_table",
     "stage_inbox",

@@ -75,3 +75,13 @@ def stage_inbox(
         part = part.repartition(files_per_slice) if files_per_slice > 1 else part.coalesce(1)
         part.write.mode("append").parquet(inbox_dir)
     return len(edges) - 1
+
+
+def land_heartbeat(spark: SparkSession, inbox_dir: str, schema, **values) -> None:
+    """Land one row with the given values, all others null, after the files already in the inbox.
+
+    A stream only judges what lies behind its newest row; a heartbeat with a later time lets it finish
+    with the rows before it when a bounded input ends.
+    """
+    row = tuple(values.get(name) for name in schema.names)
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(inbox_dir)

@@ -241,3 +241,36 @@ def latest_per_point_result(store: TableStore) -> DataFrame:
         F.max_by(F.struct(*payload), F.col(BATCH_COLUMN)).alias("_s")
     ).select(*keys, *[F.col(f"_s.{c}").alias(c) for c in payload])
 
+
+def start_unacked_deliveries(
+    deliveries: DataFrame, acks: DataFrame, store: TableStore, checkpoint_dir: str,
+    timeout_seconds: int = 10, lateness: str = "10 minutes", trigger: str | None = "availableNow",
+) -> StreamingQuery:
+    """Report each delivery that was not deleted within ``timeout_seconds`` of its receipt, once.
+
+    Joins the stream of deliveries with that of delete attempts.  A delivery is judged, and leaves the
+    state, when both streams have passed its timeout by ``lateness``.
+    """
+    received = (
+        deliveries.select("receipt_handle", "message_id", "sender_id", "received_at")
+        .withWatermark("received_at", lateness)
+        .dropDuplicatesWithinWatermark(["receipt_handle"])
+        .withColumn("overdue_at", F.col("received_at") + F.make_dt_interval(secs=F.lit(timeout_seconds)))
+    )
+    deleted = (
+        acks.where(F.col("outcome") == "deleted")
+        .select(F.col("receipt_handle").alias("deleted_handle"), "acked_at")
+        .withWatermark("acked_at", lateness)
+    )
+    in_time = F.expr(
+        "receipt_handle = deleted_handle AND acked_at >= received_at "
+        f"AND acked_at <= received_at + INTERVAL {int(timeout_seconds)} SECONDS"
+    )
+    overdue = received.join(deleted, in_time, "left_outer").where(F.col("deleted_handle").isNull())
+    writer = (
+        overdue.select("receipt_handle", "message_id", "sender_id", "received_at", "overdue_at")
+        .writeStream.outputMode("append")
+        .foreachBatch(_updates_sink(store, "unacked_deliveries", checkpoint_dir))
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    return _trigger(writer, trigger).start()

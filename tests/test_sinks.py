@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from meterflow.operators.outcomes import load_routes
+from meterflow.operators.outcomes import load_routes, queue_outcomes
 from meterflow.plans.jobs import LEDGER_TABLE, REJECTS_TABLE, process_queue_batch
 from meterflow.plans.recovery import RETRY_LEDGER, retry_rejected, unacknowledged
 from meterflow.plans.store import SchemaMismatch, TableStore
@@ -24,7 +24,14 @@ def test_mismatched_table_fails_its_type_only(spark, small_dir, tmp_path):
     assert gems_failed.where(F.col("category") != "ANALYSIS").count() == 0
     ledger = store.read(LEDGER_TABLE)
     assert ledger.where((F.col("sensor_type") == "iaq") & (F.col("status") == "acknowledged")).count() > 0
-    assert ledger.where((F.col("sensor_type") == "gems") & (F.col("status") == "acknowledged")).count() == 0
+    # Of the gems messages, exactly those without readings had nothing to write and are acknowledged.
+    acknowledged = ledger.where((F.col("sensor_type") == "gems") & (F.col("status") == "acknowledged"))
+    empty = queue_outcomes(messages, read_table(spark, small_dir, "sensor_routes")).where(
+        (F.col("sensor_type") == "gems") & F.col("reason").isNull() & (F.size("_recs") == 0)
+    )
+    assert sorted(r["receipt_handle"] for r in acknowledged.collect()) == sorted(
+        r["receipt_handle"] for r in empty.collect()
+    )
 
     # Repair: route gems to a fresh table and retry the rejected messages once each.
     repaired = dict(route_map, gems="telemetry.gems_repaired")
@@ -53,8 +60,6 @@ def test_schema_check_refuses_mismatch(spark, tmp_path):
 
 
 def test_group_scope_holds_back_whole_type(spark, small_dir, tmp_path):
-    from meterflow.operators.outcomes import queue_outcomes
-
     messages = read_table(spark, small_dir, "queue_messages")
     routes = read_table(spark, small_dir, "sensor_routes")
     route_map = load_routes(routes)
