@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 # A JSON string, to be taken out before looking for bare words.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
+#: Stands before the text of a number that is held as a string, since decoding would write it in another way.
+EXACT_NUMBER = "\ufdd0"
+
+# An id or time given as a number that would lose its text: 7.0 is decoded as 7, 1e3 as 1000.0 and -0 as 0.
+_INEXACT_ID = (
+    r'((?<!\\)"(?:building_id|measurement_point_id|recorded_at)"[ \t\r\n]*:[ \t\r\n]*)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)|-0)(?=[ \t\r\n]*[,}])"
+)
+
 
 def parse_json_text(text: Column) -> Column:
     """Decode JSON text into a VARIANT; NULL when the text is not JSON.
@@ -23,15 +32,27 @@ def parse_json_text(text: Column) -> Column:
     The reader stops after the first complete value and ignores what follows.  The text is therefore
     read as the first element of an array whose second and last one is the text's hash: anything after
     the value breaks the array.  The reader also takes a bare ``Infinity`` or ``INF`` for a number; texts
-    that have one outside their strings are refused.
+    that have one outside their strings are refused.  Ids given as numbers keep their text, see
+    ``EXACT_NUMBER``; ``json_kind`` and ``json_text`` know of it.
     """
     mark = F.xxhash64(text)
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")), "variant", {"allowSingleQuotes": "false"})
+    exact = F.regexp_replace(text, _INEXACT_ID, f'$1"{EXACT_NUMBER}$2"')
+    pair = F.from_json(F.concat(F.lit("["), exact, F.lit(","), mark.cast("string"), F.lit("]")), "variant", {"allowSingleQuotes": "false"})
     whole = (F.try_variant_get(pair, "$[1]", "long") == mark) & F.variant_get(pair, "$[2]", "variant").isNull()
     endless = text.rlike("INF|Infinity") & F.regexp_replace(text, _STRING, "").rlike("INF|Infinity")
     return F.when(whole & ~endless, F.variant_get(pair, "$[0]", "variant"))
 
 
+def is_exact_number(string: Column) -> Column:
+    """Whether a VARIANT string holds the text of a number."""
+    return F.variant_get(string, "$", "string").startswith(EXACT_NUMBER)
+
+
+def text_of_id(value: Column) -> Column:
+    """The value of a VARIANT string, or the text of a number."""
+    return F.replace(F.variant_get(value, "$", "string"), F.lit(EXACT_NUMBER), F.lit(""))
+
+
 def json_kind(value: Column) -> Column:
     """JSON type of a VARIANT: absent, null, object, array, string, number, boolean."""
     schema = F.schema_of_variant(value)
@@ -40,7 +61,7 @@ def json_kind(value: Column) -> Column:
         .when(schema == "VOID", F.lit("null"))
         .when(schema.startswith("OBJECT"), F.lit("object"))
         .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema == "STRING", F.lit("string"))
+        .when(schema == "STRING", F.when(is_exact_number(value), F.lit("number")).otherwise(F.lit("string")))
         .when(schema == "BOOLEAN", F.lit("boolean"))
         .when(is_numeric_schema(schema), F.lit("number"))
         .otherwise(F.lit("other"))
@@ -57,7 +78,7 @@ def is_numeric_schema(schema: Column) -> Column:
 
 def json_text(value: Column, kind: Column) -> Column:
     """String value of a JSON string, or the text of a JSON number; else NULL."""
-    return F.when(kind.isin("string", "number"), F.variant_get(value, "$", "string"))
+    return F.when(kind.isin("string", "number"), text_of_id(value))
 
 
 def json_string(value: Column, kind: Column) -> Column:
@@ -75,7 +96,7 @@ def json_truthy(value: Column, kind: Column) -> Column:
     return (
         F.when(kind.isin("absent", "null"), F.lit(False))
         .when(kind == "string", F.variant_get(value, "$", "string") != "")
-        .when(kind == "number", F.coalesce(F.try_variant_get(value, "$", "double") != 0, F.lit(True)))
+        .when(kind == "number", F.coalesce(json_text(value, kind).try_cast("double") != 0, F.lit(True)))
         .when(kind == "boolean", F.variant_get(value, "$", "boolean"))
         .when(kind == "array", F.size(F.try_variant_get(value, "$", "array<variant>")) > 0)
         .when(kind == "object", F.schema_of_variant(value) != "OBJECT<>")

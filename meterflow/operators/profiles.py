@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.json import is_numeric_schema
+from meterflow.functions.json import is_exact_number, is_numeric_schema
 from meterflow.functions.times import utc_day
 from meterflow.operators.envelopes import flattened_elements
 from meterflow.operators.outcomes import load_routes, route_of
@@ -158,7 +158,7 @@ def _audit_checks(e: Column, sensor_type: str) -> Column:
             )
             violation = F.when(f.isNull(), F.lit("missing_key")).when(~floatish, F.lit("not_float"))
         else:
-            violation = F.when(f.isNull(), F.lit("missing_key")).when(s != "STRING", F.lit("not_string"))
+            violation = F.when(f.isNull(), F.lit("missing_key")).when((s != "STRING") | is_exact_number(f), F.lit("not_string"))
         checks.append(F.struct(F.lit(name).alias("field"), violation.alias("violation")))
     return F.filter(F.array(*checks), lambda c: c["violation"].isNotNull())
 

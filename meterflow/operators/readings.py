@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.json import is_numeric_schema
+from meterflow.functions.json import is_numeric_schema, text_of_id
 from meterflow.functions.memo import per_context
 from meterflow.functions.times import parse_iso_timestamp
 from meterflow.operators.envelopes import IDS, decode_envelopes, known_type
@@ -94,7 +94,7 @@ def _checked_fields(r: Column, st: Column, text_numbers: bool) -> Column:
     def text_of(x: Column) -> tuple[Column, Column]:
         s = F.schema_of_variant(x)
         bad = F.coalesce((s == "BOOLEAN") | s.startswith("OBJECT") | s.startswith("ARRAY"), F.lit(False))
-        text = F.when((s == "STRING") | is_numeric_schema(s), F.variant_get(x, "$", "string"))
+        text = F.when((s == "STRING") | is_numeric_schema(s), text_of_id(x))
         return bad, text
 
     def number_of(x: Column) -> tuple[Column, Column]:

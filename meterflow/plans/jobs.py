@@ -38,6 +38,9 @@ from meterflow.schemas import KNOWN_TYPES
 # Reading tables appended at the same time within one batch.
 MAX_CONCURRENT_APPENDS = 4
 
+# Message text that a backfill works on at a time.
+BACKFILL_BYTES = 64 << 30
+
 REJECTS_TABLE = "rejects"
 LEDGER_TABLE = "ledger"
 LATE_TABLE = "late_readings"
@@ -205,10 +208,39 @@ def ledger_of(final: DataFrame) -> DataFrame:
     )
 
 
-def backfill_queue(messages: DataFrame, routes: DataFrame, store: TableStore, late_after_seconds=None) -> DataFrame:
-    """Run the queue path once over a bounded table; returns the ledger as written."""
-    key = f"b{uuid.uuid4().hex[:12]}"
-    process_queue_batch(messages, load_routes(routes), store, key, late_after_seconds)
+def receipt_chunks(messages: DataFrame, chunk_bytes: int) -> list[DataFrame]:
+    """The deliveries in parts of about ``chunk_bytes`` of message text, cut by their time of receipt.
+
+    Every delivery is in exactly one part; those without a time are in the first.
+    """
+    size = messages.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    parts = -(-size // chunk_bytes)
+    if parts < 2:
+        return [messages]
+    shares = [k / parts for k in range(1, parts)]
+    cuts = messages.agg(F.percentile_approx(F.unix_micros("received_at"), shares)).first()[0] or []
+    cuts = [F.timestamp_micros(F.lit(cut)) for cut in sorted(set(cuts))]
+    at = F.col("received_at")
+    if not cuts:
+        return [messages]
+    return [
+        messages.where(at.isNull() | (at < cuts[0])),
+        *[messages.where((at >= low) & (at < high)) for low, high in zip(cuts[:-1], cuts[1:])],
+        messages.where(at >= cuts[-1]),
+    ]
+
+
+def backfill_queue(
+    messages: DataFrame, routes: DataFrame, store: TableStore, late_after_seconds=None, chunk_bytes: int = BACKFILL_BYTES
+) -> DataFrame:
+    """Run the queue path once over a bounded table; returns the ledger as written.
+
+    The table is worked through in chunks, each a batch with a key of its own, so that what is held at a
+    time does not grow with the table.
+    """
+    run, route_map = f"b{uuid.uuid4().hex[:12]}", load_routes(routes)
+    for n, chunk in enumerate(receipt_chunks(messages, chunk_bytes)):
+        process_queue_batch(chunk, route_map, store, f"{run}-{n:06d}", late_after_seconds)
     return store.read(LEDGER_TABLE).where(F.lit(True))
 
 

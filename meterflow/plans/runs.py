@@ -28,6 +28,7 @@ from meterflow.operators.outcomes import (
     typed_readings,
 )
 from meterflow.plans import jobs, repair
+from meterflow.plans.keyed import merge_into, read_keyed
 from meterflow.plans.recovery import (
     crash_and_resume,
     drain,
@@ -37,7 +38,7 @@ from meterflow.plans.recovery import (
 )
 from meterflow.plans.store import NamedTables, TableStore
 from meterflow.schemas import table_schema
-from meterflow.session import prepare_session, run_dir
+from meterflow.session import landed, prepare_session, run_dir
 from meterflow.sources import land_heartbeat, read_inbox_stream, read_table, stage_inbox, stream_table
 from meterflow.streaming import queue_stream as qs
 
@@ -445,12 +446,10 @@ def building_daily_summary(spark, data_dir):
 def merge_gems_readings(spark, data_dir):
     """Gems readings upserted into a keyed table; merging the same input twice changes nothing."""
     root, store = _workspace(spark, "gems-merge")
-    rows = _rows(spark, data_dir)
-    first = metrics.merge_gems_readings(rows)
-    store.append(first, "gems_keyed", "v0000000001")
-    again = metrics.merge_gems_readings(rows, store.read("gems_keyed"))
-    store.append(again, "gems_keyed_v2", "v0000000002")
-    return store.read("gems_keyed_v2").drop("sent_at", "receipt_handle", "pos")
+    rows = landed(metrics.merge_gems_readings(_rows(spark, data_dir)), "gems")
+    for version in (1, 2):
+        merge_into(store, "gems_keyed", rows, [*metrics.POINT, "recorded_at"], ["sent_at", "receipt_handle", "pos"], version)
+    return read_keyed(store, "gems_keyed").drop("day", "sent_at", "receipt_handle", "pos")
 
 
 def approx_distinct_points(spark, data_dir):

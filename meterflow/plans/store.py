@@ -83,8 +83,12 @@ class TableStore:
             .save(self.location(table))
         )
 
+    def read_batches(self, table: str) -> DataFrame:
+        """The table's rows with the key of the batch that wrote each."""
+        return self.spark.read.format(self.fmt).load(self.location(table))
+
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.location(table)).drop(BATCH_COLUMN)
+        return self.read_batches(table).drop(BATCH_COLUMN)
 
 
 class NamedTables(TableStore):
@@ -127,5 +131,5 @@ class NamedTables(TableStore):
             rows=self._as_stored(df, table, batch_key).drop(BATCH_COLUMN),
         )
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.name_of(table)).drop(BATCH_COLUMN)
+    def read_batches(self, table: str) -> DataFrame:
+        return self.spark.table(self.name_of(table))

@@ -18,17 +18,23 @@ table.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.times import seconds_between
-from meterflow.operators.outcomes import REASONS, apply_routes, assess_messages, load_routes, reading_rows
+from meterflow.operators.outcomes import REASONS, apply_routes, as_table, assess_messages, load_routes, reading_rows
 from meterflow.plans.jobs import process_queue_batch
-from meterflow.plans.store import BATCH_COLUMN, TableStore
+from meterflow.plans.store import TableStore
+from meterflow.schemas import KNOWN_TYPES, MAX_MEASURES
 from meterflow.sources.inbox import read_inbox_stream
 
+# What a measurement point is known by.
+_POINT = ("sensor_type", "building_id", "measurement_point_id")
+
 
 def _run_key(checkpoint_dir: str) -> str:
     return "s" + hashlib.sha1(checkpoint_dir.encode()).hexdigest()[:10]
@@ -143,25 +149,50 @@ def start_dedupe_readings(
     spark: SparkSession, inbox_dir: str, store: TableStore, checkpoint_dir: str,
     max_files_per_trigger: int = 1, lateness: str = "4 days", trigger: str | None = "availableNow",
 ) -> StreamingQuery:
-    """One row per (type, building, point, time) with its earliest receipt; state bounded by the watermark."""
+    """Write each reading once, to a table per sensor type, whatever the number of its copies.
+
+    A reading is a (type, building, point, time); its first copy's measures are kept, with their receipt.
+    The state is bounded by the watermark.  It remembers in which micro-batch a reading first came, so
+    that copies in later ones are not written again.
+    """
     rows = _in_window_rules(_accepted_stream_readings(spark, inbox_dir, max_files_per_trigger))
+    measures = F.struct(*[F.col(f"m{i}") for i in range(MAX_MEASURES)])
     firsts = (
-        rows.withWatermark("recorded_at", lateness)
+        rows.withColumn("_batch", F.current_timestamp()).withWatermark("recorded_at", lateness)
         .groupBy("sensor_type", "building_id", "measurement_point_id", "recorded_at")
-        .agg(F.min("received_at").alias("first_received_at"))
-    )
-    writer = (
-        firsts.writeStream.outputMode("update")
-        .foreachBatch(_updates_sink(store, "deduped_readings", checkpoint_dir))
-        .option("checkpointLocation", checkpoint_dir)
+        .agg(
+            F.min("received_at").alias("first_received_at"),
+            F.min_by(measures, F.struct("received_at", "receipt_handle", "pos")).alias("_m"),
+            F.min("_batch").alias("_first_batch"),
+        )
+        # Within a micro-batch this is one fixed time, also when the batch is replayed.
+        .where(F.col("_first_batch") == F.current_timestamp())
+        .select("sensor_type", "building_id", "measurement_point_id", "recorded_at", "first_received_at", "_m.*")
     )
+    run = _run_key(checkpoint_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for sensor_type in KNOWN_TYPES:
+                store.append(as_table(batch, sensor_type, "first_received_at"), f"deduped_{sensor_type}", f"{run}-{batch_id:010d}")
+        finally:
+            batch.unpersist()
+
+    writer = firsts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, trigger).start()
 
 
 def dedupe_result(store: TableStore) -> DataFrame:
-    return store.read("deduped_readings").groupBy(
-        "sensor_type", "building_id", "measurement_point_id", "recorded_at"
-    ).agg(F.min("first_received_at").alias("first_received_at"))
+    """The keys and first receipts of all deduplicated readings."""
+    keys = ["building_id", "measurement_point_id", "recorded_at", "first_received_at"]
+    parts = [
+        store.read(f"deduped_{t}").select(F.lit(t).alias("sensor_type"), *keys)
+        for t in KNOWN_TYPES if store.exists(f"deduped_{t}")
+    ]
+    if not parts:
+        return store.spark.createDataFrame([], "sensor_type string, building_id string, measurement_point_id string, recorded_at timestamp, first_received_at timestamp")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def start_reject_alerts(
@@ -214,7 +245,11 @@ def start_latest_per_point(
     spark: SparkSession, inbox_dir: str, store: TableStore, checkpoint_dir: str,
     max_files_per_trigger: int = 1, trigger: str | None = "availableNow",
 ) -> StreamingQuery:
-    """Current-state table per point, updated incrementally at each micro-batch."""
+    """Merge each micro-batch into a table with the current state of every point.
+
+    The table has one row per point after every micro-batch.  It is kept twice: a batch reads the copy of
+    the batch before it and writes the other one, so that a replay finds its input unchanged.
+    """
     rows = _accepted_stream_readings(spark, inbox_dir, max_files_per_trigger).where(
         F.col("recorded_at").isNotNull()
     )
@@ -224,22 +259,33 @@ def start_latest_per_point(
         F.count(F.lit(1)).alias("readings"),
         F.max("sent_at").alias("last_sent_at"),
     )
-    writer = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(_updates_sink(store, "point_state", checkpoint_dir))
-        .option("checkpointLocation", checkpoint_dir)
-    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        before, now = (f"point_state_{(batch_id + k) % 2}" for k in (1, 0))
+        version = F.lit(batch_id).cast("long")
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merged = batch.withColumn("version", version)
+            if batch_id and store.exists(before):
+                new = batch.select(*[F.col(c).alias(f"_new_{c}") for c in _POINT])
+                same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in _POINT])
+                kept = store.read(before).join(new, same, "left_anti")
+                merged = merged.unionByName(kept.withColumn("version", version))
+            store.append(merged, now, _run_key(checkpoint_dir))
+        finally:
+            batch.unpersist()
+
+    writer = state.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, trigger).start()
 
 
 def latest_per_point_result(store: TableStore) -> DataFrame:
-    """The point-state table: each point's row from its latest update."""
-    keys = ["sensor_type", "building_id", "measurement_point_id"]
-    t = store.spark.read.format(store.fmt).load(store.location("point_state"))
-    payload = ["first_recorded_at", "last_recorded_at", "readings", "last_sent_at"]
-    return t.groupBy(*keys).agg(
-        F.max_by(F.struct(*payload), F.col(BATCH_COLUMN)).alias("_s")
-    ).select(*keys, *[F.col(f"_s.{c}").alias(c) for c in payload])
+    """The point-state table as the last micro-batch left it."""
+    copies = [store.read(t) for t in ("point_state_0", "point_state_1") if store.exists(t)]
+    if not copies:
+        raise ValueError("no micro-batch has written the point state yet")
+    versions = [c.agg(F.max("version")).first()[0] for c in copies]
+    return copies[versions.index(max(versions))].drop("version")
 
 
 def start_unacked_deliveries(

@@ -1,11 +1,14 @@
 """What counts as JSON, as a time, as a number and as present; the bodies are made up for these tests."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import parse_iso_timestamp
 from meterflow.operators.envelopes import decode_envelopes
 from meterflow.operators.profiles import audit_records
+from meterflow.operators.readings import apply_schema
 from meterflow.plans.jobs import process_queue_batch
 from meterflow.operators.outcomes import load_routes
 from meterflow.plans.recovery import drain
@@ -62,3 +65,18 @@ def test_a_second_retry_keeps_what_the_first_wrote(spark, tmp_path):
     rounds = drain(messages, lambda n: routes(iaq="air", test="air"), store).collect()
     assert [(r.rows_written, r.remaining) for r in rounds] == [(1, 0), (0, 0)]
     assert sorted(r.measurement_point_id for r in store.read("air").collect()) == ["iaq", "test"]
+
+
+def test_ids_that_are_numbers_keep_their_text(spark):
+    reading = '{"building_id": %s, "measurement_point_id":%s , "recorded_at": "2026-03-01", "value": 7.0}'
+    texts = ["7", "7.0", "7.10", "1e3", "-0", "0.0", '"7.0"', '"a \\"building_id\\": 7.0, b"']
+    bodies = [f'{{"sensor_type": "iaq", "building_id": {t}, "data": [{reading % (t, t)}]}}' for t in texts]
+    rows = spark.createDataFrame([(n, "h", b) for n, b in enumerate(bodies)], "message_id long, receipt_handle string, body string")
+    want = [json.loads(t) if t.startswith('"') else t for t in texts]
+    found = apply_schema(rows).orderBy("message_id").collect()
+    assert [(r.status, r.building_id, r.measurement_point_id) for r in found] == [("ok", w, w) for w in want]
+    envelopes = decode_envelopes(rows).orderBy("message_id").collect()
+    assert [r.building_id for r in envelopes] == want
+    assert [r._bid_truthy for r in envelopes] == [True, True, True, True, False, False, True, True]
+    assert [r.envelope_building_id for r in envelopes] == [None] * 6 + want[6:]
+    assert {r.message_id for r in audit_records(decode_envelopes(rows)).where("violation = 'not_string'").collect()} == set(range(6))
