@@ -449,7 +449,7 @@ def merge_gems_readings(spark, data_dir):
     rows = landed(metrics.merge_gems_readings(_rows(spark, data_dir)), "gems")
     for version in (1, 2):
         merge_into(store, "gems_keyed", rows, [*metrics.POINT, "recorded_at"], ["sent_at", "receipt_handle", "pos"], version)
-    return read_keyed(store, "gems_keyed").drop("day", "sent_at", "receipt_handle", "pos")
+    return read_keyed(store, "gems_keyed").select(*rows.drop("sent_at", "receipt_handle", "pos").columns)
 
 
 def approx_distinct_points(spark, data_dir):

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from meterflow.operators import metrics
 from meterflow.operators.outcomes import accepted_readings, typed_readings
 from meterflow.plans import jobs, runs
 from meterflow.plans.keyed import merge_into, read_keyed
@@ -43,6 +44,14 @@ def test_a_merge_writes_only_the_days_it_touches(spark, tmp_path):
     assert {r.recorded_at.day for r in second.collect()} == {2, 3}
 
 
+def test_merging_the_same_readings_twice_changes_nothing(spark, small_dir):
+    got = runs.merge_gems_readings(spark, small_dir)
+    want = metrics.merge_gems_readings(accepted_readings(read_table(spark, small_dir, "queue_messages")))
+    want = want.drop("sent_at", "receipt_handle", "pos")
+    assert got.columns == want.columns
+    assert _rows(got) == _rows(want)
+
+
 def test_deduplicated_readings_are_written_once_with_their_measures(spark, small_dir, tmp_path):
     store = TableStore(spark, str(tmp_path / "tables"))
     inbox = runs._inbox(spark, small_dir, str(tmp_path))
