@@ -21,15 +21,19 @@ PATTERNS = {
     "assign": r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]+",
     "hex": r"[0-9a-f]+",
-    "entropy": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}",
+    "entropy": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}",
 }
 #: Where a text has none of a kind, its pattern need not be applied in full.
 _PRESENT = PATTERNS | {"access": r"AKIA[A-Z0-9]{12}", "hex": r"[0-9a-f]{32}"}
 KINDS = list(PATTERNS)
 
-WINDOW = 20
+WINDOW, SHORT_WINDOW = 20, 16
 #: Bits per character that a window must reach, by the characters of the whole string; digits alone never do.
-ENTROPY_OF = {r"^[0-9]+$": math.inf, r"^[0-9a-fA-F]+$": 3.0, r"^[A-Za-z0-9]+$": 3.7, r"": 3.9}
+#: About 99 of 100 windows of random characters reach them: hexadecimal digits, base32 (one case), and letters
+#: of both cases.  Words of one case joined by signs, as in paths, need more.
+ENTROPY_OF = {r"^[0-9]+$": math.inf, r"^[0-9a-fA-F]+$": 2.9, r"^([A-Z0-9]+|[a-z0-9]+)$": 3.34, r"[A-Z].*[a-z]|[a-z].*[A-Z]": 3.64, r"": 3.9}
+#: The same for strings shorter than the window.  Only those with both cases differ enough from a word with a number.
+SHORT_ENTROPY_OF = {r"^[0-9a-fA-F]+$": math.inf, r"[A-Z].*[a-z]|[a-z].*[A-Z]": 3.32, r"": math.inf}
 #: Strings that look random but are harmless: stand-ins in manuals, alphabets, and identifiers written as UUIDs.
 ALLOWED = r"(?i)example|sample|dummy|placeholder|xxxx|0123456789|abcdefghij|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
 
@@ -60,8 +64,12 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
 def _is_secret(kind: str, match: Column, value: Column) -> Column:
     if kind != "entropy":
         return F.length(value) >= {"assign": 8, "access": 16, "hex": 32}[kind]
-    needed = F.coalesce(*(F.when(match.rlike(form), F.lit(bits)) for form, bits in ENTROPY_OF.items()))
-    return ~match.rlike(ALLOWED) & (needed < 5) & (highest_entropy(match) >= needed)
+
+    def disordered(bits_of: dict[str, float], window: int) -> Column:
+        needed = F.coalesce(*(F.when(match.rlike(form), F.lit(bits)) for form, bits in bits_of.items()))
+        return (needed < 5) & (highest_entropy(match, window) >= needed)
+
+    return ~match.rlike(ALLOWED) & F.when(F.length(match) < WINDOW, disordered(SHORT_ENTROPY_OF, SHORT_WINDOW)).otherwise(disordered(ENTROPY_OF, WINDOW))
 
 
 def _parts(text: Column, kind: str) -> Column:
