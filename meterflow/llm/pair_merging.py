@@ -29,6 +29,34 @@ from meterflow.llm.texts import WordMemory, gathered, slices
 VOCABULARY = "word_bpe_49k.json"
 #: Characters of new words that are encoded together.
 RUN_CHARACTERS = 1 << 20
+#: Words whose ids a worker remembers.
+REMEMBERED = 1_000_000
+
+#: Such a word is in normal form already, and consists of one unit.
+_PLAIN = re.compile(r"[a-z\xdf-\xf6\xf8-\xff]+|[.,;:!?]+")
+
+
+def _letters() -> dict[int, str]:
+    """The character that a byte-level vocabulary writes for each byte that has no printable one of its own."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: chr(256 + k) for k, byte in enumerate(b for b in range(256) if b not in printable)}
+
+
+class TokenTexts:
+    """The texts of a vocabulary's tokens."""
+
+    def __init__(self, path: str):
+        with open(path) as file:
+            settings = json.load(file)
+        tokens = settings["model"]["vocab"] | {token["content"]: token["id"] for token in settings["added_tokens"]}
+        parts = [b""] * (max(tokens.values()) + 1)
+        for token, i in tokens.items():
+            parts[i] = token.encode() + b" "
+        self.letters, self.offsets = np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The tokens with single spaces between them, in UTF-8."""
+        return gathered(self.letters, self.offsets, ids.astype(np.int64))[0].tobytes()[:-1]
 
 
 class PairMerger:
@@ -55,14 +83,10 @@ class PairMerger:
         made = {merged: rank for rank, merged in self.merges.values()}
         if any(made.get(part, -1) > rank for pair, (rank, _) in self.merges.items() for part in pair):
             raise ValueError(f"{path} merges a pair before its parts")
-        special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        special = {token["content"]: [token["id"]] for token in settings["added_tokens"]}
         self.special, self.split = special, re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        tokens = self.ids | special
-        parts = [b""] * (max(tokens.values()) + 1)
-        for token, i in tokens.items():
-            parts[i] = token.encode() + b" "
-        self.letters, self.letter_offsets = np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-        self.memory = WordMemory()
+        self.bytes = _letters()
+        self.memory = WordMemory(most=REMEMBERED)
 
     def merged(self, units: list[str]) -> list[list[int]]:
         """The ids of units, each of which starts as its single characters."""
@@ -102,13 +126,15 @@ class PairMerger:
                 found.append([])
         return found[:-1]
 
-    def _units(self, word: str) -> list:
-        """What a word is made of: units to encode, and the ids of special tokens."""
+    def _units(self, word: str) -> list[str]:
+        """What a word is made of: units to encode, and special tokens."""
+        if _PLAIN.fullmatch(word):
+            return [word if word.isascii() else word.encode().decode("latin-1").translate(self.bytes)]
         parts = self.split.split(word) if self.split and "<" in word else [word]
-        units: list = []
+        units: list[str] = []
         for part in parts:
             if part in self.special:
-                units.append(self.special[part])
+                units.append(part)
             elif part:
                 units += [unit for unit, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(part))]
         return units
@@ -122,10 +148,10 @@ class PairMerger:
                 size += len(words[last])
                 last += 1
             made_of = [self._units(word) for word in words[first:last]]
-            units = list({unit: None for own in made_of for unit in own if isinstance(unit, str)})
-            ids = dict(zip(units, self.merged(units)))
+            units = list({unit: None for own in made_of for unit in own if unit not in self.special})
+            ids = self.special | dict(zip(units, self.merged(units)))
             for own in made_of:
-                yield [i for unit in own for i in (ids[unit] if isinstance(unit, str) else (unit,))]
+                yield [i for unit in own for i in ids[unit]]
             first = last
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -133,6 +159,8 @@ class PairMerger:
         texts = pc.fill_null(column.cast(pa.large_string()), "")
         if not pc.any(pc.match_substring(texts, "<|")).as_py():  # lower case could turn a text into a special token
             texts = pc.ascii_lower(texts)
+        # Punctuation is a unit of its own anyway; apart from it, there are fewer different words.
+        texts = pc.replace_substring_regex(texts, r"([a-z\xdf-\xf6\xf8-\xff])([.,;:!?])", r"\1 \2")
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
         places, new, anew = self.memory.place(coded.dictionary)
@@ -146,16 +174,17 @@ class PairMerger:
         at = np.asarray(words.offsets, np.int64)
         return found, ends[at - at[0]]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The tokens with single spaces between them, in UTF-8."""
-        return gathered(self.letters, self.letter_offsets, ids.astype(np.int64))[0].tobytes()[:-1]
-
 
 @lru_cache(maxsize=2)
 def pair_merger(path: str) -> PairMerger:
     return PairMerger(path)
 
 
+@lru_cache(maxsize=2)
+def token_texts(path: str) -> TokenTexts:
+    return TokenTexts(path)
+
+
 def _path(vocabulary: str | None) -> str:
     return vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
@@ -186,10 +215,10 @@ def decode_texts(encoded: DataFrame, *, vocabulary: str | None = None) -> DataFr
     names = [name for name in encoded.columns if name != "decoded"]
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger = pair_merger(_path(vocabulary))
+        tokens = token_texts(_path(vocabulary))
         for batch in slices(batches):
             ids = batch.column(names.index("token_ids")).to_pylist()
-            texts = [merger.decode(np.frombuffer(own or b"", "<u4")).decode() for own in ids]
+            texts = [tokens.decode(np.frombuffer(own or b"", "<u4")).decode() for own in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*names, "decoded"])
 
     rows = encoded.select(*names)
