@@ -19,11 +19,21 @@ _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 #: Stands before the text of a number that is held as a string, since decoding would write it in another way.
 EXACT_NUMBER = "\ufdd0"
 
-# An id or time given as a number that would lose its text: 7.0 is decoded as 7, 1e3 as 1000.0 and -0 as 0.
-_INEXACT_ID = (
-    r'((?<!\\)"(?:building_id|measurement_point_id|recorded_at)"[ \t\r\n]*:[ \t\r\n]*)'
-    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)|-0)(?=[ \t\r\n]*[,}])"
-)
+# Numbers that lose their text: 7.0 is decoded as 7, 1e3 as 1000.0 and -0 as 0.
+_INEXACT = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)|-0"
+_INEXACT_ID = rf'((?<!\\)"(?:building_id|measurement_point_id|recorded_at)"[ \t\r\n]*:[ \t\r\n]*)({_INEXACT})(?=[ \t\r\n]*[,}}])'
+# The same as an element of an array, where a reading may have its ids by position.
+_INEXACT_ELEMENT = rf"([\[,][ \t\r\n]*)({_INEXACT})(?=[ \t\r\n]*[,\]])"
+
+
+def _with_exact_numbers(text: Column) -> Column:
+    """The JSON text with ids, and numbers in arrays, as marked strings where decoding would change their text."""
+    marked = f'$1"{EXACT_NUMBER}$2"'
+    named = F.regexp_replace(text, _INEXACT_ID, marked)
+    # Only outside of strings; few texts have such arrays, so the others are not taken apart.
+    parts = F.regexp_extract_all(named, F.lit(_STRING + '|[^"]++|"'), F.lit(0))
+    outside = F.transform(parts, lambda part: F.when(part.startswith('"'), part).otherwise(F.regexp_replace(part, _INEXACT_ELEMENT, marked)))
+    return F.when(text.rlike(_INEXACT_ELEMENT), F.array_join(outside, "")).otherwise(named)
 
 
 def parse_json_text(text: Column) -> Column:
@@ -36,11 +46,15 @@ def parse_json_text(text: Column) -> Column:
     ``EXACT_NUMBER``; ``json_kind`` and ``json_text`` know of it.
     """
     mark = F.xxhash64(text)
-    exact = F.regexp_replace(text, _INEXACT_ID, f'$1"{EXACT_NUMBER}$2"')
-    pair = F.from_json(F.concat(F.lit("["), exact, F.lit(","), mark.cast("string"), F.lit("]")), "variant", {"allowSingleQuotes": "false"})
-    whole = (F.try_variant_get(pair, "$[1]", "long") == mark) & F.variant_get(pair, "$[2]", "variant").isNull()
-    endless = text.rlike("INF|Infinity") & F.regexp_replace(text, _STRING, "").rlike("INF|Infinity")
-    return F.when(whole & ~endless, F.variant_get(pair, "$[0]", "variant"))
+    pair = F.from_json(F.concat(F.lit("["), _with_exact_numbers(text), F.lit(","), mark.cast("string"), F.lit("]")), "variant", {"allowSingleQuotes": "false"})
+    endless = (text.contains("INF") | text.contains("Infinity")) & F.regexp_replace(text, _STRING, "").rlike("INF|Infinity")
+
+    def first(pair: Column) -> Column:
+        whole = (F.try_variant_get(pair, "$[1]", "long") == mark) & F.variant_get(pair, "$[2]", "variant").isNull()
+        return F.when(whole & ~endless, F.variant_get(pair, "$[0]", "variant"))
+
+    # As a lambda's argument, the decoded text is worked out once, however often it is used.
+    return F.get(F.transform(F.array(pair), first), F.lit(0))
 
 
 def is_exact_number(string: Column) -> Column:

@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# year-month-day, optionally 'T' or one space and hour:minute[:second[.fraction]],
-# optionally 'Z' or an offset +hh:mm / -hh:mm.  Month, day, hour, minute and
-# second may have one digit.
+# year[-month[-day]]; after a full date 'T' or one space and hour:minute[:second[.fraction]]; after a
+# time 'Z' or an offset +hh:mm / -hh:mm.  Parts other than the year may have one digit.
 ISO_PATTERN = (
-    r"^(\d{4})-(\d{1,2})-(\d{1,2})"
-    r"(?:[T ](\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:\.(\d+))?)?)?"
-    r"(Z|[+-]\d{2}:\d{2})?\z"
+    r"^[ \t\n\x0B\f\r]*(\d{4})(?:-(\d{1,2})(?:-(\d{1,2})"
+    r"(?:[T ](\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?)?)?[ \t\n\x0B\f\r]*\z"
 )
 
 
 def parse_iso_timestamp(text: Column) -> Column:
     """Read ``text`` as an ISO 8601 date-time; NULL when it is not one.
 
-    A date alone means midnight.  Text without an offset is UTC; an offset is
+    A missing month or day is the first, a missing time midnight.  ASCII white space around
+    the text is ignored.  Text without an offset is UTC; an offset is
     applied to give the UTC instant.  Fraction digits beyond microseconds are
     cut, not rounded.  Impossible dates (February 30), hour 24 and above,
     minute or second 60 and above, slashes, epoch numbers and empty text give
@@ -28,8 +27,8 @@ def parse_iso_timestamp(text: Column) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(text, ISO_PATTERN, i)
 
-    def num(i: int) -> Column:
-        return F.when(part(i) != "", part(i).cast("int")).otherwise(F.lit(0))
+    def num(i: int, missing: int = 0) -> Column:
+        return F.when(part(i) != "", part(i).cast("int")).otherwise(F.lit(missing))
 
     hour, minute, second = num(4), num(5), num(6)
     zone = part(8)
@@ -46,7 +45,7 @@ def parse_iso_timestamp(text: Column) -> Column:
         (F.substring(zone, 2, 2).cast("int") < 24) & (F.substring(zone, 5, 2).cast("int") < 60)
     )
     base = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
+        part(1).cast("int"), num(2, 1), num(3, 1),
         hour, minute, second.cast("decimal(8,6)"), F.lit("UTC"),
     )
     valid = text.rlike(ISO_PATTERN) & (hour < 24) & (minute < 60) & (second < 60) & zone_ok

@@ -172,9 +172,10 @@ def unparseable_times(rows: DataFrame) -> DataFrame:
 
 def time_format_of(text: Column, parsed: Column) -> Column:
     """Format family of a time text: unreadable, date_only, offset, zulu, space or plain."""
+    text = F.trim(text, F.lit(" \t\n\x0b\f\r"))
     return (
         F.when(parsed.isNull(), F.lit("unreadable"))
-        .when(text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}(Z|[+-]\d{2}:\d{2})?$"), F.lit("date_only"))
+        .when(~text.contains(":"), F.lit("date_only"))
         .when(text.rlike(r"[+-]\d{2}:\d{2}$"), F.lit("offset"))
         .when(text.endswith("Z"), F.lit("zulu"))
         .when(text.rlike(r"^\d{4}-\d{1,2}-\d{1,2} "), F.lit("space"))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.json import is_numeric_schema, text_of_id
+from meterflow.functions.json import is_exact_number, is_numeric_schema, text_of_id
 from meterflow.functions.memo import per_context
 from meterflow.functions.times import parse_iso_timestamp
 from meterflow.operators.envelopes import IDS, decode_envelopes, known_type
@@ -99,11 +99,11 @@ def _checked_fields(r: Column, st: Column, text_numbers: bool) -> Column:
 
     def number_of(x: Column) -> tuple[Column, Column]:
         s = F.schema_of_variant(x)
-        num = F.coalesce(is_numeric_schema(s), F.lit(False))
+        num = F.coalesce(is_numeric_schema(s) | ((s == "STRING") & is_exact_number(x)), F.lit(False))
         if text_numbers:
             num = num | F.coalesce((s == "STRING") & F.try_variant_get(x, "$", "string").rlike(_NUMBER), F.lit(False))
         bad = x.isNotNull() & ~num & (s != "VOID")
-        return F.coalesce(bad, F.lit(False)), F.when(num, F.try_variant_get(x, "$", "double"))
+        return F.coalesce(bad, F.lit(False)), F.when(num, F.coalesce(F.try_variant_get(x, "$", "double"), text_of_id(x).try_cast("double")))
 
     b_bad, b = text_of(r["b"])
     p_bad, p = text_of(r["p"])

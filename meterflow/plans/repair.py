@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.json import EXACT_NUMBER
 from meterflow.operators.envelopes import data_usable, decode_envelopes, known_type
 from meterflow.operators.outcomes import accepted_readings, as_table, load_routes, reading_rows, route_of
 from meterflow.operators.readings import fit_readings
@@ -41,7 +42,7 @@ def repair_rejects(messages: DataFrame, routes: DataFrame, store: TableStore) ->
         pending, ["message_id", "receipt_handle"]
     ).dropDuplicates(["message_id"])
     decoded = decode_envelopes(once).withColumn("sensor_type", _closest_type(F.col("sensor_type")))
-    decoded = decoded.withColumn("_texts", F.transform("_elems", lambda e: F.to_json(e)))
+    decoded = decoded.withColumn("_texts", F.transform("_elems", lambda e: F.regexp_replace(F.to_json(e), f'"{EXACT_NUMBER}([^"]*)"', "$1")))
     fitted = fit_readings(decoded, text_numbers=True)
 
     def sound(r: Column) -> Column:

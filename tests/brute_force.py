@@ -24,7 +24,7 @@ MEASURES = {
 
 _MISSING = object()
 _ISO = re.compile(
-    r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[T ](\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:\.(\d+))?)?)?(Z|[+-]\d{2}:\d{2})?\Z"
+    r"(\d{4})(?:-(\d{1,2})(?:-(\d{1,2})(?:[T ](\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?)?)?\Z", re.ASCII
 )
 
 
@@ -39,12 +39,12 @@ def loads(text):
 
 
 def parse_time(text):
-    m = _ISO.match(text)
+    m = _ISO.match(text.strip(" \t\n\v\f\r"))
     if not m:
         return None
     y, mo, d, h, mi, s, frac, zone = m.groups()
     try:
-        base = datetime(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(s or 0), tzinfo=timezone.utc)
+        base = datetime(int(y), int(mo or 1), int(d or 1), int(h or 0), int(mi or 0), int(s or 0), tzinfo=timezone.utc)
     except ValueError:
         return None
     micros = int((frac or "")[:6].ljust(6, "0")) if frac else 0

@@ -2,13 +2,14 @@
 
 import json
 
+import brute_force
 import pytest
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import parse_iso_timestamp
 from meterflow.operators.envelopes import decode_envelopes
 from meterflow.operators.profiles import audit_records
-from meterflow.operators.readings import apply_schema
+from meterflow.operators.readings import apply_schema, fit_readings
 from meterflow.plans.jobs import process_queue_batch
 from meterflow.operators.outcomes import load_routes
 from meterflow.plans.recovery import drain
@@ -27,9 +28,14 @@ def test_only_json_is_decoded(spark, body, status):
     assert decode_envelopes(rows).first().parse_status == status
 
 
-def test_time_followed_by_a_line_feed_is_no_time(spark):
-    rows = spark.createDataFrame([("2026-03-01T00:00:00",), ("2026-03-01T00:00:00\n",)], "t string")
-    assert [r.t is not None for r in rows.select(parse_iso_timestamp(F.col("t")).alias("t")).collect()] == [True, False]
+@pytest.mark.parametrize("text, time", [
+    ("2024", "2024-01-01 00:00:00"), ("2026-03", "2026-03-01 00:00:00"), ("2026-3-4", "2026-03-04 00:00:00"),
+    (" 2026-03-01T10:00:00 ", "2026-03-01 10:00:00"), ("\t2026-03-01 10:00Z\r\n", "2026-03-01 10:00:00"), ("2026-03-01T10:00+09:00", "2026-03-01 01:00:00"),
+    ("2026-03-01Z", None), ("2026-03+09:00", None), ("2024Z", None), ("2026-13", None), ("202", None), ("20260", None), ("\u00a02024", None), ("2026-03-01T", None), ("", None), (" ", None),
+])
+def test_times(spark, text, time):
+    rows = spark.createDataFrame([(text,)], "t string").select(parse_iso_timestamp(F.col("t")).cast("string").alias("t"))
+    assert rows.first().t == time and str(brute_force.parse_time(text))[:19] == str(time)
 
 
 def test_typed_literals_are_no_numbers(spark):
@@ -67,6 +73,16 @@ def test_a_second_retry_keeps_what_the_first_wrote(spark, tmp_path):
     assert sorted(r.measurement_point_id for r in store.read("air").collect()) == ["iaq", "test"]
 
 
+def test_ids_by_position_keep_their_text(spark):
+    readings = ['[7.0, 1e3 ,1.50,-0]', '["a [7.0, 1.0]",-0,NaN, 2026.0]', '[ "x\\"" , 7 , -0 , "2026-03-01" ]', '[7.0,"P",[1.0],"t"]', '[1.5,"P","1.5","t"]']
+    body = '{"sensor_type": "iaq", "building_id": "b [1.0,2.0]", "data": [' + ",".join(readings) + "]}"
+    rows = spark.createDataFrame([(1, "h", body), (2, "h", body + '"')], "message_id long, receipt_handle string, body string")
+    found = apply_schema(rows).orderBy("pos").collect()
+    assert [tuple(r)[3:] for r in found] == [("ok", "7.0", "1e3", "-0"), ("ok", "a [7.0, 1.0]", "-0", "2026.0"), ("ok", 'x"', "7", "2026-03-01"), *[("bad_record", None, None, None)] * 2]
+    values = fit_readings(decode_envelopes(rows.where("message_id = 1"))).select(F.inline("_recs")).orderBy("pos").limit(3).collect()
+    assert [str(r.m0) for r in values] == ["1.5", "nan", "-0.0"] and decode_envelopes(rows).where("parse_status = 'ok'").count() == 1
+
+
 def test_ids_that_are_numbers_keep_their_text(spark):
     reading = '{"building_id": %s, "measurement_point_id":%s , "recorded_at": "2026-03-01", "value": 7.0}'
     texts = ["7", "7.0", "7.10", "1e3", "-0", "0.0", '"7.0"', '"a \\"building_id\\": 7.0, b"']
