@@ -9,12 +9,13 @@ counts come from the ledger, so nothing is read back or counted twice.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.json import parse_json_text
@@ -31,6 +32,7 @@ from meterflow.operators.outcomes import (
 )
 from meterflow.operators.readings import fit_readings
 from meterflow.plans.barrier import spread_rows
+from meterflow.plans.parts import PART_BYTES, new_run, parts_of, written_by
 from meterflow.plans.store import SchemaMismatch, TableStore
 from meterflow.session import prepare_session
 from meterflow.schemas import KNOWN_TYPES
@@ -38,12 +40,11 @@ from meterflow.schemas import KNOWN_TYPES
 # Reading tables appended at the same time within one batch.
 MAX_CONCURRENT_APPENDS = 4
 
-# Message text that a backfill works on at a time.
-BACKFILL_BYTES = 64 << 30
-
 REJECTS_TABLE = "rejects"
 LEDGER_TABLE = "ledger"
 LATE_TABLE = "late_readings"
+REQUESTS_TABLE, REQUEST_REJECTS_TABLE = "direct_outcomes", "direct_rejects"
+LINES_TABLE, LINE_REJECTS_TABLE = "line_outcomes", "line_rejects"
 
 
 def _targets(route_map: dict[str, str | None], types) -> dict[str, list[str]]:
@@ -208,97 +209,77 @@ def ledger_of(final: DataFrame) -> DataFrame:
     )
 
 
-def receipt_chunks(messages: DataFrame, chunk_bytes: int) -> list[DataFrame]:
-    """The deliveries in parts of about ``chunk_bytes`` of message text, cut by their time of receipt.
-
-    Every delivery is in exactly one part; those without a time are in the first.
-    """
-    size = messages.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    parts = -(-size // chunk_bytes)
-    if parts < 2:
-        return [messages]
-    shares = [k / parts for k in range(1, parts)]
-    cuts = messages.agg(F.percentile_approx(F.unix_micros("received_at"), shares)).first()[0] or []
-    cuts = [F.timestamp_micros(F.lit(cut)) for cut in sorted(set(cuts))]
-    at = F.col("received_at")
-    if not cuts:
-        return [messages]
-    return [
-        messages.where(at.isNull() | (at < cuts[0])),
-        *[messages.where((at >= low) & (at < high)) for low, high in zip(cuts[:-1], cuts[1:])],
-        messages.where(at >= cuts[-1]),
-    ]
-
-
 def backfill_queue(
-    messages: DataFrame, routes: DataFrame, store: TableStore, late_after_seconds=None, chunk_bytes: int = BACKFILL_BYTES
+    messages: DataFrame, routes: DataFrame, store: TableStore, late_after_seconds=None,
+    run: str | None = None, part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """Run the queue path once over a bounded table; returns the ledger as written.
+    """Run the queue path once over a bounded table; returns the ledger of this run.
 
-    The table is worked through in chunks, each a batch with a key of its own, so that what is held at a
-    time does not grow with the table.
+    The table is worked through in parts by time of receipt, so that what is held at a time does not grow with
+    it.  A ``run`` that broke off goes on under the same name; a complete one changes nothing.
     """
-    run, route_map = f"b{uuid.uuid4().hex[:12]}", load_routes(routes)
-    for n, chunk in enumerate(receipt_chunks(messages, chunk_bytes)):
-        process_queue_batch(chunk, route_map, store, f"{run}-{n:06d}", late_after_seconds)
-    return store.read(LEDGER_TABLE).where(F.lit(True))
+    run, route_map = run or new_run("backfill"), load_routes(routes)
+    for key, part in parts_of(store, run, messages, F.octet_length("body"), F.unix_micros("received_at"), part_bytes):
+        process_queue_batch(part, route_map, store, key, late_after_seconds)
+    return written_by(store, LEDGER_TABLE, run)
 
 
 # --- direct path ------------------------------------------------------------------
 
 
+def _outcome(reason: Column) -> Column:
+    return F.when(reason.isNull(), F.lit("written")).otherwise(F.lit("rejected"))
+
+
+def request_outcomes(final: DataFrame) -> DataFrame:
+    """One row per judged request: status, reason, category and rows written."""
+    written = F.when(F.col("reason").isNull(), F.coalesce(F.size("_recs"), F.lit(0))).otherwise(F.lit(0))
+    return final.select(
+        "request_id", "caller", "submitted_at", "sensor_type", F.col("envelope_building_id").alias("building_id"),
+        _outcome(F.col("reason")).alias("status"), "reason", "category", written.cast("long").alias("rows_written"),
+    )
+
+
 def ingest_envelopes(
     requests: DataFrame, routes: DataFrame, store: TableStore, on_error: str = "reject",
-    targets: TableStore | None = None,
+    targets: TableStore | None = None, run: str | None = None, part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """Direct path over a table of requests; returns one outcome row per request.
+    """Direct path over a table of requests; returns one outcome row per request of this run.
 
-    ``on_error="raise"`` fails before any write when a request is rejected.
+    ``on_error="raise"`` fails before any write when a request is rejected.  Parts and ``run`` are as in
+    ``backfill_queue``, by time of submission.
     """
-    route_map = load_routes(routes)
-    judged = apply_routes(assess_requests(requests), route_map)
+    run, route_map = run or new_run("direct"), load_routes(routes)
+    if on_error == "raise":
+        bad = apply_routes(assess_requests(requests), route_map).where("reason IS NOT NULL").select("request_id", "reason").first()
+        if bad:
+            raise ValueError(f"request {bad['request_id']} rejected: {bad['reason']}")
+    size = F.coalesce(F.octet_length("context_text"), F.octet_length("context.data"), F.lit(0))
+    for key, part in parts_of(store, run, requests, size, F.unix_micros("submitted_at"), part_bytes):
+        with _appended(apply_routes(assess_requests(part), route_map), store, targets, route_map, key) as final:
+            out = request_outcomes(final)
+            store.append(out.where("status = 'rejected'"), REQUEST_REJECTS_TABLE, key)
+            store.append(out, REQUESTS_TABLE, key)
+    return written_by(store, REQUESTS_TABLE, run)
+
+
+@contextmanager
+def _appended(judged: DataFrame, store: TableStore, targets: TableStore | None, route_map: dict, key: str) -> Iterator[DataFrame]:
+    """Append the readings of judged inputs; gives these with their final reasons, held while the caller writes them."""
     judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ok = F.col("reason").isNull()
-        if on_error == "raise":
-            bad = judged.where(~ok).select("request_id", "reason").limit(1).collect()
-            if bad:
-                raise ValueError(f"request {bad[0]['request_id']} rejected: {bad[0]['reason']}")
-        key = f"d{uuid.uuid4().hex[:12]}"
-        present = [r["sensor_type"] for r in judged.where(ok).select("sensor_type").distinct().collect()]
+        present = {r["sensor_type"] for r in judged.where(ok).select("sensor_type").distinct().collect()}
         failures: dict = {}
         append_types(targets or store, judged, ok, route_map, [t for t in KNOWN_TYPES if t in present], key, failures)
-        final = _with_write_failures(judged, failures)
-        out = final.select(
-            "request_id",
-            "caller",
-            "submitted_at",
-            "sensor_type",
-            F.col("envelope_building_id").alias("building_id"),
-            F.when(F.col("reason").isNull(), F.lit("written")).otherwise(F.lit("rejected")).alias("status"),
-            "reason",
-            "category",
-            F.when(F.col("reason").isNull(), F.coalesce(F.size("_recs"), F.lit(0)))
-            .otherwise(F.lit(0)).cast("long").alias("rows_written"),
-        )
-        store.append(out.where(F.col("status") == "rejected"), "direct_rejects", key)
-        store.append(out, "direct_outcomes", key)
-        return store.read("direct_outcomes").where(F.col("request_id").isNotNull())
+        yield _with_write_failures(judged, failures)
     finally:
         judged.unpersist()
 
 
 def judge_requests(requests: DataFrame, routes: DataFrame) -> DataFrame:
     """Direct-path outcome of each request without writing (routes consulted)."""
-    final = apply_routes(assess_requests(requests), load_routes(routes))
-    return final.select(
-        "request_id", "caller", "submitted_at", "sensor_type",
-        F.col("envelope_building_id").alias("building_id"),
-        F.when(F.col("reason").isNull(), F.lit("written")).otherwise(F.lit("rejected")).alias("status"),
-        "reason", "category",
-        F.when(F.col("reason").isNull(), F.coalesce(F.size("_recs"), F.lit(0))).otherwise(F.lit(0))
-        .cast("long").alias("rows_written"),
-    )
+    return request_outcomes(apply_routes(assess_requests(requests), load_routes(routes)))
 
 
 # --- JSON-lines backfill ------------------------------------------------------------
@@ -338,77 +319,48 @@ def assess_lines(lines: DataFrame, route_map: dict[str, str | None]) -> DataFram
     )
 
 
+def _judged_lines(lines: DataFrame, route_map: dict[str, str | None]) -> DataFrame:
+    judged = assess_lines(lines, route_map).where(~F.col("blank"))
+    return judged.withColumn("category", category_of(F.col("reason")))
+
+
 def ingest_records(
-    lines: DataFrame, routes: DataFrame, store: TableStore | None, sensor_type: str = "gems"
+    lines: DataFrame, routes: DataFrame, store: TableStore | None, sensor_type: str = "gems",
+    run: str | None = None, part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """Append bare readings of one sensor type from JSON-lines files; one row per non-blank line.
+    """Append bare readings of one sensor type from JSON-lines files; one row per non-blank line of this run.
 
     With no line of that type the job returns no rows and checks nothing;
     otherwise a type outside the known set is an error.  Lines loaded twice
-    are written twice.  With ``store`` set, written readings are appended to
-    the type's routed table and rejected lines quarantined with their reason.
+    are written twice.  Without ``store`` the lines are only judged.
     """
     mine = lines.where(F.col("sensor_type") == sensor_type)
-    empty = mine.select("line_id", "file_path", "line_no").limit(1).count() == 0
+    empty = mine.select("line_id").first() is None
     if not empty and sensor_type not in KNOWN_TYPES:
         raise ValueError(f"unknown sensor type: {sensor_type!r}")
-    route_map = load_routes(routes)
-    judged = assess_lines(mine, route_map).where(~F.col("blank"))
-    out = judged.select(
-        "line_id", "file_path", "line_no",
-        F.when(F.col("outcome") == "written", F.lit("written")).otherwise(F.lit("rejected")).alias("status"),
-        "reason",
-    )
+    columns = ["line_id", "file_path", "line_no", "status", "reason"]
     if store is None or empty:
-        return out
-    judged = judged.withColumn("check_reason", F.col("reason")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        key = f"r{uuid.uuid4().hex[:12]}"
-        table = route_map.get(sensor_type)
-        if table:
-            rows = reading_rows(judged, F.col("outcome") == "written", keep=("line_id",))
-            store.append(as_table(rows, sensor_type), table, key)
-        store.append(
-            judged.where(F.col("outcome") == "rejected").select("line_id", "file_path", "line_no", "line", "reason"),
-            "record_rejects", key,
-        )
-        store.append(out, "record_outcomes", key)
-        return store.read("record_outcomes").where(F.col("line_id").isNotNull())
-    finally:
-        judged.unpersist()
+        return _judged_lines(mine, load_routes(routes)).withColumn("status", _outcome(F.col("reason"))).select(*columns)
+    return load_record_lines(mine, routes, store, run=run, part_bytes=part_bytes).select(*columns)
 
 
 def load_record_lines(
-    lines: DataFrame, routes: DataFrame, store: TableStore, targets: TableStore | None = None
+    lines: DataFrame, routes: DataFrame, store: TableStore, targets: TableStore | None = None,
+    run: str | None = None, part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """Append the bare readings of all known sensor types in one pass; one row per non-blank line.
+    """Append the bare readings of all known sensor types in one pass; one row per non-blank line of this run.
 
     Lines of other types are left out.  Rejected lines, also those whose table refused the write, go to
-    ``record_rejects`` with their reason.
+    ``line_rejects`` with their reason.  Parts and ``run`` are as in ``backfill_queue``, by ``line_id``.
     """
-    route_map = load_routes(routes)
-    judged = assess_lines(lines.where(F.col("sensor_type").isin(*KNOWN_TYPES)), route_map).where(~F.col("blank"))
-    judged = judged.withColumn("category", category_of(F.col("reason"))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        key = f"r{uuid.uuid4().hex[:12]}"
-        ok = F.col("reason").isNull()
-        present = {r["sensor_type"] for r in judged.where(ok).select("sensor_type").distinct().collect()}
-        failures: dict = {}
-        append_types(targets or store, judged, ok, route_map, [t for t in KNOWN_TYPES if t in present], key, failures)
-        final = _with_write_failures(judged, failures)
-        store.append(
-            final.where(~ok).select("line_id", "file_path", "line_no", "line", "reason"), "record_rejects", key
-        )
-        store.append(
-            final.select(
-                "line_id", "file_path", "line_no", "sensor_type",
-                F.when(ok, F.lit("written")).otherwise(F.lit("rejected")).alias("status"), "reason",
-            ),
-            "line_outcomes", key,
-        )
-        return store.read("line_outcomes")
-    finally:
-        judged.unpersist()
+    run, route_map = run or new_run("lines"), load_routes(routes)
+    known = lines.where(F.col("sensor_type").isin(*KNOWN_TYPES))
+    for key, part in parts_of(store, run, known, F.octet_length("line"), F.col("line_id"), part_bytes):
+        with _appended(_judged_lines(part, route_map), store, targets, route_map, key) as final:
+            source, reason = ["line_id", "file_path", "line_no"], F.col("reason")
+            store.append(final.where(reason.isNotNull()).select(*source, "line", "reason"), LINE_REJECTS_TABLE, key)
+            store.append(final.select(*source, "sensor_type", _outcome(reason).alias("status"), "reason"), LINES_TABLE, key)
+    return written_by(store, LINES_TABLE, run)
 
 
 def load_summary(targets: TableStore, route_map: dict[str, str | None], **sources: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterflow.operators.envelopes import known_type
 from meterflow.operators.outcomes import load_routes, queue_outcomes
 from meterflow.plans.jobs import GROUP_FAILURES, LEDGER_TABLE, REJECTS_TABLE, append_types, process_queue_batch
-from meterflow.plans.store import TableStore
+from meterflow.plans.store import BATCH_COLUMN, TableStore
 from meterflow.session import landed
 from meterflow.streaming.queue_stream import start_ingest_stream
 
@@ -115,23 +115,29 @@ def crash_and_resume(
     return counts
 
 
-def _acknowledged_ids(store: TableStore) -> DataFrame:
+def _acknowledged_ids(store: TableStore, before: str | None = None) -> DataFrame:
+    """Messages with an acknowledged delivery; ``before`` names a retry that does not count."""
     parts = [store.read(LEDGER_TABLE)]
     if store.exists(RETRY_LEDGER):
-        parts.append(store.read(RETRY_LEDGER))
+        parts.append(store.read_batches(RETRY_LEDGER).where(F.col(BATCH_COLUMN) != (before or "")).drop(BATCH_COLUMN))
     led = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return led.where(F.col("status") == "acknowledged").select("message_id").distinct()
 
 
-def unacknowledged(messages: DataFrame, store: TableStore) -> DataFrame:
-    """Messages with a rejected delivery and none acknowledged (retries included).
+def open_rejects(store: TableStore) -> DataFrame:
+    """The rejects table without the messages that were acknowledged since, by a retry or another delivery."""
+    return store.read(REJECTS_TABLE).join(_acknowledged_ids(store), "message_id", "left_anti")
+
+
+def unacknowledged(messages: DataFrame, store: TableStore, before: str | None = None) -> DataFrame:
+    """Messages with a rejected delivery and none acknowledged (retries included, but for the one named ``before``).
 
     One row per message: deliveries (input rows), the receipt handle of its
     latest delivery (ties: greatest handle) and that delivery's reject reason.
     """
     ledger = store.read(LEDGER_TABLE)
     rejected = ledger.where(F.col("status") == "rejected").select("message_id").distinct()
-    pending = rejected.join(_acknowledged_ids(store), "message_id", "left_anti")
+    pending = rejected.join(_acknowledged_ids(store, before), "message_id", "left_anti")
     reasons = ledger.where(F.col("status") == "rejected").groupBy("receipt_handle").agg(
         F.min("reason").alias("reason")
     )
@@ -148,11 +154,11 @@ def unacknowledged(messages: DataFrame, store: TableStore) -> DataFrame:
 def retry_rejected(messages: DataFrame, routes: DataFrame, store: TableStore, key: str | None = None) -> dict:
     """Submit each unacknowledged message once more (its latest delivery) to the queue path.
 
-    ``key`` names the batch: a retry under an earlier key replaces what that one wrote, so a key is only
-    given to replay the same retry.  By default every retry has a key of its own.
+    ``key`` names the retry.  Under the same name it submits the same messages again and replaces what it
+    wrote, so that a retry that broke off can be repeated.  By default every retry has a name of its own.
     """
     key = key or f"retry-{uuid.uuid4().hex}"
-    pending = unacknowledged(messages, store).select("receipt_handle")
+    pending = unacknowledged(messages, store, key).select("receipt_handle")
     # Written down, as the choice of messages depends on the ledger that the retry extends.
     once = landed(messages.join(pending, "receipt_handle", "left_semi").dropDuplicates(["receipt_handle"]), "resubmitted")
     return process_queue_batch(
@@ -178,3 +184,47 @@ def drain(messages: DataFrame, routes: DataFrame | Callable[[int], DataFrame], s
         summary, "round int, resubmitted long, drained long, rows_written long, remaining long"
     )
 
+
+class BrokenStore(TableStore):
+    """A store in which writes to one table fail, to break off a load after its readings were appended."""
+
+    def __init__(self, store: TableStore, table: str):
+        super().__init__(store.spark, store.root, store.fmt)
+        self.broken = table
+
+    def append(self, df: DataFrame, table: str, batch_key: str) -> None:
+        if table == self.broken:
+            raise _Stop(f"planned stop before writing {table}")
+        super().append(df, table, batch_key)
+
+
+def load_in_runs(
+    loads: dict[str, Callable[[TableStore, str], DataFrame]], store: TableStore, broken: dict[str, str], tables: list[str]
+) -> DataFrame:
+    """Load run after run, and report what each says it did and by how much the tables grew.
+
+    ``loads`` maps a run's name to a function of (store, name) that gives its outcomes (status, rows_written).
+    The runs named in ``broken`` first fail at the given table, are then started again until complete, and
+    once more.  One row per run: run, accepted, rejected, rows_written and rows_added.
+    """
+
+    def size() -> int:
+        return sum(store.read(table).count() for table in tables if store.exists(table))
+
+    summary, before = None, size()
+    for run, load in loads.items():
+        if run in broken:
+            try:
+                load(BrokenStore(store, broken[run]), run)
+            except _Stop:
+                load(store, run)
+        outcomes, now = load(store, run), size()
+        rejected = F.col("status") == "rejected"
+        row = outcomes.agg(
+            F.count_if(~rejected).alias("accepted"), F.count_if(rejected).alias("rejected"),
+            F.coalesce(F.sum("rows_written"), F.lit(0)).cast("long").alias("rows_written"),
+        ).select(F.lit(run).alias("run"), "*", F.lit(now - before).cast("long").alias("rows_added"))
+        summary, before = row if summary is None else summary.unionByName(row), now
+    if summary is None:
+        raise ValueError("there is nothing to load")
+    return summary

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.functions.times import utc_day
 from meterflow.operators import envelopes as env
 from meterflow.operators import metrics, modeling, profiles, queue_health, readings
 from meterflow.operators.outcomes import (
@@ -32,12 +33,14 @@ from meterflow.plans.keyed import merge_into, read_keyed
 from meterflow.plans.recovery import (
     crash_and_resume,
     drain,
+    load_in_runs,
     retry_rejected,
     unacknowledged,
     write_by_group,
 )
+from meterflow.plans.parts import PART_BYTES
 from meterflow.plans.store import NamedTables, TableStore
-from meterflow.schemas import table_schema
+from meterflow.schemas import KNOWN_TYPES, table_schema
 from meterflow.session import landed, prepare_session, run_dir
 from meterflow.sources import land_heartbeat, read_inbox_stream, read_table, stage_inbox, stream_table
 from meterflow.streaming import queue_stream as qs
@@ -530,6 +533,35 @@ def load_all_sources(spark, data_dir):
     )
 
 
+def resumable_loads(spark, data_dir):
+    """All three sources loaded week by week or type by type; some runs break off and are started again."""
+    prepare_session(spark)
+    _, store = _workspace(spark, "runs")
+    routes = _routes(spark, data_dir)
+    messages, requests, lines = (read_table(spark, data_dir, name) for name in ("queue_messages", "api_requests", "record_lines"))
+    monday = lambda at: F.date_sub(utc_day(F.col(at)), F.weekday(utc_day(F.col(at)))).cast("string")
+    written = F.when(F.col("status") == "written", 1).otherwise(0).alias("rows_written")
+    sources = {
+        "queue": (messages, monday("received_at"), jobs.LEDGER_TABLE, "body",
+                  lambda rows, to, run, size: jobs.backfill_queue(rows, routes, to, run=run, part_bytes=size)),
+        "api": (requests, monday("submitted_at"), jobs.REQUESTS_TABLE, "context_text",
+                lambda rows, to, run, size: jobs.ingest_envelopes(rows, routes, to, run=run, part_bytes=size)),
+        "file": (lines.where(F.col("sensor_type").isin(*KNOWN_TYPES)), F.col("sensor_type"), jobs.LINES_TABLE, "line",
+                 lambda rows, to, run, size: jobs.ingest_records(rows, routes, to, rows.first()["sensor_type"], run, size).select("status", written)),
+    }
+    loads, broken = {}, {}
+    for source, (rows, name, table, text, load) in sources.items():
+        # One row per week or sensor type.  The first run of a source breaks off, in the first of about two parts.
+        for run, size in sorted(rows.groupBy(name).agg(F.sum(F.octet_length(text))).collect()):
+            of_run = (lambda rows, load, size: lambda to, run: load(rows, to, run, size))
+            loads[f"{source}-{run}"] = of_run(rows.where(name == run), load, PART_BYTES if source in broken else min(PART_BYTES, (size or 0) // 2 + 1))
+            broken.setdefault(source, (f"{source}-{run}", table))
+    found = load_in_runs(loads, store, dict(broken.values()), sorted({t for t in load_routes(routes).values() if t}))
+    parts = F.split("run", "-", 2)
+    found = found.select(parts[0].alias("source"), parts[1].alias("run"), "accepted", "rejected", "rows_written", "rows_added")
+    return found.where("accepted + rejected > 0")
+
+
 def write_failed_isolation(spark, data_dir):
     """The queue job against target tables of which some are missing or have another layout."""
     targets = _named_tables(spark, "given_tables", create=False)

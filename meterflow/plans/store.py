@@ -10,6 +10,9 @@ batches only ever add rows.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +24,8 @@ class SchemaMismatch(ValueError):
 
 
 def _columns_of(schema) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    """Names and declared types; Spark reads a ``varchar(3)`` as a string and keeps its type aside."""
+    return [(f.name, (f.metadata or {}).get("__CHAR_VARCHAR_TYPE_STRING", f.dataType.simpleString())) for f in schema.fields]
 
 
 def _in_any_order(columns: list[tuple[str, str]]) -> list[tuple[str, str]]:
@@ -94,8 +98,9 @@ class TableStore:
 class NamedTables(TableStore):
     """Tables of the session catalog, addressed by name, with the same calls as a folder store.
 
-    With ``database`` all tables live there, and dots in their names become underscores; without it
-    names are used as they are.  ``create`` False refuses appends to tables that do not exist.
+    With ``database`` all tables live there.  The catalog takes only plain names and ignores letter case, so any
+    other name gets the digest of its exact text as an ending, and different names are different tables.
+    Without it names are used as they are.  ``create`` False refuses appends to tables that do not exist.
     """
 
     def __init__(self, spark: SparkSession, database: str | None = None, create: bool = True):
@@ -104,7 +109,11 @@ class NamedTables(TableStore):
         self.create_missing = create
 
     def name_of(self, table: str) -> str:
-        return f"{self.database}.{table.replace('.', '_')}" if self.database else table
+        if not self.database:
+            return table
+        if re.fullmatch(r"[a-z][a-z0-9_]*(?<!_x[0-9a-f]{8})", table):
+            return f"{self.database}.{table}"
+        return f"{self.database}.{re.sub('[^a-z0-9]', '_', table.lower())}_x{hashlib.sha256(table.encode()).hexdigest()[:8]}"
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name_of(table))

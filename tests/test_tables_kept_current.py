@@ -22,7 +22,7 @@ def test_chunks_of_a_backfill_give_what_one_batch_gives(spark, odd_dir, tmp_path
     size = messages.agg(F.sum(F.octet_length("body"))).first()[0]
     one, many = (TableStore(spark, str(tmp_path / name)) for name in ("one", "many"))
     ledger = jobs.backfill_queue(messages, routes, one)
-    assert _rows(ledger) == _rows(jobs.backfill_queue(messages, routes, many, chunk_bytes=size // 3))
+    assert _rows(ledger) == _rows(jobs.backfill_queue(messages, routes, many, part_bytes=size // 3))
     assert many.read_batches(jobs.LEDGER_TABLE).select(BATCH_COLUMN).distinct().count() >= 3
     tables = {r.table_name for r in routes.where("sensor_type <> 'water' AND table_name <> ''").collect()}
     for table in (*tables, jobs.REJECTS_TABLE):
