@@ -1,10 +1,10 @@
 """Samples different ways to cut a text into the pieces of a SentencePiece vocabulary, and joins them again.
 
-All cuts of a text form a lattice.  Pieces never reach over a space, so the lattice is a chain of
-words, each with its likeliest cuts.  A* search draws from it without replacement: each set of
-cuts has a Gumbel-perturbed score that bounds all cuts in it, the best set is opened first, and what
-is left of it is split at the first word that is cut otherwise.  The best scores are then a sample
-without replacement, and the score after the last gives each drawn cut its chance of inclusion.
+All cuts of a text form a lattice.  Pieces never reach over a space, so the lattice is a chain of words, and
+sums over all cuts of the rest of a word give each next piece its chance.  A* search draws from the lattice
+without replacement: each set of cuts has a Gumbel-perturbed score that bounds all cuts in it, the best set is opened
+first, and what is left of it is split at the first piece that is another one.  The best scores are then a
+sample without replacement, and the score after the last gives each drawn cut its chance of inclusion.
 """
 
 from __future__ import annotations
@@ -22,15 +22,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from meterflow.llm.tables import documents
-from meterflow.llm.texts import WordMemory, gathered, slices, text_bytes
+from meterflow.llm.texts import WordMemory, gathered, mix, slices, text_bytes
 
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Cuts of a word that the lattice holds, likeliest first.
-CUTS = 4
 SAMPLES = 2
-#: Longer words are cut one by one.
-LONG_WORD = 48
+#: Words whose lattices a worker remembers.
+REMEMBERED = 250_000
 #: A line feed starts a new word too; this mark before it tells that no space stood there.
 _LINE = "\0\n"
 
@@ -38,10 +36,14 @@ _STEP, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
 class Lattice:
-    """The vocabulary's pieces with their probabilities, and the likeliest cuts of every word met.
+    """The vocabulary's pieces with their probabilities, and the lattices of the words met.
 
     The vocabulary ranks its pieces but has no probabilities; they are taken to follow Zipf's law.
-    Characters that are no piece are written as their bytes.
+    A character that is no piece is written as its bytes, together one step in the lattice.
+
+    A node is a place in a word.  The steps to take from it lie side by side from ``first`` on, the longest piece first:
+    ``upto`` is the running sum of their chances, ``log`` the chance, ``after`` the next node (-1 at the word's end)
+    and ``piece`` the id (or, for a character without one, -1 minus its code).
     """
 
     def __init__(self, path: str):
@@ -66,159 +68,215 @@ class Lattice:
         of = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         parts = [of.get(i, b"") for i in range(size)]
         self.letters, self.letter_offsets = np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-        self.memory = WordMemory(most=250_000)
-
-    def _cuts_of_one(self, word: str) -> list[tuple[float, list[int]]]:
-        """The likeliest ways to cut a word: (log probability, ids), best first."""
-        pieces, longest = self.pieces, self.longest
-        best: list[list[tuple]] = [[(0.0, 0, 0, ())]]
-        for end in range(1, len(word) + 1):
-            found = []
-            for start in range(max(0, end - longest), end):
-                piece = pieces.get(word[start:end])
-                if piece:
-                    found += [(way[0] + piece[1], start, k, (piece[0],)) for k, way in enumerate(best[start])]
-            if word[end - 1] not in pieces:
-                ids = tuple(self.bytes[b] for b in word[end - 1].encode())
-                found += [(way[0] + self.rare * len(ids), end - 1, k, ids) for k, way in enumerate(best[end - 1])]
-            found.sort(reverse=True)
-            best.append(found[:CUTS])
-        ways = []
-        for way in best[-1]:
-            score, parts = way[0], []
-            while way[3]:
-                parts.append(way[3])
-                way = best[way[1]][way[2]]
-            ways.append((score, [i for part in reversed(parts) for i in part]))
-        return ways
-
-    def _cuts_of_many(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The likeliest cuts of words of one length, given by their characters: scores, ids in a row, and sizes."""
-        many, length = codes.shape
-        every = np.arange(many)
-        score = np.full((length + 1, many, CUTS), -np.inf)
-        score[0, :, 0] = 0
-        back, piece = np.zeros(score.shape, np.int32), np.zeros(score.shape, np.int32)
-        hashes = np.zeros((length, many), np.uint64)
-        for end in range(1, length + 1):
-            low = max(0, end - self.longest)
-            hashes[low:end] = hashes[low:end] * _STEP + codes[:, end - 1].astype(np.uint64) + np.uint64(1)
-            weight, ids = np.full((end - low, many), -np.inf), np.zeros((end - low, many), np.int32)
-            near = np.nonzero(self.maybe[(hashes[low:end] * _SPREAD) >> np.uint64(44)])
-            wanted = hashes[low:end][near]
-            at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-            hit = self.hashes[at] == wanted
-            near, at = (near[0][hit], near[1][hit]), at[hit]
-            ids[near], weight[near] = self.hashed[at, 0], self.hashed[at, 1]
-            ways = (score[low:end] + weight[:, :, None]).transpose(1, 0, 2).reshape(many, -1)
-            best = np.argpartition(-ways, CUTS - 1, axis=1)[:, :CUTS]
-            best = np.take_along_axis(best, np.argsort(-np.take_along_axis(ways, best, 1), axis=1, kind="stable"), 1)
-            score[end] = np.take_along_axis(ways, best, 1)
-            back[end], piece[end] = best + low * CUTS, ids[best // CUTS, every[:, None]]
-        steps, place, rank = [], np.full((many, CUTS), length), np.tile(np.arange(CUTS), (many, 1))
-        place[np.isinf(score[length])] = 0
-        while place.any():
-            before = back[place, every[:, None], rank]
-            steps.append(np.where(place > 0, piece[place, every[:, None], rank], -1))
-            place, rank = np.where(place > 0, before // CUTS, 0), before % CUTS
-        ids = np.stack(steps[::-1], axis=2)
-        return score[length], ids[ids >= 0], (ids >= 0).sum(axis=2).ravel()
-
-    def best_cuts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word the scores of its likeliest cuts, best first, their ids in a row, and the offsets of these."""
-        known = set(self.pieces)
-        groups: dict[int, list[int]] = {}
-        for n, word in enumerate(words):
-            groups.setdefault(len(word) if len(word) <= LONG_WORD and known.issuperset(word) else 0, []).append(n)
-        scores, ids, sizes, order = [np.zeros((0, CUTS))], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], []
-        for length, group in groups.items():
-            for k in range(0, len(group), 4096):
-                own = group[k : k + 4096]
-                order += own
-                if length:
-                    codes = np.frombuffer("".join(words[n] for n in own).encode("utf-32-le"), np.uint32).reshape(-1, length)
-                    found = self._cuts_of_many(codes)
-                else:
-                    ways = [self._cuts_of_one(words[n]) for n in own]
-                    filled = [(w + [(-np.inf, [])] * CUTS)[:CUTS] for w in ways]
-                    found = (np.array([[score for score, _ in w] for w in filled]), np.array([i for w in filled for _, part in w for i in part], np.int32), np.array([len(part) for w in filled for _, part in w]))
-                for kept, new in zip((scores, ids, sizes), found):
-                    kept.append(new)
-        place = np.argsort(np.array(order, np.int64))
-        flat, ends = gathered(np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(sizes))]), (place[:, None] * CUTS + np.arange(CUTS)).ravel())
-        return np.concatenate(scores)[place], flat, ends
+        self.memory = WordMemory(most=REMEMBERED)
 
-    def words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each word of all texts in a row, and the offset at which each text's start.
+    def forget(self) -> None:
+        self.starts, self.first, self.after, self.piece = (np.zeros(0, np.int32) for _ in range(4))
+        self.upto, self.log = np.zeros(0, np.float32), np.zeros(0, np.float32)
+
+    def steps(self, codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces that stand in words: start, length, id and log weight.
 
-        ``ids`` and ``offsets`` then hold the cuts of word n at n * CUTS and the next places, ``log`` their
-        log probabilities among the word's cuts and ``upto`` the running sums of the probabilities.
+        ``codes`` are the words' characters in a row, ``left`` how many of its word each starts.
         """
+        found, hashes = [], np.zeros(len(codes), np.uint64)
+        for size in range(1, min(self.longest, int(left.max(initial=0))) + 1):
+            fits = len(codes) - size + 1
+            hashes = hashes[:fits] * _STEP + codes[size - 1 :].astype(np.uint64) + np.uint64(1)
+            at = np.flatnonzero(self.maybe[(hashes * _SPREAD) >> np.uint64(44)] & (left[:fits] >= size))
+            place = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+            hit = self.hashes[place] == hashes[at]
+            at, place = at[hit], place[hit]
+            found.append((at, np.full(len(at), size), self.hashed[place, 0].astype(np.int64), self.hashed[place, 1]))
+            if size == 1:
+                other = np.ones(len(codes), bool)
+                other[at] = False
+                other = np.flatnonzero(other)
+                width = 2 + (codes[other] > 0x7FF).astype(np.int64) + (codes[other] > 0xFFFF)
+                found.append((other, np.ones(len(other), np.int64), -1 - codes[other].astype(np.int64), self.rare * width))
+        return tuple(np.concatenate(column) for column in zip(*found)) if found else (np.zeros(0, np.int64),) * 4
+
+    def learn(self, words: list[str]) -> None:
+        """Adds the lattices of new words."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        ends = np.cumsum(sizes)
+        left = np.repeat(ends, sizes) - np.arange(len(codes))
+        start, size, piece, weight = self.steps(codes, left)
+        # From the words' ends back: a node's sum needs those of the nodes behind it.
+        order = np.argsort(left[start] << 40 | start << 8 | 255 - size)
+        start, size, piece, weight = start[order], size[order], piece[order], weight[order]
+        first = np.flatnonzero(np.diff(start, prepend=-1))
+        levels = np.searchsorted(left[start[first]], np.arange(1, int(left.max(initial=0)) + 2))
+        behind = np.where(left[start] == size, len(codes), start + size)
+        stop, total = np.append(first, len(start)), np.zeros(len(codes) + 1)
+        for a, b in zip(levels[:-1], levels[1:]):
+            low, high = stop[a], stop[b]
+            total[start[first[a:b]]] = np.logaddexp.reduceat(weight[low:high] + total[behind[low:high]], first[a:b] - low)
+        log = weight + total[behind] - total[start]
+        upto = np.cumsum(np.exp(log))
+        upto -= np.repeat(np.concatenate([[0], upto[stop[1:-1] - 1]])[: len(first)], np.diff(stop))
+        upto[stop[1:] - 1] = 2  # above any random number, whatever the rounding
+        place, nodes, steps = np.zeros(len(codes), np.int32), len(self.first), len(self.log)
+        place[start[first]] = first + steps
+        added = (nodes + ends - sizes, place, np.where(behind == len(codes), -1, nodes + behind), piece, upto, log)
+        names = ("starts", "first", "after", "piece", "upto", "log")
+        for name, new in zip(names, added):
+            old = getattr(self, name)
+            setattr(self, name, np.concatenate([old, new.astype(old.dtype)]))
+
+    def words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The first node of each word of all texts in a row, and the offset at which each text's start."""
         texts = pc.fill_null(column.cast(pa.large_string()), "")
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " " + _LINE), " ")
         coded = words.flatten().dictionary_encode()
         places, new, anew = self.memory.place(coded.dictionary)
         if anew:
-            self.ids, self.offsets, self.log, self.upto = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros((0, CUTS)), np.zeros((0, CUTS))
-        if new:
-            log, ids, ends = self.best_cuts([word[1:] if word.startswith(_LINE) else SPACE + word for word in new])
-            log = log - log[:, :1]
-            log -= np.log(np.exp(log).sum(axis=1, keepdims=True))
-            self.ids, self.offsets = np.concatenate([self.ids, ids]), np.concatenate([self.offsets, self.offsets[-1] + ends[1:]])
-            self.log, self.upto = np.concatenate([self.log, log]), np.concatenate([self.upto, np.cumsum(np.exp(log), axis=1)])
+            self.forget()
+        self.learn([word[1:] if word.startswith(_LINE) else SPACE + word for word in new])
         ends = np.asarray(words.offsets, np.int64)
-        return places[coded.indices.to_numpy()], ends - ends[0]
+        return self.starts[places[coded.indices.to_numpy()]], ends - ends[0]
+
+    def walk(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Draws pieces from each node to the end of its word: the steps in a row, and each node's offset.
+
+        ``keys`` are random numbers, one per node; -1 as a node has no steps.
+        """
+        taken, active, size = [], np.flatnonzero(nodes >= 0), np.zeros(len(nodes), np.int64)
+        now, keys = nodes[active], keys[active]
+        while len(active):
+            keys = mix(keys + _STEP)
+            step, random = self.first[now], _uniform(keys)
+            later = np.flatnonzero(self.upto[step] <= random)
+            while len(later):
+                step[later] += 1
+                later = later[self.upto[step[later]] <= random[later]]
+            taken.append((active, step))
+            size[active] += 1
+            now = self.after[step]
+            on = now >= 0
+            active, now, keys = active[on], now[on], keys[on]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        steps = np.zeros(ends[-1], np.int64)
+        for k, (nodes_of_step, step) in enumerate(taken):
+            steps[ends[nodes_of_step] + k] = step
+        return steps, ends
+
+    def others(self, node: int, without: tuple[int, ...]) -> tuple[int, np.ndarray]:
+        """The first step from a node, and the chance of each, 0 for the given ones."""
+        first = int(self.first[node])
+        size = 1 + int(np.argmax(self.upto[first : first + self.longest + 1] == 2))
+        chance = np.exp(self.log[first : first + size].astype(np.float64))
+        chance[np.array(without) - first] = 0
+        return first, chance
+
+    def ids(self, steps: np.ndarray) -> np.ndarray:
+        """The piece ids of drawn steps."""
+        ids = self.piece[steps]
+        if (ids >= 0).all():
+            return ids
+        return np.array([i for own in ids.tolist() for i in ([own] if own >= 0 else [self.bytes[b] for b in chr(-1 - own).encode("utf-8", "surrogatepass")])], np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text, in UTF-8, that a cut came from."""
         return gathered(self.letters, self.letter_offsets, ids)[0].tobytes()[1:]
 
 
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    """Numbers between 0 and 1, both excluded."""
+    return ((keys >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0**-52
+
+
 @lru_cache(maxsize=2)
 def lattice(path: str) -> Lattice:
     return Lattice(path)
 
 
-def draw(log: np.ndarray, upto: np.ndarray, samples: int, random: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
-    """Different choices of one cut per word, drawn without replacement: (choice, log probability, chance of inclusion).
+class Draws:
+    """The search over one text's cuts.
 
-    ``log`` and ``upto`` have a row per word.  If there are fewer choices than samples, all come back, with
-    chance 1.  The chance is that of a perturbed score above the first one that was not drawn.
+    An open set holds all cuts that start with some steps and then have none of certain next ones.  Its heap
+    entry is (minus the perturbed score, turn, the path it was split from, length of the common start, next steps
+    left out).
     """
-    n = len(log)
-    every, found, turn = np.arange(n), [], 0
-    gumbel = lambda size=None: -np.log(random.exponential(size=size))
-    # A set of choices: those that start like ``begin``, and have none of the ``without`` cuts at the next word.
-    open_sets = [(-float(gumbel()), turn, np.zeros(0, np.int64), ())]
-    bound = 0.0
-    while open_sets:
-        bound, _, begin, without = heapq.heappop(open_sets)
-        if len(found) == samples:
-            break
-        choice = np.minimum((random.random(n)[:, None] * upto[:, -1:] >= upto).sum(axis=1), log.shape[1] - 1)
-        at = len(begin)
-        choice[:at] = begin
-        if without:
-            left = np.exp(log[at])
-            left[list(without)] = 0
-            choice[at] = random.choice(len(left), p=left / left.sum())
-        own = log[every, choice]
-        found.append((choice, float(own.sum())))
-        # What is left of the set, split by the first word that is cut otherwise.
+
+    def __init__(self, cuts: Lattice, nodes: np.ndarray, key: np.uint64, samples: int):
+        self.cuts, self.nodes, self.samples = cuts, nodes, samples
+        self.key, self.turn = key, 0
+        self.found: list[tuple[np.ndarray, float]] = []
+        self.bound = float(np.log(-np.log1p(-_uniform(mix(np.array([key]))))[0]))
+        self.open: list[tuple] = []
+        self.path, self.size, self.without = np.zeros(0, np.int64), 0, ()
+
+    def wanted(self) -> np.ndarray:
+        """The nodes from which the next path has to be drawn; those of words that stay as they are are left out."""
+        self.begin = self.path[: self.size]
+        if not self.without:
+            return self.nodes
+        self.turn += 1
+        finished = int((self.cuts.after[self.begin] < 0).sum())
+        before = self.cuts.after[self.begin[-1:]]
+        self.node = int(before[0]) if len(before) and before[0] >= 0 else int(self.nodes[finished])
+        first, chance = self.cuts.others(self.node, self.without)
+        upto = np.cumsum(chance)
+        step = int(np.searchsorted(upto, _uniform(mix(np.array([self.key ^ np.uint64(self.turn)])))[0] * upto[-1], "right"))
+        step = first + min(step, int(np.flatnonzero(chance)[-1]))
+        self.begin = np.append(self.begin, step)
+        finished += self.cuts.after[step] < 0
+        rest = self.nodes[finished:].copy()
+        if self.cuts.after[step] >= 0:
+            rest[0] = self.cuts.after[step]
+        return rest
+
+    def take(self, steps: np.ndarray) -> bool:
+        """Adds the drawn path and splits what is left of its set; whether another path is wanted."""
+        path = np.concatenate([self.begin, steps])
+        own = self.cuts.log[path].astype(np.float64)
+        self.found.append((path, float(own.sum())))
+        at = self.size
         rest = -np.expm1(np.minimum(own[at:], 0.0))
-        if without:
-            rest[0] = max(0.0, rest[0] - np.exp(log[at, list(without)]).sum())
+        if self.without:
+            rest[0] = self.cuts.others(self.node, (*self.without, int(path[at])))[1].sum()
         rest[rest < 1e-12] = 0
+        self.turn += 1
+        noise = -np.log1p(-_uniform(mix(np.arange(len(rest), dtype=np.uint64) * _SPREAD + mix(np.array([self.key ^ np.uint64(self.turn)])))))
         with np.errstate(divide="ignore", over="ignore"):
             mass = np.cumsum(own)[at:] - own[at:] + np.log(rest)
-            score = mass - np.log(np.exp(mass + bound) + random.exponential(size=n - at))
-        for k in np.argsort(-score)[: samples - len(found) + 1]:
+            score = mass - np.log(np.exp(mass + self.bound) + noise)
+        most = self.samples - len(self.found) + 1
+        for k in np.argpartition(-score, most - 1)[:most] if len(score) > most else range(len(score)):
             if np.isfinite(mass[k]):
-                turn += 1
-                heapq.heappush(open_sets, (-float(score[k]), turn, choice[: at + k], (int(choice[at + k]), *(without if k == 0 else ()))))
-    else:
-        return [(choice, p, 1.0) for choice, p in found]
-    return [(choice, p, float(-np.expm1(-np.exp(min(p + bound, 700.0))))) for choice, p in found]
+                self.turn += 1
+                heapq.heappush(self.open, (-float(score[k]), self.turn, path, at + int(k), (int(path[at + k]), *(self.without if k == 0 else ()))))
+        if not self.open:
+            self.bound = None
+            return False
+        self.bound, _, self.path, self.size, self.without = heapq.heappop(self.open)
+        return len(self.found) < self.samples
+
+    def results(self) -> list[tuple[np.ndarray, float, float]]:
+        """(steps, log probability, chance of inclusion) of each path; if there are no others, the chance is 1."""
+        chance = lambda p: 1.0 if self.bound is None else float(-np.expm1(-np.exp(min(p + self.bound, 700.0))))
+        return [(path, p, chance(p)) for path, p in self.found]
+
+
+def draw(cuts: Lattice, nodes: np.ndarray, offsets: np.ndarray, keys: np.ndarray, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
+    """Different paths through each text's lattice, drawn without replacement, for many texts at once.
+
+    ``nodes`` are the first nodes of the texts' words in a row, ``keys`` a random number per text.
+    """
+    texts = [Draws(cuts, nodes[a:b], key, samples) for a, b, key in zip(offsets[:-1], offsets[1:], keys)]
+    active, turn = texts, 0
+    while active:
+        wanted = [text.wanted() for text in active]
+        sizes = np.array([len(own) for own in wanted])
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        turn += 1
+        place = np.arange(ends[-1]) - np.repeat(ends[:-1], sizes)
+        random = mix(np.repeat(mix(np.array([text.key for text in active], np.uint64) ^ np.uint64(turn)), sizes) + place.astype(np.uint64) * _STEP)
+        steps, at = cuts.walk(np.concatenate(wanted), random)
+        active = [text for text, a, b in zip(active, ends[:-1], ends[1:]) if text.take(steps[at[a] : at[b]])]
+    return [text.results() for text in texts]
 
 
 def sample_pieces(docs: DataFrame, *, vocabulary: str | None = None, samples: int = SAMPLES, seed: int = 0) -> DataFrame:
@@ -233,16 +291,16 @@ def sample_pieces(docs: DataFrame, *, vocabulary: str | None = None, samples: in
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = lattice(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-        for batch in slices(batches):
-            words, first = cuts.words(batch.column(1))
+        for batch in slices(batches, 500):
+            nodes, first = cuts.words(batch.column(1))
             data, at = text_bytes(batch.column(1))
+            ids_of_rows = batch.column(0).to_pylist()
+            keys = mix(np.array([(key or 0) % (1 << 64) for key in ids_of_rows], np.uint64) + np.array([2 * seed + (key is None) for key in ids_of_rows], np.uint64) * _SPREAD)
             rows = []
-            for k, key in enumerate(batch.column(0).to_pylist()):
-                own = words[first[k] : first[k + 1]]
+            for k, (key, paths) in enumerate(zip(ids_of_rows, draw(cuts, nodes, first, keys, samples))):
                 text = data[at[k] : at[k + 1]].tobytes()
-                random = np.random.default_rng([seed, (key or 0) % (1 << 64), key is None])
-                for n, (choice, probability, chance) in enumerate(draw(cuts.log[own], cuts.upto[own], samples, random)):
-                    ids = gathered(cuts.ids, cuts.offsets, own * CUTS + choice)[0]
+                for n, (path, probability, chance) in enumerate(paths):
+                    ids = cuts.ids(path)
                     rows.append((key, n, len(ids), probability, chance, cuts.decode(ids) == text, ids.astype("<i4").tobytes()))
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.float64(), pa.bool_(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 7, kinds)],
