@@ -13,7 +13,7 @@ import logging
 from datetime import timedelta
 
 from pyspark.errors import AnalysisException, ParseException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import utc_day
@@ -47,7 +47,7 @@ from meterflow.streaming import queue_stream as qs
 
 logger = logging.getLogger(__name__)
 
-# Replays stage the inbox as this many time slices (micro-batches).
+# Replays stage the inbox as at least this many time slices (micro-batches).
 INBOX_SLICES = 4
 
 
@@ -73,11 +73,16 @@ def _files_per_batch(spark: SparkSession) -> int:
     return int(spark.sparkContext.defaultParallelism)
 
 
+def _staged(spark: SparkSession, df: DataFrame, inbox: str, bytes_of_row: Column, order_by: str = "received_at") -> None:
+    """Stage rows as an inbox: time slices of at most about ``PART_BYTES``, with one file per core."""
+    size = df.agg(F.sum(bytes_of_row)).first()[0] or 0
+    stage_inbox(df, inbox, max(INBOX_SLICES, -(-size // PART_BYTES)), order_by, _files_per_batch(spark))
+
+
 def _inbox(spark: SparkSession, data_dir: str, root: str) -> str:
-    """Stage the queue table as an inbox: time slices of one file per core."""
-    inbox = f"{root}/inbox"
-    stage_inbox(_messages(spark, data_dir), inbox, INBOX_SLICES, files_per_slice=_files_per_batch(spark))
-    return inbox
+    """The queue table staged as an inbox."""
+    _staged(spark, _messages(spark, data_dir), f"{root}/inbox", F.octet_length("body"))
+    return f"{root}/inbox"
 
 
 # --- envelopes and readings ---------------------------------------------------------
@@ -739,9 +744,9 @@ def stream_unacked_deliveries(spark, data_dir):
     last = max(t for _, df, at in inputs for t in df.agg(F.max(at)).first() if t is not None)
     streams = []
     for inbox, df, at in inputs:
-        stage_inbox(df, inbox, INBOX_SLICES, at)
+        _staged(spark, df, inbox, F.lit(100), at)
         land_heartbeat(spark, inbox, df.schema, **{at: last + timedelta(days=1), "outcome": "deleted"})
-        streams.append(read_inbox_stream(spark, inbox, schema=df.schema))
+        streams.append(read_inbox_stream(spark, inbox, _files_per_batch(spark), df.schema))
     qs.start_unacked_deliveries(*streams, store, f"{root}/checkpoint").awaitTermination()
     return store.read("unacked_deliveries")
 

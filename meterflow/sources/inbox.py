@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from meterflow.sources.tables import QUEUE_MESSAGES_SCHEMA, SCHEMAS, table_path
 
@@ -52,29 +53,24 @@ def stage_inbox(
     """Land ``df`` in ``inbox_dir`` as ``slices`` time slices in ``order_by`` order.
 
     Cut points come from ``approxQuantile`` (``slices - 1`` values reach the
-    driver).  Each slice is appended oldest first as ``files_per_slice`` files,
-    so a stream reading ``files_per_slice`` files per trigger takes one slice
-    per micro-batch, in time order, with one task per file.  Every row,
-    identical ones included, lands in exactly one slice.  Returns the number
+    driver).  One pass over ``df`` sorts the rows into slices, in a folder beside the inbox.  Each slice is then
+    landed oldest first as ``files_per_slice`` files, since a stream takes files by age; a stream reading
+    ``files_per_slice`` files per trigger takes one slice per micro-batch, with one task per file.  Every row,
+    identical ones included, lands in exactly one slice; rows without a time are in the first.  Returns the number
     of slices written.
     """
     slices = max(1, int(slices))
-    keyed = df.withColumn("_order_key", F.unix_micros(F.col(order_by)))
+    key = F.unix_micros(F.col(order_by))
     probs = [i / slices for i in range(1, slices)]
-    cuts = sorted(set(keyed.approxQuantile("_order_key", probs, 0.001))) if probs else []
-    edges = [None, *cuts, None]
-    key = F.col("_order_key")
-    for lower, upper in zip(edges, edges[1:]):
-        above = F.lit(True) if lower is None else key > F.lit(lower)
-        below = F.lit(True) if upper is None else key <= F.lit(upper)
-        cond = above & below
-        if lower is None:
-            # The first slice also takes rows whose ordering value is NULL.
-            cond = cond | key.isNull()
-        part = keyed.where(cond).drop("_order_key")
-        part = part.repartition(files_per_slice) if files_per_slice > 1 else part.coalesce(1)
-        part.write.mode("append").parquet(inbox_dir)
-    return len(edges) - 1
+    cuts = sorted(set(df.select(key.alias("at")).approxQuantile("at", probs, 0.001))) if probs else []
+    number = sum((F.when(key > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    sorted_dir = f"{inbox_dir}-sorted"
+    df.withColumn("_slice", number).write.partitionBy("_slice").parquet(sorted_dir)
+    in_slices = df.sparkSession.read.schema(StructType([*df.schema, StructField("_slice", IntegerType())])).parquet(sorted_dir)
+    for n in range(len(cuts) + 1):
+        part = in_slices.where(F.col("_slice") == n).drop("_slice")
+        part.repartition(files_per_slice).write.mode("append").parquet(inbox_dir)
+    return len(cuts) + 1
 
 
 def land_heartbeat(spark: SparkSession, inbox_dir: str, schema, **values) -> None:
