@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.times import utc_day
 from meterflow.operators import envelopes as env
-from meterflow.operators import metrics, modeling, profiles, queue_health, readings
+from meterflow.operators import air_quality, metrics, modeling, profiles, queue_health, readings
 from meterflow.operators.outcomes import (
     accepted_readings,
+    as_table,
     assess_messages,
+    assess_requests,
     direct_reason,
     load_routes,
     queue_outcomes,
+    reading_rows,
     route_of,
     typed_readings,
 )
@@ -692,6 +696,27 @@ def backfill_missing_readings(spark, data_dir):
     return repair.backfill_missing_readings(read_table(spark, data_dir, "record_lines"), store)
 
 
+def curate_air_quality(spark, data_dir):
+    """The air-quality table for analysts: every source combined, one usable value per sensor and time."""
+    prepare_session(spark)
+    _, store = _workspace(spark, "air-quality")
+    own_tables = {t: t for t in KNOWN_TYPES}
+    requests = assess_requests(read_table(spark, data_dir, "api_requests"))
+    lines = jobs.assess_lines(read_table(spark, data_dir, "record_lines").where("sensor_type = 'iaq'"), own_tables)
+    sources = {
+        "queue": iaq_readings(spark, data_dir),
+        "api": as_table(reading_rows(requests, keep=()), "iaq"),
+        "file": as_table(reading_rows(lines, F.col("outcome") == "written", keep=()), "iaq"),
+        "stored": read_table(spark, data_dir, "iaq_history"),
+    }
+    rows = [df.select(F.lit(name).alias("source"), "building_id", "measurement_point_id", "recorded_at", "value") for name, df in sources.items()]
+    # Written down, so that messages are decoded once for both tables.
+    readings = landed(air_quality.with_faults(reduce(DataFrame.unionByName, rows)), "air-readings")
+    store.append(readings.where("fault IS NOT NULL"), "unusable_air_quality", "curated")
+    store.append(air_quality.curated(readings.where("fault IS NULL")), "air_quality", "curated")
+    return store.read("air_quality")
+
+
 def append_readings(spark, data_dir):
     """The gems readings appended twice to an empty table, read back."""
     _, store = _workspace(spark, "append")
