@@ -162,6 +162,32 @@ def hourly_counter_interpolation(rows: DataFrame, max_gap_hours: int = 24) -> Da
     return interpolated.groupBy(*POINT, "hour").agg(F.first("kwh_sum").alias("kwh_sum"))
 
 
+def monthly_peak_demand(rows: DataFrame, max_gap_hours: int = 24) -> DataFrame:
+    """Each building's mean and highest quarter-hour demand per UTC month, in kW.
+
+    Between neighbouring readings at most ``max_gap_hours`` apart a meter's kWh counter is taken to rise evenly; pairs
+    in which it falls are left out.  A quarter-hour counts for a meter if such pairs cover all of it.
+    """
+    quarter = 900 * 1_000_000
+    series = counter_series(as_table(rows, "gems"), "kwh_sum", POINT)
+    pairs = with_previous(series, POINT, "recorded_at", ["value"]).select(
+        *POINT, F.unix_micros("prev_recorded_at").alias("start"), F.unix_micros("recorded_at").alias("end"),
+        (F.col("value") - F.col("prev_value")).alias("rise"),
+    ).where((F.col("rise") >= 0) & (F.col("end") - F.col("start") <= max_gap_hours * 3600 * 1_000_000))
+    first, last = (F.floor(at / quarter).cast("long") for at in (F.col("start"), F.col("end") - 1))
+    parts = pairs.select(*POINT, "start", "end", "rise", F.explode(F.sequence(first, last)).alias("quarter"))
+    covered = F.least("end", (F.col("quarter") + 1) * quarter) - F.greatest("start", F.col("quarter") * quarter)
+    # One row per meter and quarter-hour, then one per building and quarter-hour.
+    metered = parts.groupBy(*POINT, "quarter").agg(
+        F.sum(covered).alias("covered"), F.sum(F.col("rise") * covered / (F.col("end") - F.col("start"))).alias("kwh")
+    ).where(F.col("covered") == quarter)
+    demand = metered.groupBy("building_id", "quarter").agg((F.sum("kwh") * 4).alias("kw"))
+    at = F.timestamp_seconds(F.col("quarter") * 900)
+    return demand.groupBy("building_id", F.trunc(utc_day(at), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("quarters"), F.avg("kw").alias("mean_kw"), F.max("kw").alias("peak_kw"), F.max_by(at, "kw").alias("peak_start"),
+    )
+
+
 def unparseable_times(rows: DataFrame) -> DataFrame:
     """``recorded_at`` texts that could not be read as times, per sensor type."""
     bad = rows.where(F.col("recorded_at").isNull() & F.col("recorded_at_text").isNotNull())

@@ -445,6 +445,11 @@ def weekly_utility_report(spark, data_dir):
     return metrics.weekly_utility_report(_rows(spark, data_dir))
 
 
+def monthly_peak_demand(spark, data_dir):
+    """Each building's highest quarter-hour electricity demand per month, which sets its demand charge."""
+    return metrics.monthly_peak_demand(_rows(spark, data_dir))
+
+
 def counter_resets(spark, data_dir):
     """Drops in cumulative counters."""
     return metrics.counter_resets(_rows(spark, data_dir))
