@@ -24,6 +24,8 @@ _INEXACT = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)
 _INEXACT_ID = rf'((?<!\\)"(?:building_id|measurement_point_id|recorded_at)"[ \t\r\n]*:[ \t\r\n]*)({_INEXACT})(?=[ \t\r\n]*[,}}])'
 # The same as an element of an array, where a reading may have its ids by position.
 _INEXACT_ELEMENT = rf"([\[,][ \t\r\n]*)({_INEXACT})(?=[ \t\r\n]*[,\]])"
+# Such an array starts with a value of its own; that is quick to find, and rare.
+_ARRAY_OF_VALUES = r"\[[ \t\r\n]*[^ \t\r\n{\[\]]"
 
 
 def _with_exact_numbers(text: Column) -> Column:
@@ -33,7 +35,7 @@ def _with_exact_numbers(text: Column) -> Column:
     # Only outside of strings; few texts have such arrays, so the others are not taken apart.
     parts = F.regexp_extract_all(named, F.lit(_STRING + '|[^"]++|"'), F.lit(0))
     outside = F.transform(parts, lambda part: F.when(part.startswith('"'), part).otherwise(F.regexp_replace(part, _INEXACT_ELEMENT, marked)))
-    return F.when(text.rlike(_INEXACT_ELEMENT), F.array_join(outside, "")).otherwise(named)
+    return F.when(text.rlike(_ARRAY_OF_VALUES), F.array_join(outside, "")).otherwise(named)
 
 
 def parse_json_text(text: Column) -> Column:
