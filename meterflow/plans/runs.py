@@ -32,7 +32,7 @@ from meterflow.operators.outcomes import (
     route_of,
     typed_readings,
 )
-from meterflow.plans import jobs, repair
+from meterflow.plans import exports, jobs, repair
 from meterflow.plans.keyed import merge_into, read_keyed
 from meterflow.plans.recovery import (
     crash_and_resume,
@@ -47,6 +47,7 @@ from meterflow.plans.store import NamedTables, TableStore
 from meterflow.schemas import KNOWN_TYPES, table_schema
 from meterflow.session import landed, prepare_session, run_dir
 from meterflow.sources import land_heartbeat, read_inbox_stream, read_table, stage_inbox, stream_table
+from meterflow.streaming import air_alarms
 from meterflow.streaming import queue_stream as qs
 
 logger = logging.getLogger(__name__)
@@ -722,6 +723,13 @@ def curate_air_quality(spark, data_dir):
     return store.read("air_quality")
 
 
+def export_building_files(spark, data_dir):
+    """Every building's readings as files of its own, read back and compared with what was exported."""
+    # Written down, so that messages are decoded once for the files and for the comparison.
+    rows = landed(_rows(spark, data_dir), "readings")
+    return exports.export_building_files(rows, run_dir(spark, "building-files"))
+
+
 def append_readings(spark, data_dir):
     """The gems readings appended twice to an empty table, read back."""
     _, store = _workspace(spark, "append")
@@ -764,6 +772,14 @@ def stream_reject_alerts(spark, data_dir):
     return qs.reject_alerts_result(store)
 
 
+def stream_air_alarms(spark, data_dir):
+    """Periods in which an air-quality sensor stays above 1000, from a stream with late readings."""
+    root, store = _workspace(spark, "air-alarms")
+    readings = qs.usable_air_readings(spark, _inbox(spark, data_dir, root), _files_per_batch(spark))
+    air_alarms.start_air_alarms(readings, store, f"{root}/checkpoint").awaitTermination()
+    return air_alarms.air_alarms(store)
+
+
 def stream_unacked_deliveries(spark, data_dir):
     """Deliveries not deleted within ten seconds, from the streams of deliveries and of delete attempts."""
     root, store = _workspace(spark, "unacked")

@@ -29,7 +29,7 @@ from meterflow.functions.times import seconds_between
 from meterflow.operators.outcomes import REASONS, apply_routes, as_table, assess_messages, load_routes, reading_rows
 from meterflow.plans.jobs import process_queue_batch
 from meterflow.plans.store import TableStore
-from meterflow.schemas import KNOWN_TYPES, MAX_MEASURES
+from meterflow.schemas import KNOWN_TYPES, MAX_MEASURES, SENTINEL_VALUE
 from meterflow.sources.inbox import read_inbox_stream
 
 # What a measurement point is known by.
@@ -116,6 +116,12 @@ def _in_window_rules(rows: DataFrame) -> DataFrame:
     )
 
 
+def usable_air_readings(spark: SparkSession, inbox_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream of air-quality readings with a credible time and a value that is no error code."""
+    rows = _in_window_rules(_accepted_stream_readings(spark, inbox_dir, max_files_per_trigger))
+    return as_table(rows, "iaq").where(~F.isnan("value") & (F.col("value") != SENTINEL_VALUE))
+
+
 def start_type_counts_windowed(
     spark: SparkSession, inbox_dir: str, store: TableStore, checkpoint_dir: str,
     max_files_per_trigger: int = 1, window: str = "10 minutes", lateness: str = "4 days",
