@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from meterflow.llm.texts import IN_WORD, mix, runs, word_hashes, words
 
 
+#: Different features of one training text that reach the driver, the most frequent first.
+TEXT_FEATURES = 8192
+
+
 @dataclass(frozen=True)
 class Features:
     """What a text is cut into.
@@ -89,21 +93,32 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=-1, keepdims=True)
 
 
-def sampled(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """About ``most`` of the rows, chosen by a hash of the key; all of them if there are fewer.
+def most_frequent(found: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``most`` most frequent values, in order, and their counts; of equally frequent ones the smaller."""
+    values, counts = np.unique(found, return_counts=True)
+    kept = np.sort(np.argsort(-counts, kind="stable")[:most])
+    return values[kept], counts[kept]
+
+
+def sampled(rows: DataFrame, key: str, label: str, most: int) -> DataFrame:
+    """About ``most`` of the rows, dealt evenly to the labels and chosen by a hash of the key.
 
+    A label with fewer rows than its part keeps them all, so that rare ones are learned from any number of rows.
     At most twice as many come back, whatever the keys are.
     """
-    share = min(1.0, most / max(1, rows.count()))
+    sizes = rows.groupBy(F.col(label).alias("_label")).agg(F.count(F.lit(1)).alias("_size"))
+    part = most / max(1, sizes.count())
     place = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30))
-    return rows.where(place < int(share * (1 << 30))).limit(2 * most)
+    return (rows.join(sizes, F.col(label) == F.col("_label")).where(place * F.col("_size") < F.lit(part * (1 << 30)))
+            .drop("_label", "_size").limit(2 * most))
 
 
 def fit(texts: DataFrame, text: str, label: str, features: Features, *, size: int = 16, epochs: int = 6,
         rate: float = 0.6, right: float = 0.99, seed: int = 7) -> Classifier:
     """Learns from rows of (text, label), which the caller has bounded.
 
-    The executors turn each text into its feature counts, so the driver never holds texts.  A
+    The executors turn each text into its feature counts, so the driver never holds texts; of a very
+    long text it gets the ``TEXT_FEATURES`` most frequent ones, 64 KB at most.  A
     fifth of the rows are kept out of the descent; they set the temperature of the softmax and
     the confidence from which at least ``right`` of the predictions are right.  Rows with a null
     label are left out.  Without any row, the model knows no label.
@@ -117,7 +132,7 @@ def fit(texts: DataFrame, text: str, label: str, features: Features, *, size: in
                 kinds = list(features.of(data, offsets))
                 for k in range(len(offsets) - 1):
                     own = np.concatenate([found[a[k] : b[k]] for found, a, b in kinds] or [np.zeros(0, np.uint64)])
-                    found, n = np.unique(own, return_counts=True)
+                    found, n = most_frequent(own, TEXT_FEATURES)
                     ids.append(found.astype(np.int32).tobytes())
                     counts.append((n / max(1, n.sum())).astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(ids, pa.binary()), pa.array(counts, pa.binary())], ["label", "ids", "weights"])

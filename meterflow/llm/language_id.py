@@ -14,7 +14,7 @@ from meterflow.llm.embeddings import Classifier, Features, fit, sampled
 from meterflow.llm.quality_classifier import for_training
 from meterflow.llm.tables import documents
 
-#: Rows that the model learns from, about; more are sampled down by a hash of their id.
+#: Rows that the model learns from, about, dealt evenly to the languages; more are sampled down by a hash of their id.
 TRAINING_ROWS = 3000
 UNKNOWN = "und"
 
@@ -26,7 +26,7 @@ FEATURES = Features(ngrams=(2, 3), alphabet=_LETTERS)
 def train_language(docs: DataFrame, *, rows: int = TRAINING_ROWS) -> Classifier:
     """Learns from documents (doc_id, text, lang); those with a null in any of them are left out."""
     known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").isNotNull() & for_training(F.col("doc_id")))
-    return fit(sampled(known.select("doc_id", "text", "lang"), "doc_id", rows), "text", "lang", FEATURES)
+    return fit(sampled(known.select("doc_id", "text", "lang"), "doc_id", "lang", rows), "text", "lang", FEATURES)
 
 
 def predict_language(docs: DataFrame, model: Classifier) -> DataFrame:

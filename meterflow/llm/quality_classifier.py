@@ -35,7 +35,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, *, rows: int = TRAINING_RO
     Rows without an id, a quality or a document are left out.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & for_training(F.col("doc_id"))).select("doc_id", "quality")
-    chosen = sampled(known, "doc_id", rows)
+    chosen = sampled(known, "doc_id", "quality", rows)
     return fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "text", "quality", FEATURES)
 
 
