@@ -104,12 +104,13 @@ def sampled(rows: DataFrame, key: str, label: str, most: int) -> DataFrame:
     """About ``most`` of the rows, dealt evenly to the labels and chosen by a hash of the key.
 
     A label with fewer rows than its part keeps them all, so that rare ones are learned from any number of rows.
-    At most twice as many come back, whatever the keys are.
+    At most twice as many come back, whatever the keys are, and at most ``most`` labels, the largest.
     """
-    sizes = rows.groupBy(F.col(label).alias("_label")).agg(F.count(F.lit(1)).alias("_size"))
+    sizes = rows.groupBy(F.col(label).alias("_label")).agg(F.count(F.lit(1)).alias("_size")).orderBy(F.desc("_size"), "_label").limit(most)
     part = most / max(1, sizes.count())
     place = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30))
-    return (rows.join(sizes, F.col(label) == F.col("_label")).where(place * F.col("_size") < F.lit(part * (1 << 30)))
+    # The sizes are few, so the rows stay where they are until they are chosen.
+    return (rows.join(F.broadcast(sizes), F.col(label) == F.col("_label")).where(place * F.col("_size") < F.lit(part * (1 << 30)))
             .drop("_label", "_size").limit(2 * most))
 
 
