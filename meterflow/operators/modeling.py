@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.times import seconds_between, utc_day
 from meterflow.operators.outcomes import as_table
 from meterflow.schemas import SENSOR_MEASURES, SENTINEL_VALUE
+from meterflow.session import landed
 
 POINT = ["building_id", "measurement_point_id"]
 _HOUR = 3600
@@ -184,14 +185,16 @@ def cluster_load_profiles(hourly: DataFrame, k: int = 8, seed: int = 7, max_iter
     cols = [F.col(f"`{h}`") for h in range(24)]
     total = sum(cols[1:], cols[0])
     complete = prof.where(F.greatest(*[c.isNull() for c in cols]) == F.lit(False)).where(total > 0)
-    shaped = complete.select(*POINT, F.array(*[c / total for c in cols]).alias("profile"))
+    # Written down, as every step of the search for clusters reads the profiles again.
+    shaped = landed(complete.select(*POINT, F.array(*[c / total for c in cols]).alias("profile")), "load-profiles")
     # k-means needs at least two distinct profiles and no more clusters than profiles.
     distinct = shaped.select("profile").distinct().limit(k).count()
     if distinct <= 1:
         return shaped.select(*POINT, F.lit(0).alias("cluster"))
     vec = shaped.select(*POINT, array_to_vector("profile").alias("features"))
+    # A sum of doubles depends on the order of its terms, so centres at rest may still move by a last digit.
     while True:
-        model = KMeans(k=min(k, distinct), seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vec)
+        model = KMeans(k=min(k, distinct), seed=seed, maxIter=max_iter, tol=1e-12, featuresCol="features").fit(vec)
         if model.summary.numIter < max_iter:
             break
         max_iter *= 4

@@ -115,3 +115,17 @@ def test_power_anomalies_match_rule(rows_mid):
     got = {((r["building_id"], r["measurement_point_id"]), int(r["recorded_at"].timestamp()))
            for r in modeling.detect_power_anomalies(rows_mid).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("model", [modeling.cluster_load_profiles])
+def test_hourly_energy_is_worked_out_once(spark, model):
+    """Hourly energy comes from decoding every message, so a model must not ask for it again and again."""
+    seen, hours = spark.sparkContext.accumulator(0), 3 * 20 * 24
+    noted = F.udf(lambda kwh: seen.add(1) or kwh, "double").asNondeterministic()
+    hour, building = F.floor(F.col("id") / 3), F.col("id") % 3
+    hourly = spark.range(hours).select(
+        building.cast("string").alias("building_id"), F.lit("E1").alias("measurement_point_id"),
+        F.timestamp_seconds(1772323200 + 3600 * hour).alias("hour"), noted((1 + (hour % 24) * building).cast("double")).alias("energy_kwh"),
+    )
+    assert len(model(hourly).collect()) in (3, 3 * 7 * 24)
+    assert seen.value == hours
