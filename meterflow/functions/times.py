@@ -12,6 +12,9 @@ ISO_PATTERN = (
     r"(?:[T ](\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?)?)?[ \t\n\x0B\f\r]*\z"
 )
 
+# The usual form, which Spark's own cast reads in the same way.
+_PLAIN = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)?\z"
+
 
 def parse_iso_timestamp(text: Column) -> Column:
     """Read ``text`` as an ISO 8601 date-time; NULL when it is not one.
@@ -21,8 +24,16 @@ def parse_iso_timestamp(text: Column) -> Column:
     applied to give the UTC instant.  Fraction digits beyond microseconds are
     cut, not rounded.  Impossible dates (February 30), hour 24 and above,
     minute or second 60 and above, slashes, epoch numbers and empty text give
-    NULL.  Built from native functions only, so it stays in the JVM.
+    NULL.  Built from native functions only, so it stays in the JVM.  Only texts
+    in an unusual form are taken apart, which costs many times a cast.
     """
+    zoned = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    plain = F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    return F.when(text.rlike(_PLAIN), plain).otherwise(_from_parts(text))
+
+
+def _from_parts(text: Column) -> Column:
+    """An ISO 8601 date-time in any of its accepted forms."""
 
     def part(i: int) -> Column:
         return F.regexp_extract(text, ISO_PATTERN, i)
