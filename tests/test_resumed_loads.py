@@ -1,5 +1,7 @@
 """Loads that report only their own outcome, break off and go on; rejects that leave their set; exact table names."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +65,22 @@ def test_runs_add_what_they_report(spark, small_dir, tmp_path):
     assert [r.accepted + r.rejected for r in rows[:2]] == [tables["queue_messages"].count(), tables["api_requests"].count()]
 
 
+def test_a_run_reads_only_its_own_input(spark, small_dir, monkeypatch):
+    """Every run goes over its input several times, so that a filter on the whole table would read it all each time."""
+    plans = {}
+
+    def plan_loads(loads, store, *_):
+        plans.update({run: load(store, run) for run, load in loads.items() if run.startswith("api-")})
+        return spark.createDataFrame([("api-a", 1, 0)], "run string, accepted long, rejected long").selectExpr("*", "0 AS rows_written", "0 AS rows_added")
+
+    monkeypatch.setattr(runs, "load_in_runs", plan_loads)
+    monkeypatch.setattr(jobs, "ingest_envelopes", lambda rows, *_, **__: rows._jdf.queryExecution().executedPlan().toString())
+    runs.resumable_loads(spark, small_dir)
+    assert len(plans) > 1
+    for run, plan in plans.items():
+        assert re.search(rf"PartitionFilters: \[[^\]]*= {run.removeprefix('api-')}\)", plan)
+
+
 def test_drained_messages_leave_the_rejects(spark, small_dir, tmp_path):
     messages, _, _, routes = _sources(spark, small_dir)
     store = TableStore(spark, str(tmp_path))
