@@ -57,7 +57,8 @@ def forecast_building_load(
     t0s = _epoch(start)
     t1s = _epoch(end)
     load = hourly.groupBy("building_id", "hour").agg(F.sum("energy_kwh").alias("kwh"))
-    train = load.where(F.unix_seconds("hour") < t0s)
+    # Written down, so that the energy is worked out once for both medians.
+    train = landed(load.where(F.unix_seconds("hour") < t0s), "building-load")
     eligible = train.groupBy("building_id").agg(
         F.count_distinct(utc_day(F.col("hour"))).alias("days"), F.median("kwh").alias("median_all")
     ).where(F.col("days") >= min_training_days)

@@ -117,7 +117,7 @@ def test_power_anomalies_match_rule(rows_mid):
     assert got == want
 
 
-@pytest.mark.parametrize("model", [modeling.cluster_load_profiles])
+@pytest.mark.parametrize("model", [modeling.cluster_load_profiles, modeling.forecast_building_load])
 def test_hourly_energy_is_worked_out_once(spark, model):
     """Hourly energy comes from decoding every message, so a model must not ask for it again and again."""
     seen, hours = spark.sparkContext.accumulator(0), 3 * 20 * 24
