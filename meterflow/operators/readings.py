@@ -88,30 +88,37 @@ def _raw_fields(x: Column, st: Column) -> Column:
 _NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 
-def _checked_fields(r: Column, st: Column, text_numbers: bool) -> Column:
-    """Stage 2: check each field's JSON type and convert it."""
+def _typed_fields(r: Column) -> Column:
+    """Stage 2: the JSON type of each field, worked out once for the checks that ask for it."""
+    types = [F.schema_of_variant(r[f]).alias(f"{f}_type") for f in ("b", "p", "t", *_SLOTS)]
+    return F.struct(r.alias("raw"), *types)
 
-    def text_of(x: Column) -> tuple[Column, Column]:
-        s = F.schema_of_variant(x)
+
+def _checked_fields(typed: Column, st: Column, text_numbers: bool) -> Column:
+    """Stage 3: check each field's JSON type and convert it."""
+    r = typed["raw"]
+
+    def text_of(field: str) -> tuple[Column, Column]:
+        x, s = r[field], typed[f"{field}_type"]
         bad = F.coalesce((s == "BOOLEAN") | s.startswith("OBJECT") | s.startswith("ARRAY"), F.lit(False))
         text = F.when((s == "STRING") | is_numeric_schema(s), text_of_id(x))
         return bad, text
 
-    def number_of(x: Column) -> tuple[Column, Column]:
-        s = F.schema_of_variant(x)
+    def number_of(field: str) -> tuple[Column, Column]:
+        x, s = r[field], typed[f"{field}_type"]
         num = F.coalesce(is_numeric_schema(s) | ((s == "STRING") & is_exact_number(x)), F.lit(False))
         if text_numbers:
             num = num | F.coalesce((s == "STRING") & F.try_variant_get(x, "$", "string").rlike(_NUMBER), F.lit(False))
         bad = x.isNotNull() & ~num & (s != "VOID")
         return F.coalesce(bad, F.lit(False)), F.when(num, F.coalesce(F.try_variant_get(x, "$", "double"), text_of_id(x).try_cast("double")))
 
-    b_bad, b = text_of(r["b"])
-    p_bad, p = text_of(r["p"])
-    t_bad, t = text_of(r["t"])
+    b_bad, b = text_of("b")
+    p_bad, p = text_of("p")
+    t_bad, t = text_of("t")
     measure_bad = F.lit(False)
     measures = []
     for slot in _SLOTS:
-        bad, val = number_of(r[slot])
+        bad, val = number_of(slot)
         measure_bad = measure_bad | bad
         measures.append(val.alias(slot))
     width = _per_type(st, {t_: F.lit(record_width(t_)) for t_ in KNOWN_TYPES})
@@ -130,7 +137,7 @@ def _checked_fields(r: Column, st: Column, text_numbers: bool) -> Column:
 
 
 def _final_fields(c: Column, pos: Column) -> Column:
-    """Stage 3: status, required-field verdict; fields of bad readings are NULL."""
+    """Stage 4: status, required-field verdict; fields of bad readings are NULL."""
     bad = c["bad"]
     ok = ~bad
     return F.struct(
@@ -152,7 +159,8 @@ def _fitted_column(text_numbers: bool) -> Column:
     st = F.col("sensor_type")
     shaped = F.transform(F.col("_elems"), _element_shape)
     raw = F.transform(shaped, lambda x: _raw_fields(x, st))
-    checked = F.transform(raw, lambda r: _checked_fields(r, st, text_numbers))
+    typed = F.transform(raw, _typed_fields)
+    checked = F.transform(typed, lambda r: _checked_fields(r, st, text_numbers))
     final = F.transform(checked, lambda c, i: _final_fields(c, i.cast("int")))
     return F.when(known_type(st), final)
 

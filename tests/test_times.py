@@ -35,3 +35,10 @@ def test_usual_times_are_not_taken_apart(spark, monkeypatch, zone):
         assert _micros(spark, USUAL, times.parse_iso_timestamp) == USUAL
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_json_types_of_fields_are_worked_out_once(spark):
+    """Asking for a type costs as much as reading the value, and each field is checked several times."""
+    from meterflow.operators.readings import _SLOTS, _fitted_column
+
+    assert str(_fitted_column(False)).count("schema_of_variant") <= len(_SLOTS) + 3
