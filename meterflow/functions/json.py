@@ -21,7 +21,7 @@ EXACT_NUMBER = "\ufdd0"
 
 # Numbers that lose their text: 7.0 is decoded as 7, 1e3 as 1000.0 and -0 as 0.
 _INEXACT = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)|-0"
-_INEXACT_ID = rf'((?<!\\)"(?:building_id|measurement_point_id|recorded_at)"[ \t\r\n]*:[ \t\r\n]*)({_INEXACT})(?=[ \t\r\n]*[,}}])'
+_INEXACT_ID = rf'("(?<!\\")(?:building_id|measurement_point_id|recorded_at)"[ \t\r\n]*:[ \t\r\n]*)({_INEXACT})(?=[ \t\r\n]*[,}}])'
 # The same as an element of an array, where a reading may have its ids by position.
 _INEXACT_ELEMENT = rf"([\[,][ \t\r\n]*)({_INEXACT})(?=[ \t\r\n]*[,\]])"
 # Such an array starts with a value of its own; that is quick to find, and rare.
