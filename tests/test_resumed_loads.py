@@ -1,6 +1,7 @@
 """Loads that report only their own outcome, break off and go on; rejects that leave their set; exact table names."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from meterflow.plans import jobs, runs
 from meterflow.plans.recovery import BrokenStore, open_rejects, retry_rejected, unacknowledged
 from meterflow.plans.store import NamedTables, SchemaMismatch, TableStore
 from meterflow.sources import read_table
+from meterflow.sources.tables import SCHEMAS
 
 
 def _rows(df):
@@ -65,8 +67,16 @@ def test_runs_add_what_they_report(spark, small_dir, tmp_path):
     assert [r.accepted + r.rejected for r in rows[:2]] == [tables["queue_messages"].count(), tables["api_requests"].count()]
 
 
-def test_a_run_reads_only_its_own_input(spark, small_dir, monkeypatch):
+def test_a_run_reads_only_its_own_input(spark, tmp_path, monkeypatch):
     """Every run goes over its input several times, so that a filter on the whole table would read it all each time."""
+    tables = {
+        "queue_messages": [(1, "h", "{}", datetime(2026, 3, 3), datetime(2026, 3, 3), 1, "gw")],
+        "api_requests": [(n, datetime(2026, 3, day), None, "{}", None) for n, day in enumerate((3, 4, 10))],
+        "record_lines": [(1, "a.jsonl", "iaq", 1, "{}")],
+        "sensor_routes": [("iaq", "iaq", datetime(2026, 3, 1))],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
     plans = {}
 
     def plan_loads(loads, store, *_):
@@ -75,8 +85,8 @@ def test_a_run_reads_only_its_own_input(spark, small_dir, monkeypatch):
 
     monkeypatch.setattr(runs, "load_in_runs", plan_loads)
     monkeypatch.setattr(jobs, "ingest_envelopes", lambda rows, *_, **__: rows._jdf.queryExecution().executedPlan().toString())
-    runs.resumable_loads(spark, small_dir)
-    assert len(plans) > 1
+    runs.resumable_loads(spark, str(tmp_path))
+    assert set(plans) == {"api-2026-03-02", "api-2026-03-09"}
     for run, plan in plans.items():
         assert re.search(rf"PartitionFilters: \[[^\]]*= {run.removeprefix('api-')}\)", plan)
 
