@@ -64,8 +64,8 @@ def start_air_alarms(
             alarm = Alarm(*summary) if summary[0] is not None else None
             values = dict(zip(times, kept))
         for batch in batches:
-            for at, value in batch.groupby("at")["value"].max().items():
-                values[int(at)] = max(float(value), values.get(int(at), float(value)))
+            for at, value in zip(batch["at"].tolist(), batch["value"].tolist()):
+                values[at] = max(value, values.get(at, value))
         waiting = sorted(values.items())
         settled = [reading for reading in waiting if reading[0] <= passed]
         waiting = waiting[len(settled):]

@@ -11,6 +11,7 @@ from meterflow.plans import runs
 from meterflow.plans.store import TableStore
 from meterflow.sources import read_table
 from meterflow.streaming.air_alarms import air_alarms, start_air_alarms
+from meterflow.streaming.queue_stream import usable_air_readings
 
 START = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
@@ -73,3 +74,9 @@ def test_late_readings_join_and_split_alarms(spark, tmp_path):
     # Most alarms were settled on the way, and a sensor that fell silent has left the state.
     assert store.read("air_alarms").where("settled").count() > 10
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+
+
+def test_times_are_only_read_of_air_quality_readings(spark, tmp_path):
+    plan = usable_air_readings(spark, str(tmp_path))._jdf.queryExecution().analyzed().toString()
+    # Upper steps stand first.
+    assert -1 < plan.rindex(">= timestamp_seconds") < plan.index(" = iaq)")
